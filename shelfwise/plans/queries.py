@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import model, sales
+from shelfwise.operators import exploration, forecast, inventory, model, quality, reports, sales
 from shelfwise.sources.star import load_star
 
 
@@ -133,3 +133,224 @@ def product_profitability(spark: SparkSession, root: str) -> DataFrame:
 def store_type_profitability(spark: SparkSession, root: str) -> DataFrame:
     s = load_star(spark, root)
     return sales.store_type_profitability(s.sales, s.stores)
+
+
+# ---------------------------------------------------------------- inventory
+
+def slow_movers(spark: SparkSession, root: str) -> DataFrame:
+    s = load_star(spark, root)
+    return inventory.slow_movers(s.sales, s.stores, s.products)
+
+
+def stockout_risk(spark: SparkSession, root: str) -> DataFrame:
+    s = load_star(spark, root)
+    return inventory.stockout_risk(s.inv, s.stores, s.products, s.suppliers)
+
+
+def unsold_in_region(spark: SparkSession, root: str) -> DataFrame:
+    s = load_star(spark, root)
+    return inventory.unsold_in_region(s.products, s.sales, s.stores)
+
+
+def sales_inventory_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    s = load_star(spark, root)
+    return inventory.sales_inventory_mismatch(s.sales, s.inv)
+
+
+def reorder_quantity(spark: SparkSession, root: str) -> DataFrame:
+    s = load_star(spark, root)
+    return inventory.reorder_quantity(s.inv, s.products, s.suppliers)
+
+
+def inventory_turnover(spark: SparkSession, root: str) -> DataFrame:
+    s = load_star(spark, root)
+    return inventory.inventory_turnover(s.sales, s.inv, s.products)
+
+
+def supplier_stockout_rate(spark: SparkSession, root: str) -> DataFrame:
+    s = load_star(spark, root)
+    return inventory.supplier_stockout_rate(s.inv, s.suppliers)
+
+
+def dead_stock_value(spark: SparkSession, root: str) -> DataFrame:
+    s = load_star(spark, root)
+    return inventory.dead_stock_value(s.sales, s.inv, s.products)
+
+
+def reorder_alerts(spark: SparkSession, root: str) -> DataFrame:
+    s = load_star(spark, root)
+    return inventory.reorder_alerts(s.inv, s.stores, s.products, s.suppliers)
+
+
+def inventory_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    s = load_star(spark, root)
+    return inventory.inventory_snapshot(s.inv, s.products, s.suppliers)
+
+
+def reorder_calculator(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.reorder_calculator(inventory_snapshot(spark, root))
+
+
+def reorder_count(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.reorder_count(reorder_calculator(spark, root))
+
+
+# ---------------------------------------------------------------- quality
+
+def key_audit(spark: SparkSession, root: str) -> DataFrame:
+    return quality.key_audit(load_star(spark, root))
+
+
+def table_shape(spark: SparkSession, root: str) -> DataFrame:
+    return quality.table_shape(load_star(spark, root))
+
+
+def null_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.null_counts(model.sales_enriched(load_star(spark, root)))
+
+
+def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_keys(model.sales_enriched(load_star(spark, root)))
+
+
+def iqr_outlier_summary(spark: SparkSession, root: str) -> DataFrame:
+    return quality.iqr_outlier_summary(model.sales_enriched(load_star(spark, root)))
+
+
+def iqr_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return quality.sales_outliers(model.sales_enriched(load_star(spark, root)))
+
+
+def non_positive_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.non_positive_counts(model.sales_enriched(load_star(spark, root)))
+
+
+def discount_volume_corr(spark: SparkSession, root: str) -> DataFrame:
+    return quality.discount_volume_corr(model.sales_enriched(load_star(spark, root)))
+
+
+def sales_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.sales_quality_report(load_star(spark, root))
+
+
+def late_arrivals_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_arrivals_report(load_star(spark, root).sales)
+
+
+def approx_revenue_quartiles(spark: SparkSession, root: str) -> DataFrame:
+    return quality.approx_revenue_quartiles(load_star(spark, root).sales)
+
+
+def approx_distinct_products_per_store(spark: SparkSession, root: str) -> DataFrame:
+    return quality.approx_distinct_products_per_store(load_star(spark, root).sales)
+
+
+# ---------------------------------------------------------------- exploration and marts
+
+def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.revenue_by_category(load_star(spark, root))
+
+
+def revenue_by_region(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.revenue_by_region(load_star(spark, root))
+
+
+def weekend_avg_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.weekend_avg_revenue(load_star(spark, root))
+
+
+def festive_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.festive_revenue(load_star(spark, root))
+
+
+def monthly_revenue_trend(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.monthly_revenue_trend(load_star(spark, root))
+
+
+def daily_sales_mart(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.daily_sales_mart(load_star(spark, root))
+
+
+def store_summary(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.store_summary(load_star(spark, root))
+
+
+def category_summary(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.category_summary(load_star(spark, root))
+
+
+# ---------------------------------------------------------------- management reports
+
+def quarter_slice(spark: SparkSession, root: str) -> DataFrame:
+    return reports.quarter_slice(load_star(spark, root))
+
+
+def regional_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.regional_summary(quarter_slice(spark, root))
+
+
+def low_margin_regions(spark: SparkSession, root: str) -> DataFrame:
+    return reports.low_margin_regions(regional_summary(spark, root))
+
+
+def category_profitability(spark: SparkSession, root: str) -> DataFrame:
+    return reports.category_profitability(quarter_slice(spark, root))
+
+
+def category_margin_scale(spark: SparkSession, root: str) -> DataFrame:
+    return reports.category_margin_scale(category_profitability(spark, root))
+
+
+def executive_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return reports.executive_kpis(quarter_slice(spark, root))
+
+
+def top_performers(spark: SparkSession, root: str) -> DataFrame:
+    return reports.top_performers(quarter_slice(spark, root))
+
+
+def reconcile_totals(spark: SparkSession, root: str) -> DataFrame:
+    star = load_star(spark, root)
+    return reports.reconcile_totals(exploration.store_summary(star), exploration.category_summary(star),
+                                    {"revenue": ("total_revenue", "total_revenue"),
+                                     "units": ("total_units", "total_units")})
+
+
+# ---------------------------------------------------------------- forecasting
+
+def _category_split(spark: SparkSession, root: str) -> DataFrame:
+    s = load_star(spark, root)
+    return forecast.holdout_split(forecast.daily_series(s.sales, s.products))
+
+
+def daily_series(spark: SparkSession, root: str) -> DataFrame:
+    s = load_star(spark, root)
+    return forecast.daily_series(s.sales, s.products)
+
+
+def holdout_split(spark: SparkSession, root: str) -> DataFrame:
+    return _category_split(spark, root)
+
+
+def forecast_frame(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.forecast_frame(_category_split(spark, root))
+
+
+def seasonal_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.seasonal_forecast(_category_split(spark, root))
+
+
+def forecast_mape(spark: SparkSession, root: str) -> DataFrame:
+    split = _category_split(spark, root)
+    baseline = forecast.weekday_baseline(split, split.where("is_test").select("category", "date_id"))
+    return forecast.forecast_mape(split, baseline)
+
+
+def forecast_mape_overall(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.forecast_mape_overall(forecast_mape(spark, root))
+
+
+def actual_vs_forecast(spark: SparkSession, root: str) -> DataFrame:
+    split = _category_split(spark, root)
+    baseline = forecast.weekday_baseline(split, forecast.forecast_frame(split))
+    return forecast.actual_vs_forecast(split, baseline)

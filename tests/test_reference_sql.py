@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same_rows
 from conftest import star_dir
-from shelfwise.operators import model, sales
+from shelfwise.operators import exploration, forecast, inventory, model, quality, reports, sales
 from shelfwise.plans import queries as q
 
 CASES = [
@@ -36,6 +36,50 @@ CASES = [
     (q.store_performance, sales.STORE_PERFORMANCE_SQL),
     (q.product_profitability, sales.PRODUCT_PROFITABILITY_SQL),
     (q.store_type_profitability, sales.STORE_TYPE_PROFITABILITY_SQL),
+    (q.slow_movers, inventory.SLOW_MOVERS_SQL),
+    (q.stockout_risk, inventory.STOCKOUT_RISK_SQL),
+    (q.unsold_in_region, inventory.UNSOLD_IN_REGION_SQL),
+    (q.sales_inventory_mismatch, inventory.SALES_INVENTORY_MISMATCH_SQL),
+    (q.reorder_quantity, inventory.REORDER_QUANTITY_SQL),
+    (q.inventory_turnover, inventory.INVENTORY_TURNOVER_SQL),
+    (q.supplier_stockout_rate, inventory.SUPPLIER_STOCKOUT_RATE_SQL),
+    (q.dead_stock_value, inventory.DEAD_STOCK_VALUE_SQL),
+    (q.reorder_alerts, inventory.REORDER_ALERTS_SQL),
+    (q.inventory_snapshot, inventory.INVENTORY_SNAPSHOT_SQL),
+    (q.reorder_calculator, inventory.REORDER_CALCULATOR_SQL),
+    (q.reorder_count, inventory.REORDER_COUNT_SQL),
+    (q.key_audit, quality.KEY_AUDIT_SQL),
+    (q.table_shape, quality.TABLE_SHAPE_SQL),
+    (q.null_counts, quality.NULL_COUNTS_SQL),
+    (q.duplicate_keys, quality.DUPLICATE_KEYS_SQL),
+    (q.iqr_outlier_summary, quality.IQR_OUTLIER_SUMMARY_SQL),
+    (q.iqr_outliers, quality.IQR_OUTLIERS_SQL),
+    (q.non_positive_counts, quality.NON_POSITIVE_COUNTS_SQL),
+    (q.discount_volume_corr, quality.DISCOUNT_VOLUME_CORR_SQL),
+    (q.sales_quality_report, quality.SALES_QUALITY_REPORT_SQL),
+    (q.late_arrivals_report, quality.LATE_ARRIVALS_REPORT_SQL),
+    (q.revenue_by_category, exploration.REVENUE_BY_CATEGORY_SQL),
+    (q.revenue_by_region, exploration.REVENUE_BY_REGION_SQL),
+    (q.weekend_avg_revenue, exploration.WEEKEND_AVG_REVENUE_SQL),
+    (q.festive_revenue, exploration.FESTIVE_REVENUE_SQL),
+    (q.monthly_revenue_trend, exploration.MONTHLY_REVENUE_TREND_SQL),
+    (q.daily_sales_mart, exploration.DAILY_SALES_MART_SQL),
+    (q.store_summary, exploration.STORE_SUMMARY_SQL),
+    (q.category_summary, exploration.CATEGORY_SUMMARY_SQL),
+    (q.quarter_slice, reports.QUARTER_SLICE_SQL),
+    (q.regional_summary, reports.REGIONAL_SUMMARY_SQL),
+    (q.low_margin_regions, reports.LOW_MARGIN_REGIONS_SQL),
+    (q.category_profitability, reports.CATEGORY_PROFITABILITY_SQL),
+    (q.category_margin_scale, reports.CATEGORY_MARGIN_SCALE_SQL),
+    (q.executive_kpis, reports.EXECUTIVE_KPIS_SQL),
+    (q.top_performers, reports.TOP_PERFORMERS_SQL),
+    (q.reconcile_totals, reports.RECONCILE_TOTALS_SQL),
+    (q.daily_series, forecast.DAILY_SERIES_SQL),
+    (q.holdout_split, forecast.HOLDOUT_SPLIT_SQL),
+    (q.forecast_frame, forecast.FORECAST_FRAME_SQL),
+    (q.forecast_mape, forecast.FORECAST_MAPE_SQL),
+    (q.forecast_mape_overall, forecast.FORECAST_MAPE_OVERALL_SQL),
+    (q.actual_vs_forecast, forecast.ACTUAL_VS_FORECAST_SQL),
 ]
 
 
