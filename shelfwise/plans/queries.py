@@ -11,7 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import exploration, forecast, inventory, model, quality, reports, sales
+from shelfwise.plans import jobs
+from shelfwise.session import work_path
+from shelfwise.sources import refresh
 from shelfwise.sources.star import load_star
+from shelfwise.streaming import feeds
 
 
 # ---------------------------------------------------------------- model
@@ -354,3 +358,70 @@ def actual_vs_forecast(spark: SparkSession, root: str) -> DataFrame:
     split = _category_split(spark, root)
     baseline = forecast.weekday_baseline(split, forecast.forecast_frame(split))
     return forecast.actual_vs_forecast(split, baseline)
+
+
+# ---------------------------------------------------------------- jobs that write outputs
+# Outputs go under the session's shared checkpoint folder (see shelfwise.session).
+
+def category_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.category_forecast_job(load_star(spark, root), work_path(spark, "category_forecast_job"))
+
+
+def store_category_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.store_category_forecast(load_star(spark, root), work_path(spark, "store_category_forecast"))
+
+
+def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.refresh_marts(spark, root, work_path(spark, "refresh_marts"))
+
+
+def star_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.star_refresh(spark, root, work_path(spark, "star_refresh"))
+
+
+def management_workbook(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.management_workbook(load_star(spark, root), work_path(spark, "management_workbook"))
+
+
+def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.dashboard_refresh(load_star(spark, root), work_path(spark, "dashboard_refresh"))
+
+
+def register_views(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.register_views(spark, load_star(spark, root))
+
+
+def sales_validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    base = work_path(spark, "sales_validation")
+    return jobs.sales_validation_quarantine(load_star(spark, root), f"{base}/clean", f"{base}/quarantine")
+
+
+def inventory_latest_counts(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.inventory_latest_counts(load_star(spark, root), work_path(spark, "inventory_latest_counts"))
+
+
+def csv_export(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.write_mart(exploration.store_summary(load_star(spark, root)), work_path(spark, "store_summary_csv"))
+
+
+# ---------------------------------------------------------------- streaming feeds
+# The given fact file is read as a landed feed; state and progress live under
+# the shared checkpoint folder, one fresh folder per run.
+
+def _feed(root: str, table: str) -> str:
+    return f"{root.rstrip('/')}/{table}*.parquet"
+
+
+def sales_current_lines(spark: SparkSession, root: str) -> DataFrame:
+    base = work_path(spark, "sales_current_lines", unique=True)
+    return feeds.sales_current_lines(spark, _feed(root, "fact_sales"), f"{base}/table", f"{base}/progress")
+
+
+def sales_stream_daily_mart(spark: SparkSession, root: str) -> DataFrame:
+    base = work_path(spark, "sales_stream_daily_mart", unique=True)
+    return feeds.sales_stream_daily_mart(spark, _feed(root, "fact_sales"), f"{base}/tables", f"{base}/progress")
+
+
+def reorder_alert_stream(spark: SparkSession, root: str) -> DataFrame:
+    base = work_path(spark, "reorder_alert_stream", unique=True)
+    return feeds.reorder_alert_stream(spark, _feed(root, "fact_inventory"), f"{base}/tables", f"{base}/progress")

@@ -1,0 +1,97 @@
+"""Keyed upserts into stored tables from micro-batches.
+
+A :class:`VersionedTable` stores one full Parquet snapshot per committed
+micro-batch (``<root>/v<batch>``) and a small commit log (``<root>/_commits``).
+A batch merges its rows into the latest snapshot committed *before* it and
+writes its own snapshot, so:
+
+- a batch replayed after a stop (Structured Streaming replays the batch whose
+  commit was not recorded, with the same id and the same files) overwrites
+  its own snapshot from the same base: nothing is lost or applied twice;
+- readers always see a complete snapshot: the commit log only names versions
+  whose write finished.
+
+The merge rule is "keep the row with the greatest ordering key per key",
+which is commutative and idempotent, so the result does not depend on how
+the input is cut into batches.  Each commit rewrites the whole snapshot
+(copy-on-write); with a table format that supports MERGE the same rule maps
+onto a MERGE statement.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key: the row with the greatest ``order`` values (a mergeable aggregate)."""
+    cols = df.columns
+    return (df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_row"))
+            .select("_row.*"))
+
+
+class VersionedTable:
+    """Snapshots of a keyed table, one per committed batch."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.root}/_commits")
+        except AnalysisException:
+            return None
+
+    def latest_version(self, before: int | None = None) -> int | None:
+        commits = self._commits()
+        if commits is None:
+            return None
+        if before is not None:
+            commits = commits.where(F.col("version") < before)
+        row = commits.agg(F.max("version").alias("v")).first()
+        return None if row is None or row["v"] is None else int(row["v"])
+
+    def path(self, version: int) -> str:
+        return f"{self.root}/v{version:012d}"
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        if version is None:
+            version = self.latest_version()
+        return None if version is None else self.spark.read.parquet(self.path(version))
+
+    def commit(self, df: DataFrame, version: int) -> None:
+        df.write.mode("overwrite").parquet(self.path(version))
+        self.spark.createDataFrame([(version,)], "version bigint").write.mode("append") \
+            .parquet(f"{self.root}/_commits")
+
+    def upsert(self, batch: DataFrame, version: int, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+        """Merge ``batch`` into the snapshot before ``version`` and commit it as ``version``."""
+        incoming = latest_per_key(batch, keys, order)
+        base = self.read(self.latest_version(before=version))
+        merged = incoming if base is None else latest_per_key(base.unionByName(incoming), keys, order)
+        self.commit(merged, version)
+        return self.read(version)
+
+
+def run_stream(source: DataFrame, handle, checkpoint: str) -> None:
+    """Drive a file stream through ``handle(batch_df, batch_id)`` until the landed files are consumed.
+
+    Progress (offsets and commits) lives in ``checkpoint``, so a rerun after a
+    stop resumes from the first uncommitted batch.
+    """
+    writer = source.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+
+
+def landed_stream(spark: SparkSession, source: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """A stream over landed Parquet files (a folder or a glob), oldest file first."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
