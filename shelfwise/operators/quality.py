@@ -197,10 +197,10 @@ def discount_volume_corr(df: DataFrame, x: str = "discount_pct", y: str = "quant
     """Pearson correlation over complete pairs; NULL with < 2 pairs or a constant column."""
     pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
         F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
-    stats = pairs.agg(F.count(F.lit(1)).alias("n"), F.corr("x", "y").alias("r"),
-                      F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy"))
-    ok = (F.col("n") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0) & ~F.isnan("r")
-    return stats.select(F.when(ok, F.col("r")).alias("correlation"))
+    # covariance over the product of standard deviations; a zero spread gives NULL, not an error
+    stats = pairs.agg(F.covar_samp("x", "y").alias("cxy"), F.var_samp("x").alias("vx"), F.var_samp("y").alias("vy"))
+    r = F.try_divide(F.col("cxy"), F.sqrt(F.col("vx") * F.col("vy")))
+    return stats.select(F.when((F.col("vx") > 0) & (F.col("vy") > 0), r).alias("correlation"))
 
 
 DISCOUNT_VOLUME_CORR_SQL = f"""
