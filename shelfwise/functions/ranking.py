@@ -72,31 +72,26 @@ def exact_quantiles(values: DataFrame, column: str, probs: Sequence[float]) -> D
 
     One row with ``q0, q1, ...`` as doubles (NULL when there are no non-NULL
     values).  Works on the histogram of distinct values, so no task holds all
-    values: the distinct values are numbered by a distributed running count and
-    the order statistics around each position are picked out by a filter.
+    values: the distinct values are numbered by a distributed running count,
+    and one pass picks the order statistics around each requested position.
     """
     v = F.col(column).cast("double")
     hist = (values.select(v.alias("_v")).where(F.col("_v").isNotNull())
             .groupBy("_v").agg(F.count(F.lit(1)).alias("_c")))
     cum = global_running_sum(hist, [F.col("_v").asc()], "_c", "_cum")
-    n = hist.agg(F.sum("_c").alias("_n"))
-    out = []
-    for i, p in enumerate(probs):
-        pos = (F.col("_n") - F.lit(1)) * F.lit(float(p))
-        lo = F.floor(pos)
-        hi = F.ceil(pos)
-        frac = pos - lo
-        # the value at 0-based position k is the one with cum - c <= k < cum
-        at = cum.crossJoin(F.broadcast(n))
-        lo_v = at.where((F.col("_cum") - F.col("_c") <= lo) & (lo < F.col("_cum"))).select(
-            F.col("_v").alias("_lo"), frac.alias("_f"))
-        hi_v = at.where((F.col("_cum") - F.col("_c") <= hi) & (hi < F.col("_cum"))).select(
-            F.col("_v").alias("_hi"))
-        q = lo_v.crossJoin(hi_v).select(
-            (F.col("_lo") + F.col("_f") * (F.col("_hi") - F.col("_lo"))).alias(f"q{i}"))
-        out.append(q)
-    # each q frame has at most one row; a missing row (no values) becomes NULL
-    result = n.select(*[F.lit(None).cast("double").alias(f"_q{i}") for i in range(len(out))])
-    for i, q in enumerate(out):
-        result = result.join(F.broadcast(q), F.lit(True), "left").drop(f"_q{i}")
-    return result
+    # 0-based positions around each quantile, from the total count (one row)
+    n = cum.agg(F.max("_cum").alias("_n"))
+    pos = n.select("_n", *[((F.col("_n") - F.lit(1)) * F.lit(float(p))).alias(f"_p{i}") for i, p in enumerate(probs)])
+
+    def holds(k):  # the value at 0-based position k is the one with cum - c <= k < cum
+        return (F.col("_cum") - F.col("_c") <= k) & (k < F.col("_cum"))
+
+    lookups = []
+    for i in range(len(probs)):
+        p = F.col(f"_p{i}")
+        lookups += [F.max(F.when(holds(F.floor(p)), F.col("_v"))).alias(f"_lo{i}"),
+                    F.max(F.when(holds(F.ceil(p)), F.col("_v"))).alias(f"_hi{i}"),
+                    F.max(p - F.floor(p)).alias(f"_f{i}")]
+    picked = cum.crossJoin(F.broadcast(pos)).agg(*lookups)
+    return picked.select(*[(F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}")))
+                           .alias(f"q{i}") for i in range(len(probs))])

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from shelfwise.functions.measures import round_ratio, utc_date
 from shelfwise.functions.ranking import exact_quantiles
 from shelfwise.functions.sqltext import ratio
-from shelfwise.operators.model import ENRICHED_COLUMNS, SALES_ENRICHED_SQL, sales_enriched
+from shelfwise.operators.model import (DATE_ATTRS, ENRICHED_COLUMNS, PRODUCT_ATTRS,
+                                       SALES_ENRICHED_SQL, STORE_ATTRS, sales_enriched)
 from shelfwise.sources.star import Star
 
 PRIMARY_KEYS = (("dim_date", "date_id"), ("dim_supplier", "supplier_id"), ("dim_product", "product_id"),
@@ -80,16 +81,55 @@ KEY_AUDIT_SQL = "\nUNION ALL\n".join([_pk_sql(t, k) for t, k in PRIMARY_KEYS]
                                      + [_fk_sql(*f) for f in FOREIGN_KEYS])
 
 
+def enriched_profile(star: Star) -> DataFrame:
+    """One row profiling ``sales_enriched``: row count, NULLs per column, non-positive values.
+
+    Counted per store over lines joined to the fixed-size product and calendar
+    tables, then summed over the stores that exist, so the fact is never
+    shuffled to meet the store table.  Columns: ``_rows``, ``null_<column>``
+    for the 20 columns, ``nonpos_quantity_sold`` and ``nonpos_revenue``.
+    """
+    lines = (star.sales.join(star.products.select("product_id", *PRODUCT_ATTRS), "product_id")
+             .join(star.dates.select("date_id", *DATE_ATTRS), "date_id"))
+    line_cols = [c for c in ENRICHED_COLUMNS if c not in STORE_ATTRS]
+    part = lines.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in line_cols],
+        F.count_if(F.col("quantity_sold") <= 0).alias("nonpos_quantity_sold"),
+        F.count_if(F.col("revenue") <= 0).alias("nonpos_revenue"))
+    joined = part.join(star.stores.select("store_id", *STORE_ATTRS), "store_id")
+    sums = [F.coalesce(F.sum(f"null_{c}"), F.lit(0)).cast("bigint").alias(f"null_{c}") for c in line_cols]
+    sums += [F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col("_rows"))), F.lit(0)).cast("bigint").alias(f"null_{c}")
+             for c in STORE_ATTRS]
+    return joined.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("_rows"), *sums,
+                      *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+                        for c in ("nonpos_quantity_sold", "nonpos_revenue")])
+
+
 def table_shape(star: Star) -> DataFrame:
     """Row and column counts of the widened sales table and of the stock counts."""
-    wide = sales_enriched(star)
-    a = wide.agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit("sales_enriched").alias("table_name"), "row_count", F.lit(len(wide.columns)).alias("column_count"))
+    a = enriched_profile(star).select(F.lit("sales_enriched").alias("table_name"), F.col("_rows").alias("row_count"),
+                                      F.lit(len(ENRICHED_COLUMNS)).alias("column_count"))
     b = star.inv.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit("fact_inventory").alias("table_name"), "row_count", F.lit(len(star.inv.columns)).alias("column_count"))
     return a.unionByName(b)
 
 
+def enriched_null_counts(star: Star) -> DataFrame:
+    """NULL count per column of ``sales_enriched`` (only columns holding a NULL), from the profile."""
+    profile = enriched_profile(star)
+    stacked = profile.select(*[F.col(f"null_{c}").alias(c) for c in ENRICHED_COLUMNS]) \
+        .unpivot([], list(ENRICHED_COLUMNS), "column_name", "null_count")
+    return stacked.where(F.col("null_count") > 0)
+
+
+def enriched_non_positive_counts(star: Star) -> DataFrame:
+    """Non-positive quantity_sold and revenue values of ``sales_enriched``, from the profile."""
+    profile = enriched_profile(star).select(F.col("nonpos_quantity_sold").alias("quantity_sold"),
+                                            F.col("nonpos_revenue").alias("revenue"))
+    return profile.unpivot([], ["quantity_sold", "revenue"], "column_name", "non_positive_count")
+
+
 TABLE_SHAPE_SQL = f"""
 SELECT 'sales_enriched' AS table_name, count(*) AS row_count, 20 AS column_count FROM ({SALES_ENRICHED_SQL})
 UNION ALL SELECT 'fact_inventory', count(*), 8 FROM fact_inventory
@@ -219,17 +259,18 @@ def sales_quality_report(star: Star) -> DataFrame:
                         F.col("row_count").alias("value"))
     cols = shape.select(F.lit("column_count").alias("check"), F.col("table_name").alias("subject"),
                         F.col("column_count").cast("bigint").alias("value"))
-    nulls = null_counts(wide).select(F.lit("null_count").alias("check"), F.col("column_name").alias("subject"),
-                                     F.col("null_count").alias("value"))
+    nulls = enriched_null_counts(star).select(F.lit("null_count").alias("check"),
+                                              F.col("column_name").alias("subject"),
+                                              F.col("null_count").alias("value"))
     dups = duplicate_keys(wide).select(F.lit("duplicate_keys").alias("check"),
                                        F.lit("transaction_id").alias("subject"),
                                        F.col("duplicate_count").alias("value"))
     outliers = iqr_outlier_summary(wide).select(F.lit("outlier_count").alias("check"),
                                                 F.lit("revenue").alias("subject"),
                                                 F.col("outlier_count").alias("value"))
-    nonpos = non_positive_counts(wide).select(F.lit("non_positive_count").alias("check"),
-                                              F.col("column_name").alias("subject"),
-                                              F.col("non_positive_count").alias("value"))
+    nonpos = enriched_non_positive_counts(star).select(F.lit("non_positive_count").alias("check"),
+                                                       F.col("column_name").alias("subject"),
+                                                       F.col("non_positive_count").alias("value"))
     return rows.unionByName(cols).unionByName(nulls).unionByName(dups).unionByName(outliers).unionByName(nonpos)
 
 

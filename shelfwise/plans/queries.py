@@ -210,7 +210,7 @@ def table_shape(spark: SparkSession, root: str) -> DataFrame:
 
 
 def null_counts(spark: SparkSession, root: str) -> DataFrame:
-    return quality.null_counts(model.sales_enriched(load_star(spark, root)))
+    return quality.enriched_null_counts(load_star(spark, root))
 
 
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -226,7 +226,7 @@ def iqr_outliers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def non_positive_counts(spark: SparkSession, root: str) -> DataFrame:
-    return quality.non_positive_counts(model.sales_enriched(load_star(spark, root)))
+    return quality.enriched_non_positive_counts(load_star(spark, root))
 
 
 def discount_volume_corr(spark: SparkSession, root: str) -> DataFrame:
