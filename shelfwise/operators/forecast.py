@@ -172,12 +172,43 @@ def _mean_model(y: np.ndarray, interval: float):
     return predict
 
 
+# (trend penalty, season penalty) candidates, from flexible to nearly flat
+PENALTY_GRID = ((1.0, 0.1), (1.0, 1.0), (10.0, 1.0), (10.0, 10.0), (100.0, 100.0), (1000.0, 1000.0))
+
+
+def _ape(y: np.ndarray, yhat: np.ndarray) -> float:
+    nz = y != 0
+    if nz.any():
+        return float(np.mean(np.abs((y[nz] - yhat[nz]) / y[nz])))
+    return float(np.mean(np.abs(y - yhat)))
+
+
+def choose_penalties(days: np.ndarray, y: np.ndarray, validation_days: int = 90,
+                     min_points: int = 28) -> tuple[float, float]:
+    """Pick the penalties that forecast the last ``validation_days`` of the training days best."""
+    cut = days.max() - validation_days
+    fit_part, check_part = days <= cut, days > cut
+    if fit_part.sum() < min_points or check_part.sum() < 7:
+        return PENALTY_GRID[1]
+    scores = []
+    for trend_pen, season_pen in PENALTY_GRID:
+        m = SeasonalModel(trend_penalty=trend_pen, season_penalty=season_pen).fit(days[fit_part], y[fit_part])
+        scores.append(_ape(y[check_part], m.predict(days[check_part])[0]))
+    return PENALTY_GRID[int(np.argmin(scores))]
+
+
 def fit_and_predict(train_days: np.ndarray, y: np.ndarray, predict_days: np.ndarray, interval: float = 0.8,
                     min_points: int = 28):
-    """Fit one series (days as integers) and predict ``predict_days``: (yhat, lower, upper)."""
+    """Fit one series (days as integers) and predict ``predict_days``: (yhat, lower, upper).
+
+    The penalties are chosen on the end of the training days, then the model
+    is refitted on all of them.
+    """
     if len(y) < min_points:
         return _mean_model(y, interval)(predict_days)
-    return SeasonalModel(interval=interval).fit(train_days, y).predict(predict_days)
+    trend_pen, season_pen = choose_penalties(train_days, y, min_points=min_points)
+    model = SeasonalModel(trend_penalty=trend_pen, season_penalty=season_pen, interval=interval)
+    return model.fit(train_days, y).predict(predict_days)
 
 
 _EPOCH = np.datetime64("1970-01-01", "D")
