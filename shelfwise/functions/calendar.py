@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Seasonal flags of the calendar, by month number.
@@ -23,19 +23,26 @@ def date_sequence(spark: SparkSession, start="2025-01-01", days: int = 30) -> Da
     return spark.range(days).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("generated_date"))
 
 
-def calendar_dim(spark: SparkSession, start="2023-01-01", end="2025-12-31") -> DataFrame:
-    """One row per day from ``start`` to ``end`` inclusive, with the dim_date columns.
+def calendar_attributes(d: Column) -> list[Column]:
+    """The dim_date attribute columns derived from a date column, in table order.
 
     Full English month and day names; weekend is Saturday and Sunday; festive
     is October-November, summer April-June, back to school June-July.
     """
-    first, last = _as_date(start), _as_date(end)
-    d = F.col("date_id")
     month = F.month(d)
-    return (date_sequence(spark, first, (last - first).days + 1).withColumnRenamed("generated_date", "date_id")
-            .select("date_id", F.dayofmonth(d).alias("day"), month.alias("month"),
-                    F.date_format(d, "MMMM").alias("month_name"), F.quarter(d).alias("quarter"),
-                    F.year(d).alias("year"), F.date_format(d, "EEEE").alias("day_of_week"),
-                    (F.weekday(d) >= 5).alias("is_weekend"), month.isin(*FESTIVE_MONTHS).alias("is_festive_season"),
-                    month.isin(*SUMMER_MONTHS).alias("is_summer"),
-                    month.isin(*BACK_TO_SCHOOL_MONTHS).alias("is_back_to_school")))
+    return [F.dayofmonth(d).alias("day"), month.alias("month"), F.date_format(d, "MMMM").alias("month_name"),
+            F.quarter(d).alias("quarter"), F.year(d).alias("year"), F.date_format(d, "EEEE").alias("day_of_week"),
+            (F.weekday(d) >= 5).alias("is_weekend"), month.isin(*FESTIVE_MONTHS).alias("is_festive_season"),
+            month.isin(*SUMMER_MONTHS).alias("is_summer"),
+            month.isin(*BACK_TO_SCHOOL_MONTHS).alias("is_back_to_school")]
+
+
+CALENDAR_ATTRIBUTES = ("day", "month", "month_name", "quarter", "year", "day_of_week", "is_weekend",
+                       "is_festive_season", "is_summer", "is_back_to_school")
+
+
+def calendar_dim(spark: SparkSession, start="2023-01-01", end="2025-12-31") -> DataFrame:
+    """One row per day from ``start`` to ``end`` inclusive, with the dim_date columns."""
+    first, last = _as_date(start), _as_date(end)
+    days = date_sequence(spark, first, (last - first).days + 1).withColumnRenamed("generated_date", "date_id")
+    return days.select("date_id", *calendar_attributes(F.col("date_id")))

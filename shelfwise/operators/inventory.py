@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.dedup import latest_per_key
 from shelfwise.functions.measures import reorder_quantity as reorder_qty_expr
 from shelfwise.functions.measures import round_ratio
 from shelfwise.functions.sqltext import ratio, reorder_qty
@@ -239,10 +240,7 @@ def inventory_latest_counts(inv: DataFrame) -> DataFrame:
     ``max_by`` is a mergeable aggregate, so repeated and recounted rows are
     reduced map-side before the shuffle.
     """
-    cols = inv.columns
-    latest = inv.groupBy("store_id", "product_id", "date_id").agg(
-        F.max_by(F.struct(*cols), F.struct("recorded_at", "inventory_id")).alias("_row"))
-    return latest.select("_row.*")
+    return latest_per_key(inv, ["store_id", "product_id", "date_id"], ["recorded_at", "inventory_id"])
 
 
 INVENTORY_LATEST_COUNTS_SQL = """
@@ -320,3 +318,33 @@ REORDER_COUNT_SQL = f"""
 WITH c AS ({REORDER_CALCULATOR_SQL})
 SELECT count(*) FILTER (WHERE action = 'Reorder Now') AS products_needing_reorder FROM c
 """
+
+
+def current_stock_value(inv: DataFrame, products: DataFrame) -> DataFrame:
+    """Stock held now per store and category, valued at unit cost.
+
+    The current count of a store and product is its latest one: greatest
+    date_id, then recorded_at, then inventory_id.  products = counted
+    products; units = sum of non-NULL stock; stock_value = sum of stock x unit
+    cost over products with both known (NULL if none); unvalued_products =
+    products whose stock or unit cost is unknown.
+    """
+    latest = latest_per_key(inv, ["store_id", "product_id"], ["date_id", "recorded_at", "inventory_id"])
+    value = F.col("stock_on_hand") * F.col("unit_cost")
+    return (latest.join(products.select("product_id", "category", "unit_cost"), "product_id")
+            .groupBy("store_id", "category")
+            .agg(F.count(F.lit(1)).alias("products"), F.sum("stock_on_hand").cast("bigint").alias("units"),
+                 F.sum(value).cast("decimal(38,2)").alias("stock_value"),
+                 F.count_if(value.isNull()).alias("unvalued_products")))
+
+
+CURRENT_STOCK_VALUE_SQL = """
+WITH l AS (SELECT * FROM fact_inventory
+           QUALIFY row_number() OVER (PARTITION BY store_id, product_id
+                                      ORDER BY date_id DESC, recorded_at DESC, inventory_id DESC) = 1)
+SELECT l.store_id, p.category, count(*) AS products, CAST(sum(l.stock_on_hand) AS BIGINT) AS units,
+       CAST(sum(l.stock_on_hand * p.unit_cost) AS DECIMAL(38,2)) AS stock_value,
+       count(*) FILTER (WHERE l.stock_on_hand IS NULL OR p.unit_cost IS NULL) AS unvalued_products
+FROM l JOIN dim_product p ON l.product_id = p.product_id
+GROUP BY 1, 2
+"""

@@ -13,11 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.calendar import CALENDAR_ATTRIBUTES, calendar_attributes
 from shelfwise.functions.measures import round_ratio, utc_date
 from shelfwise.functions.ranking import exact_quantiles
 from shelfwise.functions.sqltext import ratio
 from shelfwise.operators.model import (DATE_ATTRS, ENRICHED_COLUMNS, PRODUCT_ATTRS,
-                                       SALES_ENRICHED_SQL, STORE_ATTRS, sales_enriched)
+                                       SALES_ENRICHED_SQL, STORE_ATTRS, reorder_levels, sales_enriched)
 from shelfwise.sources.star import Star
 
 PRIMARY_KEYS = (("dim_date", "date_id"), ("dim_supplier", "supplier_id"), ("dim_product", "product_id"),
@@ -356,3 +357,80 @@ WITH c AS (
   FROM fact_sales s)
 SELECT transaction_id, recorded_at, reason FROM c WHERE reason IS NOT NULL
 """
+
+
+def calendar_audit(dates: DataFrame) -> DataFrame:
+    """Calendar rows disagreeing with the calendar rules, per column, plus missing days.
+
+    Each attribute is recomputed from date_id and compared NULL-safely; the
+    ``missing_days`` row counts days between the first and last date that
+    have no row, and ``repeated_days`` rows beyond the first per date.
+    """
+    expected = dict(zip(CALENDAR_ATTRIBUTES, calendar_attributes(F.col("date_id"))))
+    checks = [F.count_if(~F.col(name).eqNullSafe(expected[name])).alias(name) for name in CALENDAR_ATTRIBUTES]
+    span = F.datediff(F.max("date_id"), F.min("date_id")) + F.lit(1)
+    counts = dates.agg(*checks, F.coalesce(span - F.count_distinct("date_id"), F.lit(0)).cast("bigint")
+                       .alias("missing_days"),
+                       (F.count("date_id") - F.count_distinct("date_id")).cast("bigint").alias("repeated_days"))
+    names = [*CALENDAR_ATTRIBUTES, "missing_days", "repeated_days"]
+    return counts.select(*[F.col(n).cast("bigint").alias(n) for n in names]) \
+        .unpivot([], names, "column_name", "mismatches")
+
+
+CALENDAR_AUDIT_SQL = """
+WITH e AS (
+  SELECT *, CAST(extract(day FROM date_id) AS INTEGER) AS e_day, CAST(extract(month FROM date_id) AS INTEGER) AS e_month,
+         strftime(date_id, '%B') AS e_month_name, CAST(extract(quarter FROM date_id) AS INTEGER) AS e_quarter,
+         CAST(extract(year FROM date_id) AS INTEGER) AS e_year, strftime(date_id, '%A') AS e_day_of_week,
+         isodow(date_id) >= 6 AS e_is_weekend, extract(month FROM date_id) IN (10, 11) AS e_is_festive_season,
+         extract(month FROM date_id) IN (4, 5, 6) AS e_is_summer, extract(month FROM date_id) IN (6, 7) AS e_is_back_to_school
+  FROM dim_date)
+SELECT column_name, CAST(mismatches AS BIGINT) AS mismatches FROM (
+  SELECT count(*) FILTER (WHERE day IS DISTINCT FROM e_day) AS "day",
+         count(*) FILTER (WHERE month IS DISTINCT FROM e_month) AS "month",
+         count(*) FILTER (WHERE month_name IS DISTINCT FROM e_month_name) AS month_name,
+         count(*) FILTER (WHERE quarter IS DISTINCT FROM e_quarter) AS quarter,
+         count(*) FILTER (WHERE year IS DISTINCT FROM e_year) AS "year",
+         count(*) FILTER (WHERE day_of_week IS DISTINCT FROM e_day_of_week) AS day_of_week,
+         count(*) FILTER (WHERE is_weekend IS DISTINCT FROM e_is_weekend) AS is_weekend,
+         count(*) FILTER (WHERE is_festive_season IS DISTINCT FROM e_is_festive_season) AS is_festive_season,
+         count(*) FILTER (WHERE is_summer IS DISTINCT FROM e_is_summer) AS is_summer,
+         count(*) FILTER (WHERE is_back_to_school IS DISTINCT FROM e_is_back_to_school) AS is_back_to_school,
+         coalesce(max(date_id) - min(date_id) + 1 - count(DISTINCT date_id), 0) AS missing_days,
+         count(date_id) - count(DISTINCT date_id) AS repeated_days
+  FROM e) UNPIVOT (mismatches FOR column_name IN (
+    "day", "month", month_name, quarter, "year", day_of_week, is_weekend, is_festive_season, is_summer,
+    is_back_to_school, missing_days, repeated_days))
+"""
+
+
+def reorder_level_audit(inv: DataFrame, stores: DataFrame, base_demand: int = 3, cover_days: int = 7) -> DataFrame:
+    """Per store: stock counts whose reorder level disagrees with the store's demand rule.
+
+    The rule is level = cover_days x max(1, floor(base_demand x demand_multiplier)).
+    Counts are taken per (store, level) first, so only a few rows per store
+    meet the store table.  unknown_levels counts rows where the level or the
+    multiplier is NULL.
+    """
+    per_level = inv.groupBy("store_id", "reorder_level").agg(F.count(F.lit(1)).alias("_n"))
+    rule = reorder_levels(stores, base_demand, cover_days).select("store_id",
+                                                                  F.col("reorder_level").alias("expected_level"))
+    joined = per_level.join(rule, "store_id")
+    known = F.col("reorder_level").isNotNull() & F.col("expected_level").isNotNull()
+    return joined.groupBy("store_id", "expected_level").agg(
+        F.sum("_n").cast("bigint").alias("snapshots"),
+        F.coalesce(F.sum(F.when(known & (F.col("reorder_level") != F.col("expected_level")), F.col("_n"))),
+                   F.lit(0)).cast("bigint").alias("mismatched_levels"),
+        F.coalesce(F.sum(F.when(~known, F.col("_n"))), F.lit(0)).cast("bigint").alias("unknown_levels"))
+
+
+REORDER_LEVEL_AUDIT_SQL = """
+WITH r AS (SELECT store_id, CASE WHEN demand_multiplier IS NULL THEN NULL
+                  ELSE 7 * greatest(1, CAST(floor(demand_multiplier * 3) AS INTEGER)) END AS expected_level FROM dim_store)
+SELECT i.store_id, r.expected_level, count(*) AS snapshots,
+       count(*) FILTER (WHERE i.reorder_level IS NOT NULL AND r.expected_level IS NOT NULL
+                        AND i.reorder_level <> r.expected_level) AS mismatched_levels,
+       count(*) FILTER (WHERE i.reorder_level IS NULL OR r.expected_level IS NULL) AS unknown_levels
+FROM fact_inventory i JOIN r ON i.store_id = r.store_id
+GROUP BY 1, 2
+"""

@@ -191,6 +191,11 @@ def inventory_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return inventory.inventory_snapshot(s.inv, s.products, s.suppliers)
 
 
+def inventory_latest_counts_frame(spark: SparkSession, root: str) -> DataFrame:
+    """The collapsed stock counts as a lazy frame (``inventory_latest_counts`` also writes them)."""
+    return inventory.inventory_latest_counts(load_star(spark, root).inv)
+
+
 def reorder_calculator(spark: SparkSession, root: str) -> DataFrame:
     return inventory.reorder_calculator(inventory_snapshot(spark, root))
 
@@ -249,6 +254,20 @@ def approx_distinct_products_per_store(spark: SparkSession, root: str) -> DataFr
     return quality.approx_distinct_products_per_store(load_star(spark, root).sales)
 
 
+def calendar_audit(spark: SparkSession, root: str) -> DataFrame:
+    return quality.calendar_audit(load_star(spark, root).dates)
+
+
+def reorder_level_audit(spark: SparkSession, root: str) -> DataFrame:
+    s = load_star(spark, root)
+    return quality.reorder_level_audit(s.inv, s.stores)
+
+
+def current_stock_value(spark: SparkSession, root: str) -> DataFrame:
+    s = load_star(spark, root)
+    return inventory.current_stock_value(s.inv, s.products)
+
+
 # ---------------------------------------------------------------- exploration and marts
 
 def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:

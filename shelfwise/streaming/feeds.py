@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.sources.star import schema_of
-from shelfwise.streaming.upsert import VersionedTable, landed_stream, latest_per_key, run_stream
+from shelfwise.functions.dedup import latest_per_key
+from shelfwise.streaming.upsert import VersionedTable, landed_stream, run_stream
 
 LINE_KEY = ["transaction_id"]
 LINE_ORDER = ["recorded_at"]

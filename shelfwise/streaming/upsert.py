@@ -26,12 +26,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per key: the row with the greatest ``order`` values (a mergeable aggregate)."""
-    cols = df.columns
-    return (df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_row"))
-            .select("_row.*"))
+from shelfwise.functions.dedup import latest_per_key
 
 
 class VersionedTable:

@@ -58,6 +58,10 @@ CASES = [
     (q.discount_volume_corr, quality.DISCOUNT_VOLUME_CORR_SQL),
     (q.sales_quality_report, quality.SALES_QUALITY_REPORT_SQL),
     (q.late_arrivals_report, quality.LATE_ARRIVALS_REPORT_SQL),
+    (q.calendar_audit, quality.CALENDAR_AUDIT_SQL),
+    (q.reorder_level_audit, quality.REORDER_LEVEL_AUDIT_SQL),
+    (q.current_stock_value, inventory.CURRENT_STOCK_VALUE_SQL),
+    (q.inventory_latest_counts_frame, inventory.INVENTORY_LATEST_COUNTS_SQL),
     (q.revenue_by_category, exploration.REVENUE_BY_CATEGORY_SQL),
     (q.revenue_by_region, exploration.REVENUE_BY_REGION_SQL),
     (q.weekend_avg_revenue, exploration.WEEKEND_AVG_REVENUE_SQL),
