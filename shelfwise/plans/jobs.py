@@ -20,11 +20,14 @@ from shelfwise.sources.star import TABLES, Star, load_star
 from shelfwise.sources.text import csv_export, csv_ingest
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace a Parquet table at ``path`` and return it read back."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+
+
 def _counts(spark: SparkSession, rows: list[tuple[str, int]], name_col: str) -> DataFrame:
     return spark.createDataFrame(rows, f"{name_col} string, row_count bigint")
 
@@ -40,11 +43,11 @@ def category_forecast_job(star: Star, dest: str, horizon: int = 90) -> DataFrame
     accuracy table read back.
     """
     spark = star.sales.sparkSession
-    split = _write(forecast.holdout_split(forecast.daily_series(star.sales, star.products), horizon=horizon),
+    split = write_table(forecast.holdout_split(forecast.daily_series(star.sales, star.products), horizon=horizon),
                    os.path.join(dest, "series"))
-    fc = _write(forecast.seasonal_forecast(split, horizon=horizon), os.path.join(dest, "forecast"))
-    acc = _write(forecast.forecast_mape(split, fc), os.path.join(dest, "forecast_accuracy"))
-    _write(forecast.forecast_mape_overall(acc), os.path.join(dest, "forecast_accuracy_overall"))
+    fc = write_table(forecast.seasonal_forecast(split, horizon=horizon), os.path.join(dest, "forecast"))
+    acc = write_table(forecast.forecast_mape(split, fc), os.path.join(dest, "forecast_accuracy"))
+    write_table(forecast.forecast_mape_overall(acc), os.path.join(dest, "forecast_accuracy_overall"))
     return spark.read.parquet(os.path.join(dest, "forecast_accuracy"))
 
 
@@ -56,8 +59,8 @@ def store_category_forecast(star: Star, dest: str, horizon: int = 90) -> DataFra
     """
     keys = ["store_id", "category"]
     series = forecast.daily_series(star.sales.where(F.col("store_id").isNotNull()), star.products, keys)
-    split = _write(forecast.holdout_split(series, keys, horizon), os.path.join(dest, "series"))
-    fc = _write(forecast.seasonal_forecast(split, keys, horizon, predict="test"), os.path.join(dest, "forecast"))
+    split = write_table(forecast.holdout_split(series, keys, horizon), os.path.join(dest, "series"))
+    fc = write_table(forecast.seasonal_forecast(split, keys, horizon, predict="test"), os.path.join(dest, "forecast"))
     return forecast.series_scores(split, fc, keys)
 
 
@@ -80,7 +83,7 @@ def refresh_marts(spark: SparkSession, src_root: str, dest: str) -> DataFrame:
     loaded = star_refresh(spark, src_root, star_dir)
     out = [("star", sum(r["row_count"] for r in loaded.collect()))]
     star = load_star(spark, star_dir)
-    report = _write(quality.sales_quality_report(star), os.path.join(dest, "quality_report"))
+    report = write_table(quality.sales_quality_report(star), os.path.join(dest, "quality_report"))
     out.append(("quality_report", report.count()))
     marts = os.path.join(dest, "marts")
     for name, build in (("daily_sales_mart", exploration.daily_sales_mart),
@@ -110,18 +113,18 @@ def management_workbook(star: Star, dest: str, year: int = 2024, quarter: int =
         return os.path.join(dest, name)
 
     sheets: dict[str, DataFrame] = {}
-    sl = sheets["quarter_slice"] = _write(reports.quarter_slice(star, year, quarter), path("quarter_slice"))
-    rs = sheets["regional_summary"] = _write(reports.regional_summary(sl), path("regional_summary"))
-    sheets["low_margin_regions"] = _write(reports.low_margin_regions(rs), path("low_margin_regions"))
-    cp = sheets["category_profitability"] = _write(reports.category_profitability(sl),
+    sl = sheets["quarter_slice"] = write_table(reports.quarter_slice(star, year, quarter), path("quarter_slice"))
+    rs = sheets["regional_summary"] = write_table(reports.regional_summary(sl), path("regional_summary"))
+    sheets["low_margin_regions"] = write_table(reports.low_margin_regions(rs), path("low_margin_regions"))
+    cp = sheets["category_profitability"] = write_table(reports.category_profitability(sl),
                                                    path("category_profitability"))
-    sheets["category_margin_scale"] = _write(reports.category_margin_scale(cp), path("category_margin_scale"))
-    snap = sheets["inventory_snapshot"] = _write(
+    sheets["category_margin_scale"] = write_table(reports.category_margin_scale(cp), path("category_margin_scale"))
+    snap = sheets["inventory_snapshot"] = write_table(
         inventory.inventory_snapshot(star.inv, star.products, star.suppliers, store_id), path("inventory_snapshot"))
-    calc = sheets["reorder_calculator"] = _write(inventory.reorder_calculator(snap), path("reorder_calculator"))
-    sheets["executive_kpis"] = _write(reports.executive_kpis(sl), path("executive_kpis"))
-    sheets["top_performers"] = _write(reports.top_performers(sl), path("top_performers"))
-    sheets["reorder_count"] = _write(inventory.reorder_count(calc), path("reorder_count"))
+    calc = sheets["reorder_calculator"] = write_table(inventory.reorder_calculator(snap), path("reorder_calculator"))
+    sheets["executive_kpis"] = write_table(reports.executive_kpis(sl), path("executive_kpis"))
+    sheets["top_performers"] = write_table(reports.top_performers(sl), path("top_performers"))
+    sheets["reorder_count"] = write_table(inventory.reorder_count(calc), path("reorder_count"))
     return _counts(spark, [(name, df.count()) for name, df in sheets.items()], "sheet_name")
 
 
@@ -161,7 +164,7 @@ def dashboard_refresh(star: Star, dest: str) -> DataFrame:
     rows = []
     for page, datasets in dashboard_datasets(star).items():
         for name, df in datasets.items():
-            rows.append((page, name, _write(df, os.path.join(dest, page, name)).count()))
+            rows.append((page, name, write_table(df, os.path.join(dest, page, name)).count()))
     return spark.createDataFrame(rows, "page string, dataset string, row_count bigint")
 
 
@@ -196,14 +199,14 @@ def sales_validation_quarantine(star: Star, clean_path: str, quarantine_path: st
     classified = quality.classify_lines(star.sales, star.stores, star.products, star.dates)
     (classified.where(F.col("reason").isNull()).drop("reason")
      .write.mode("overwrite").parquet(clean_path))
-    _write(classified.where(F.col("reason").isNotNull()).select("transaction_id", "recorded_at", "reason"),
+    write_table(classified.where(F.col("reason").isNotNull()).select("transaction_id", "recorded_at", "reason"),
            quarantine_path)
     return star.sales.sparkSession.read.parquet(quarantine_path)
 
 
 def inventory_latest_counts(star: Star, dest: str) -> DataFrame:
     """Write the collapsed stock-count table and return it read back."""
-    return _write(inventory.inventory_latest_counts(star.inv), dest)
+    return write_table(inventory.inventory_latest_counts(star.inv), dest)
 
 
 def _count_sql(label_col: str, parts: dict[str, str]) -> str:

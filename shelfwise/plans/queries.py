@@ -239,7 +239,9 @@ def discount_volume_corr(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return quality.sales_quality_report(load_star(spark, root))
+    """Run the checks, write the report table and return it read back."""
+    return jobs.write_table(quality.sales_quality_report(load_star(spark, root)),
+                            work_path(spark, "quality_report"))
 
 
 def late_arrivals_report(spark: SparkSession, root: str) -> DataFrame:
@@ -291,15 +293,18 @@ def monthly_revenue_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_sales_mart(spark: SparkSession, root: str) -> DataFrame:
-    return exploration.daily_sales_mart(load_star(spark, root))
+    """Build the mart, write it as CSV with a header and return the export read back."""
+    return jobs.write_mart(exploration.daily_sales_mart(load_star(spark, root)), work_path(spark, "marts", "daily_sales_mart"))
 
 
 def store_summary(spark: SparkSession, root: str) -> DataFrame:
-    return exploration.store_summary(load_star(spark, root))
+    """Build the mart, write it as CSV with a header and return the export read back."""
+    return jobs.write_mart(exploration.store_summary(load_star(spark, root)), work_path(spark, "marts", "store_summary"))
 
 
 def category_summary(spark: SparkSession, root: str) -> DataFrame:
-    return exploration.category_summary(load_star(spark, root))
+    """Build the mart, write it as CSV with a header and return the export read back."""
+    return jobs.write_mart(exploration.category_summary(load_star(spark, root)), work_path(spark, "marts", "category_summary"))
 
 
 # ---------------------------------------------------------------- management reports
