@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import exploration, forecast, inventory, model, quality, reports, sales
+from shelfwise.concurrency import run_all
 from shelfwise.sources.refresh import star_refresh
 from shelfwise.sources.star import TABLES, Star, load_star
 from shelfwise.sources.text import csv_export, csv_ingest
@@ -113,19 +114,35 @@ def management_workbook(star: Star, dest: str, year: int = 2024, quarter: int =
         return os.path.join(dest, name)
 
     sheets: dict[str, DataFrame] = {}
-    sl = sheets["quarter_slice"] = write_table(reports.quarter_slice(star, year, quarter), path("quarter_slice"))
-    rs = sheets["regional_summary"] = write_table(reports.regional_summary(sl), path("regional_summary"))
-    sheets["low_margin_regions"] = write_table(reports.low_margin_regions(rs), path("low_margin_regions"))
-    cp = sheets["category_profitability"] = write_table(reports.category_profitability(sl),
-                                                   path("category_profitability"))
-    sheets["category_margin_scale"] = write_table(reports.category_margin_scale(cp), path("category_margin_scale"))
-    snap = sheets["inventory_snapshot"] = write_table(
-        inventory.inventory_snapshot(star.inv, star.products, star.suppliers, store_id), path("inventory_snapshot"))
-    calc = sheets["reorder_calculator"] = write_table(inventory.reorder_calculator(snap), path("reorder_calculator"))
-    sheets["executive_kpis"] = write_table(reports.executive_kpis(sl), path("executive_kpis"))
-    sheets["top_performers"] = write_table(reports.top_performers(sl), path("top_performers"))
-    sheets["reorder_count"] = write_table(inventory.reorder_count(calc), path("reorder_count"))
-    return _counts(spark, [(name, df.count()) for name, df in sheets.items()], "sheet_name")
+    first = run_all({
+        "quarter_slice": lambda: write_table(reports.quarter_slice(star, year, quarter), path("quarter_slice")),
+        "inventory_snapshot": lambda: write_table(
+            inventory.inventory_snapshot(star.inv, star.products, star.suppliers, store_id),
+            path("inventory_snapshot")),
+    })
+    sl, snap = first["quarter_slice"], first["inventory_snapshot"]
+    second = run_all({
+        "regional_summary": lambda: write_table(reports.regional_summary(sl), path("regional_summary")),
+        "category_profitability": lambda: write_table(reports.category_profitability(sl),
+                                                      path("category_profitability")),
+        "reorder_calculator": lambda: write_table(inventory.reorder_calculator(snap), path("reorder_calculator")),
+        "executive_kpis": lambda: write_table(reports.executive_kpis(sl), path("executive_kpis")),
+        "top_performers": lambda: write_table(reports.top_performers(sl), path("top_performers")),
+    })
+    third = run_all({
+        "low_margin_regions": lambda: write_table(reports.low_margin_regions(second["regional_summary"]),
+                                                  path("low_margin_regions")),
+        "category_margin_scale": lambda: write_table(
+            reports.category_margin_scale(second["category_profitability"]), path("category_margin_scale")),
+        "reorder_count": lambda: write_table(inventory.reorder_count(second["reorder_calculator"]),
+                                             path("reorder_count")),
+    })
+    sheets = {**first, **second, **third}
+    order = ["quarter_slice", "regional_summary", "low_margin_regions", "category_profitability",
+             "category_margin_scale", "inventory_snapshot", "reorder_calculator", "executive_kpis",
+             "top_performers", "reorder_count"]
+    counts = run_all({name: sheets[name].count for name in order})
+    return _counts(spark, [(name, counts[name]) for name in order], "sheet_name")
 
 
 # ---------------------------------------------------------------- dashboard
@@ -161,10 +178,12 @@ def dashboard_datasets(star: Star) -> dict[str, dict[str, DataFrame]]:
 def dashboard_refresh(star: Star, dest: str) -> DataFrame:
     """Write every dashboard dataset under ``dest/<page>/<dataset>``; report (page, dataset, row_count)."""
     spark = star.sales.sparkSession
-    rows = []
+    tasks = {}
     for page, datasets in dashboard_datasets(star).items():
         for name, df in datasets.items():
-            rows.append((page, name, write_table(df, os.path.join(dest, page, name)).count()))
+            tasks[(page, name)] = (lambda d=df, p=os.path.join(dest, page, name): write_table(d, p).count())
+    counts = run_all(tasks)
+    rows = [(page, name, n) for (page, name), n in counts.items()]
     return spark.createDataFrame(rows, "page string, dataset string, row_count bigint")
 
 

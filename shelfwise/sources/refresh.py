@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfwise.concurrency import run_all
 from shelfwise.sources.star import FACTS, TABLES, schema_of, table_path
 
 MONTH_PARTITION = "ym"
@@ -59,10 +60,15 @@ def star_refresh(spark: SparkSession, src_root: str, dest_root: str) -> DataFram
     the job with the stored star untouched.
     """
     frames = {name: read_checked(spark, src_root, name) for name in TABLES}
-    for name, df in frames.items():
-        write_table(df, dest_root, name)
-    counts = [(name, spark.read.parquet(table_path(dest_root, name)).count()) for name in TABLES]
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+    def store(name: str):
+        def task() -> int:
+            write_table(frames[name], dest_root, name)
+            return spark.read.parquet(table_path(dest_root, name)).count()
+        return task
+
+    counts = run_all({name: store(name) for name in TABLES}, max_workers=len(TABLES))
+    return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 
 
 STAR_REFRESH_SQL = "\nUNION ALL\n".join(
