@@ -253,26 +253,33 @@ SELECT CASE WHEN count(*) < 2 OR stddev_samp(x) = 0 OR stddev_samp(y) = 0 THEN N
 
 
 def sales_quality_report(star: Star) -> DataFrame:
-    """All exploration checks as (check, subject, value) rows."""
+    """All exploration checks as (check, subject, value) rows.
+
+    Shapes, NULL counts and non-positive counts come from one per-store
+    profile aggregate; repeated ids and revenue outliers need the lines.
+    """
     wide = sales_enriched(star)
-    shape = table_shape(star)
-    rows = shape.select(F.lit("row_count").alias("check"), F.col("table_name").alias("subject"),
-                        F.col("row_count").alias("value"))
-    cols = shape.select(F.lit("column_count").alias("check"), F.col("table_name").alias("subject"),
-                        F.col("column_count").cast("bigint").alias("value"))
-    nulls = enriched_null_counts(star).select(F.lit("null_count").alias("check"),
-                                              F.col("column_name").alias("subject"),
-                                              F.col("null_count").alias("value"))
+    entries = [("row_count", "sales_enriched", F.col("_rows")),
+               ("column_count", "sales_enriched", F.lit(len(ENRICHED_COLUMNS)))]
+    entries += [("null_count", c, F.col(f"null_{c}")) for c in ENRICHED_COLUMNS]
+    entries += [("non_positive_count", c, F.col(f"nonpos_{c}")) for c in ("quantity_sold", "revenue")]
+    cells = [F.struct(F.lit(check).alias("check"), F.lit(subject).alias("subject"),
+                      value.cast("bigint").alias("value")) for check, subject, value in entries]
+    profile = (enriched_profile(star).select(F.explode(F.array(*cells)).alias("_e")).select("_e.*")
+               .where((F.col("check") != "null_count") | (F.col("value") > 0)))
+    inv = star.inv.agg(F.count(F.lit(1)).alias("n")).select(
+        F.explode(F.array(
+            F.struct(F.lit("row_count").alias("check"), F.lit("fact_inventory").alias("subject"),
+                     F.col("n").alias("value")),
+            F.struct(F.lit("column_count").alias("check"), F.lit("fact_inventory").alias("subject"),
+                     F.lit(len(star.inv.columns)).cast("bigint").alias("value")))).alias("_e")).select("_e.*")
     dups = duplicate_keys(wide).select(F.lit("duplicate_keys").alias("check"),
                                        F.lit("transaction_id").alias("subject"),
                                        F.col("duplicate_count").alias("value"))
     outliers = iqr_outlier_summary(wide).select(F.lit("outlier_count").alias("check"),
                                                 F.lit("revenue").alias("subject"),
                                                 F.col("outlier_count").alias("value"))
-    nonpos = enriched_non_positive_counts(star).select(F.lit("non_positive_count").alias("check"),
-                                                       F.col("column_name").alias("subject"),
-                                                       F.col("non_positive_count").alias("value"))
-    return rows.unionByName(cols).unionByName(nulls).unionByName(dups).unionByName(outliers).unionByName(nonpos)
+    return profile.unionByName(inv).unionByName(dups).unionByName(outliers)
 
 
 SALES_QUALITY_REPORT_SQL = f"""
