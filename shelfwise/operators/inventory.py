@@ -7,6 +7,8 @@ Lookups of the latest sales date are one-row frames joined by broadcast.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from shelfwise.functions.dedup import latest_per_key
 from shelfwise.functions.measures import reorder_quantity as reorder_qty_expr
 from shelfwise.functions.measures import round_ratio
 from shelfwise.functions.sqltext import ratio, reorder_qty
+from shelfwise.functions.topk import top_k
 
 
 def _below_level(inv: DataFrame) -> DataFrame:
@@ -21,22 +24,32 @@ def _below_level(inv: DataFrame) -> DataFrame:
     return inv.where(F.col("stock_on_hand") < F.col("reorder_level"))
 
 
-def recent_units(sales: DataFrame, keys, days: int = 30) -> DataFrame:
-    """Units per ``keys`` over lines dated on or after (latest sales date - ``days``)."""
-    latest = sales.agg(F.max("date_id").alias("_max_date"))
-    window = sales.crossJoin(F.broadcast(latest)).where(
-        F.col("date_id") >= F.date_sub(F.col("_max_date"), days))
+def recent_units(sales: DataFrame, keys, days: int = 30, as_of=None) -> DataFrame:
+    """Units per ``keys`` over lines dated on or after (last sales date - ``days``).
+
+    The last sales date is computed from the data (a one-row frame joined by
+    broadcast) unless ``as_of`` gives it; a literal date lets the bound reach
+    the Parquet scan and prune files.
+    """
+    if as_of is not None:
+        start = dt.date.fromisoformat(str(as_of)) - dt.timedelta(days=days)
+        window = sales.where(F.col("date_id") >= F.lit(start))
+    else:
+        latest = sales.agg(F.max("date_id").alias("_max_date"))
+        window = sales.crossJoin(F.broadcast(latest)).where(
+            F.col("date_id") >= F.date_sub(F.col("_max_date"), days))
     return window.groupBy(*keys).agg(F.sum("quantity_sold").cast("bigint").alias("units"))
 
 
 def slow_movers(sales: DataFrame, stores: DataFrame, products: DataFrame, days: int = 30,
-                max_units: int = 20) -> DataFrame:
+                max_units: int = 20, as_of=None, limit: int | None = None) -> DataFrame:
     """Store-product pairs with fewer than ``max_units`` sold in the last ``days + 1`` sales dates."""
-    slow = recent_units(sales, ["store_id", "product_id"], days).where(F.col("units") < max_units)
-    return (slow.join(stores.select("store_id", "store_name"), "store_id")
+    slow = recent_units(sales, ["store_id", "product_id"], days, as_of).where(F.col("units") < max_units)
+    rows = (slow.join(stores.select("store_id", "store_name"), "store_id")
             .join(products.select("product_id", "product_name", "category"), "product_id")
             .select("store_id", "product_id", "store_name", "product_name", "category",
                     F.col("units").alias("units_sold_30d")))
+    return top_k(rows, ["units_sold_30d", "store_id", "product_id"], limit)
 
 
 SLOW_MOVERS_SQL = """
@@ -50,17 +63,18 @@ WHERE u.units < 20
 
 
 def stockout_risk(inv: DataFrame, stores: DataFrame, products: DataFrame, suppliers: DataFrame,
-                  min_lead_days: int = 10) -> DataFrame:
+                  min_lead_days: int = 10, limit: int | None = None) -> DataFrame:
     """Snapshots below reorder level whose supplier needs ``min_lead_days`` or more."""
     slow_suppliers = suppliers.where(F.col("lead_time_days") >= min_lead_days).select(
         "supplier_id", "lead_time_days")
-    return (_below_level(inv)
+    rows = (_below_level(inv)
             .join(slow_suppliers, "supplier_id")
             .join(stores.select("store_id", "store_name"), "store_id")
             .join(products.select("product_id", "product_name"), "product_id")
             .select("inventory_id", "store_name", "product_name", "stock_on_hand", "reorder_level",
                     "lead_time_days",
                     round_ratio(F.col("stock_on_hand"), F.col("reorder_level")).alias("stock_coverage_ratio")))
+    return top_k(rows, ["stock_coverage_ratio", "inventory_id"], limit)
 
 
 STOCKOUT_RISK_SQL = f"""
@@ -113,15 +127,16 @@ SELECT product_id, 'in_inventory_not_sales' FROM
 
 
 def reorder_quantity(inv: DataFrame, products: DataFrame, suppliers: DataFrame, store_id: int = 1,
-                     safety: str = "0.2") -> DataFrame:
+                     safety: str = "0.2", limit: int | None = None) -> DataFrame:
     """Suggested reorder quantity for one store's snapshots below reorder level (every date)."""
     rows = _below_level(inv.where(F.col("store_id") == F.lit(store_id)))
-    return (rows.join(products.select("product_id", "product_name"), "product_id")
-            .join(suppliers.select("supplier_id", "lead_time_days"), "supplier_id")
-            .select("inventory_id", "store_id", "product_id", "product_name", "stock_on_hand",
-                    "reorder_level", "lead_time_days",
-                    reorder_qty_expr(F.col("stock_on_hand"), F.col("reorder_level"), F.col("lead_time_days"),
-                                     safety).alias("suggested_reorder_qty")))
+    out = (rows.join(products.select("product_id", "product_name"), "product_id")
+           .join(suppliers.select("supplier_id", "lead_time_days"), "supplier_id")
+           .select("inventory_id", "store_id", "product_id", "product_name", "stock_on_hand",
+                   "reorder_level", "lead_time_days",
+                   reorder_qty_expr(F.col("stock_on_hand"), F.col("reorder_level"), F.col("lead_time_days"),
+                                    safety).alias("suggested_reorder_qty")))
+    return top_k(out, ["inventory_id"], limit)
 
 
 REORDER_QUANTITY_SQL = f"""
@@ -162,7 +177,7 @@ FROM g
 """
 
 
-def supplier_stockout_rate(inv: DataFrame, suppliers: DataFrame) -> DataFrame:
+def supplier_stockout_rate(inv: DataFrame, suppliers: DataFrame, limit: int | None = None) -> DataFrame:
     """Share of snapshots below reorder level per supplier (a stockout is stock < level)."""
     per = inv.groupBy("supplier_id").agg(
         F.count_if(F.col("stock_on_hand") < F.col("reorder_level")).alias("e"),
@@ -171,10 +186,12 @@ def supplier_stockout_rate(inv: DataFrame, suppliers: DataFrame) -> DataFrame:
          .groupBy("supplier_name", "reliability_score", "lead_time_days")
          .agg(F.sum("e").cast("bigint").alias("stockout_events"),
               F.sum("n").cast("bigint").alias("total_snapshots")))
-    return g.select("supplier_name", "reliability_score", "lead_time_days", "stockout_events",
-                    "total_snapshots",
-                    round_ratio(F.col("stockout_events") * F.lit(100), F.col("total_snapshots"))
-                    .alias("stockout_rate_pct"))
+    rates = g.select("supplier_name", "reliability_score", "lead_time_days", "stockout_events",
+                     "total_snapshots",
+                     round_ratio(F.col("stockout_events") * F.lit(100), F.col("total_snapshots"))
+                     .alias("stockout_rate_pct"))
+    return top_k(rates, [F.col("stockout_rate_pct").desc(), "supplier_name", "reliability_score",
+                         "lead_time_days"], limit)
 
 
 SUPPLIER_STOCKOUT_RATE_SQL = f"""
@@ -187,18 +204,19 @@ GROUP BY 1, 2, 3
 
 
 def dead_stock_value(sales: DataFrame, inv: DataFrame, products: DataFrame, days: int = 30,
-                     max_units: int = 70) -> DataFrame:
+                     max_units: int = 70, as_of=None, limit: int | None = None) -> DataFrame:
     """Value of every snapshot of products that sold fewer than ``max_units`` chain-wide recently.
 
     A product with no recent sale counts as 0 units.  value = stock x unit cost, exact.
     """
-    recent = recent_units(sales, ["product_id"], days).where(F.col("product_id").isNotNull())
+    recent = recent_units(sales, ["product_id"], days, as_of).where(F.col("product_id").isNotNull())
     rows = (inv.join(recent, "product_id", "left")
             .where(F.coalesce(F.col("units"), F.lit(0)) < max_units)
             .join(products.select("product_id", "product_name", "category", "unit_cost"), "product_id"))
-    return rows.select("inventory_id", "store_id", "product_name", "category", "stock_on_hand", "unit_cost",
-                       (F.col("stock_on_hand") * F.col("unit_cost")).cast("decimal(29,2)")
-                       .alias("dead_stock_value"))
+    valued = rows.select("inventory_id", "store_id", "product_name", "category", "stock_on_hand", "unit_cost",
+                         (F.col("stock_on_hand") * F.col("unit_cost")).cast("decimal(29,2)")
+                         .alias("dead_stock_value"))
+    return top_k(valued, [F.col("dead_stock_value").desc(), "inventory_id"], limit)
 
 
 DEAD_STOCK_VALUE_SQL = """

@@ -179,9 +179,12 @@ def _outside(column: str):
     return (v < F.col("lower_bound")) | (v > F.col("upper_bound"))
 
 
-def iqr_outlier_summary(df: DataFrame, column: str = "revenue", k: float = 1.5) -> DataFrame:
-    """Quartiles, fences, and the count and share (of all rows, 1 place) of outliers."""
-    fences = iqr_fences(df, column, k)
+def iqr_outlier_summary(df: DataFrame, column: str = "revenue", k: float = 1.5, exact: bool = True) -> DataFrame:
+    """Quartiles, fences, and the count and share (of all rows, 1 place) of outliers.
+
+    ``exact=False`` takes the quartiles from mergeable sketches instead.
+    """
+    fences = iqr_fences(df, column, k, exact)
     counted = df.crossJoin(F.broadcast(fences)).agg(
         F.count_if(_outside(column)).alias("outlier_count"), F.count(F.lit(1)).alias("_rows"))
     return fences.crossJoin(counted).select(
@@ -202,9 +205,9 @@ SELECT q1, q3, lower_bound, upper_bound, outlier_count, {ratio('outlier_count *
 """
 
 
-def iqr_outliers(df: DataFrame, column: str = "revenue", k: float = 1.5) -> DataFrame:
+def iqr_outliers(df: DataFrame, column: str = "revenue", k: float = 1.5, exact: bool = True) -> DataFrame:
     """The rows whose value lies strictly outside the fences (reported, never dropped elsewhere)."""
-    fences = iqr_fences(df, column, k)
+    fences = iqr_fences(df, column, k, exact)
     return df.crossJoin(F.broadcast(fences)).where(_outside(column)).select(*df.columns)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions import ranking
 from shelfwise.functions.measures import money, round_ratio
 from shelfwise.functions.sqltext import ratio
+from shelfwise.functions.topk import top_k
 
 
 def _as_date(value) -> dt.date:
@@ -26,7 +27,7 @@ def _as_date(value) -> dt.date:
 
 # ---------------------------------------------------------------- rankings
 
-def product_rank_in_store(sales: DataFrame) -> DataFrame:
+def product_rank_in_store(sales: DataFrame, limit: int | None = None) -> DataFrame:
     """Rank products by total revenue within each store (competition and dense rank).
 
     One row per (store_id, product_id); NULL keys form their own groups and a
@@ -35,9 +36,10 @@ def product_rank_in_store(sales: DataFrame) -> DataFrame:
     """
     totals = sales.groupBy("store_id", "product_id").agg(F.sum("revenue").alias("total_revenue"))
     w = Window.partitionBy("store_id").orderBy(F.col("total_revenue").desc_nulls_last())
-    return totals.select("store_id", "product_id", "total_revenue",
-                         F.rank().over(w).alias("revenue_rank"),
-                         F.dense_rank().over(w).alias("dense_revenue_rank"))
+    ranked = totals.select("store_id", "product_id", "total_revenue",
+                           F.rank().over(w).alias("revenue_rank"),
+                           F.dense_rank().over(w).alias("dense_revenue_rank"))
+    return top_k(ranked, ["store_id", "revenue_rank", "product_id"], limit)
 
 
 PRODUCT_RANK_IN_STORE_SQL = """
@@ -75,7 +77,7 @@ FROM t
 
 
 def top_products_by_category_region(sales: DataFrame, products: DataFrame, stores: DataFrame,
-                                    k: int = 5) -> DataFrame:
+                                    k: int = 5, limit: int | None = None) -> DataFrame:
     """The top-``k`` product names by revenue in each (category, region).
 
     Products sharing a name are summed together; standard competition rank,
@@ -87,8 +89,9 @@ def top_products_by_category_region(sales: DataFrame, products: DataFrame, store
              .groupBy("category", "region", "product_name")
              .agg(money(F.sum("revenue")).alias("revenue")))
     w = Window.partitionBy("category", "region").orderBy(F.col("revenue").desc_nulls_last())
-    return (named.withColumn("rnk", F.rank().over(w)).where(F.col("rnk") <= k)
-            .select("category", "region", "product_name", "revenue", "rnk"))
+    top = (named.withColumn("rnk", F.rank().over(w)).where(F.col("rnk") <= k)
+           .select("category", "region", "product_name", "revenue", "rnk"))
+    return top_k(top, ["category", "region", "rnk", "product_name"], limit)
 
 
 TOP_PRODUCTS_BY_CATEGORY_REGION_SQL = """
@@ -102,7 +105,7 @@ SELECT category, region, product_name, revenue, rnk FROM r WHERE rnk <= 5
 """
 
 
-def abc_classification(sales: DataFrame, a: float = 70, b: float = 90) -> DataFrame:
+def abc_classification(sales: DataFrame, a: float = 70, b: float = 90, limit: int | None = None) -> DataFrame:
     """Classify products A/B/C by cumulative share of chain revenue, largest first.
 
     cumulative_pct = 100 x (sum of product totals >= this total) / grand total,
@@ -123,8 +126,9 @@ def abc_classification(sales: DataFrame, a: float = 70, b: float = 90) -> DataFr
     # compare n/d with the thresholds exactly: n <= a*d
     cls = (F.when(n <= d * F.lit(a).cast("decimal(10,4)"), "A")
            .when(n <= d * F.lit(b).cast("decimal(10,4)"), "B").otherwise("C"))
-    return joined.select("product_id", "total_revenue",
-                         round_ratio(n, d).alias("cumulative_pct"), cls.alias("abc_class"))
+    classified = joined.select("product_id", "total_revenue",
+                               round_ratio(n, d).alias("cumulative_pct"), cls.alias("abc_class"))
+    return top_k(classified, [F.col("total_revenue").desc(), "product_id"], limit)
 
 
 ABC_CLASSIFICATION_SQL = f"""
@@ -141,7 +145,7 @@ FROM c
 
 # ---------------------------------------------------------------- trends
 
-def revenue_moving_avg(sales: DataFrame, rows: int = 7) -> DataFrame:
+def revenue_moving_avg(sales: DataFrame, rows: int = 7, limit: int | None = None) -> DataFrame:
     """Daily chain revenue with the mean of this and the previous ``rows - 1`` days that have sales.
 
     The window runs over one row per day, so its single ordered partition is
@@ -149,9 +153,10 @@ def revenue_moving_avg(sales: DataFrame, rows: int = 7) -> DataFrame:
     """
     daily = sales.groupBy("date_id").agg(F.sum("revenue").alias("daily_revenue"))
     w = Window.orderBy("date_id").rowsBetween(-(rows - 1), 0)
-    return daily.select("date_id", "daily_revenue",
-                        round_ratio(F.sum("daily_revenue").over(w),
-                                    F.count("daily_revenue").over(w)).alias("moving_avg_7day"))
+    averaged = daily.select("date_id", "daily_revenue",
+                            round_ratio(F.sum("daily_revenue").over(w),
+                                        F.count("daily_revenue").over(w)).alias("moving_avg_7day"))
+    return top_k(averaged, ["date_id"], limit)
 
 
 REVENUE_MOVING_AVG_SQL = f"""
@@ -187,13 +192,14 @@ FROM l
 """
 
 
-def store_running_revenue(sales: DataFrame, store_id: int = 1) -> DataFrame:
+def store_running_revenue(sales: DataFrame, store_id: int = 1, limit: int | None = None) -> DataFrame:
     """Running total of one store's daily revenue over its whole history (no yearly reset)."""
     daily = (sales.where(F.col("store_id") == F.lit(store_id))
              .groupBy("store_id", "date_id").agg(F.sum("revenue").alias("daily_revenue")))
     w = Window.partitionBy("store_id").orderBy("date_id").rangeBetween(Window.unboundedPreceding, 0)
-    return daily.select("store_id", "date_id", "daily_revenue",
-                        money(F.sum("daily_revenue").over(w)).alias("cumulative_revenue"))
+    running = daily.select("store_id", "date_id", "daily_revenue",
+                           money(F.sum("daily_revenue").over(w)).alias("cumulative_revenue"))
+    return top_k(running, ["date_id"], limit)
 
 
 STORE_RUNNING_REVENUE_SQL = """
@@ -204,15 +210,16 @@ FROM d
 """
 
 
-def store_activity_cohort(sales: DataFrame, dates: DataFrame) -> DataFrame:
+def store_activity_cohort(sales: DataFrame, dates: DataFrame, limit: int | None = None) -> DataFrame:
     """Distinct selling days per store and month, beside the store's first sale date."""
     days = (sales.select("store_id", "date_id").distinct()
             .join(dates.select("date_id", "year", "month"), "date_id"))
     monthly = days.groupBy("store_id", "year", "month").agg(
         F.count(F.lit(1)).alias("active_days"), F.min("date_id").alias("_first"))
     w = Window.partitionBy("store_id")
-    return monthly.select("store_id", F.min("_first").over(w).alias("first_sale_date"),
-                          "year", "month", "active_days")
+    cohort = monthly.select("store_id", F.min("_first").over(w).alias("first_sale_date"),
+                            "year", "month", "active_days")
+    return top_k(cohort, ["store_id", "year", "month"], limit)
 
 
 STORE_ACTIVITY_COHORT_SQL = """
@@ -223,13 +230,14 @@ FROM j GROUP BY store_id, year, month
 """
 
 
-def seasonal_demand(sales: DataFrame, dates: DataFrame, products: DataFrame) -> DataFrame:
+def seasonal_demand(sales: DataFrame, dates: DataFrame, products: DataFrame, limit: int | None = None) -> DataFrame:
     """Units sold per calendar month and category, all years pooled."""
     per = sales.groupBy("date_id", "product_id").agg(F.sum("quantity_sold").alias("u"))
-    return (per.join(dates.select("date_id", "month", "month_name"), "date_id")
-            .join(products.select("product_id", "category"), "product_id")
-            .groupBy("month", "month_name", "category")
-            .agg(F.sum("u").cast("bigint").alias("total_units")))
+    demand = (per.join(dates.select("date_id", "month", "month_name"), "date_id")
+              .join(products.select("product_id", "category"), "product_id")
+              .groupBy("month", "month_name", "category")
+              .agg(F.sum("u").cast("bigint").alias("total_units")))
+    return top_k(demand, ["month", F.col("total_units").desc(), "category"], limit)
 
 
 SEASONAL_DEMAND_SQL = """
@@ -242,7 +250,7 @@ GROUP BY 1, 2, 3
 # ---------------------------------------------------------------- period reports
 
 def monthly_store_report(sales: DataFrame, stores: DataFrame, dates: DataFrame,
-                         year: int = 2024, month: int = 11) -> DataFrame:
+                         year: int = 2024, month: int = 11, limit: int | None = None) -> DataFrame:
     """One month's revenue, units and profit per store name (shared names summed)."""
     first = dt.date(year, month, 1)
     last = (dt.date(year + (month == 12), month % 12 + 1, 1) - dt.timedelta(days=1))
@@ -251,13 +259,14 @@ def monthly_store_report(sales: DataFrame, stores: DataFrame, dates: DataFrame,
                  .join(month_days, "date_id", "left_semi")
                  .groupBy("store_id").agg(F.sum("revenue").alias("r"), F.sum("cost").alias("c"),
                                           F.sum("quantity_sold").alias("u")))
-    return (per_store.join(stores.select("store_id", "store_name"), "store_id")
-            .groupBy("store_name")
-            .agg(money(F.sum("r")).alias("monthly_revenue"), F.sum("u").cast("bigint").alias("monthly_units"),
-                 money(F.sum("c")).alias("_cost"))
-            .select("store_name", F.lit(year).alias("year"), F.lit(month).alias("month"),
-                    "monthly_revenue", "monthly_units",
-                    (F.col("monthly_revenue") - F.col("_cost")).alias("monthly_profit")))
+    report = (per_store.join(stores.select("store_id", "store_name"), "store_id")
+              .groupBy("store_name")
+              .agg(money(F.sum("r")).alias("monthly_revenue"), F.sum("u").cast("bigint").alias("monthly_units"),
+                   money(F.sum("c")).alias("_cost"))
+              .select("store_name", F.lit(year).alias("year"), F.lit(month).alias("month"),
+                      "monthly_revenue", "monthly_units",
+                      (F.col("monthly_revenue") - F.col("_cost")).alias("monthly_profit")))
+    return top_k(report, [F.col("monthly_revenue").desc(), "store_name"], limit)
 
 
 MONTHLY_STORE_REPORT_SQL = """
@@ -312,13 +321,14 @@ GROUP BY 1, 2
 
 # ---------------------------------------------------------------- pricing and mix
 
-def price_spread(sales: DataFrame) -> DataFrame:
+def price_spread(sales: DataFrame, limit: int | None = None) -> DataFrame:
     """Range of pre-discount unit prices per product, as an amount and a percentage of the lowest."""
     g = sales.groupBy("product_id").agg(F.min("unit_price").alias("min_price"),
                                         F.max("unit_price").alias("max_price"))
     spread = F.col("max_price") - F.col("min_price")
-    return g.select("product_id", "min_price", "max_price", spread.alias("price_spread"),
-                    round_ratio(spread * F.lit(100), F.col("min_price")).alias("pct_variance"))
+    spreads = g.select("product_id", "min_price", "max_price", spread.alias("price_spread"),
+                       round_ratio(spread * F.lit(100), F.col("min_price")).alias("pct_variance"))
+    return top_k(spreads, [F.col("pct_variance").desc(), "product_id"], limit)
 
 
 PRICE_SPREAD_SQL = f"""

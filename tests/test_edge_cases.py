@@ -208,3 +208,20 @@ def test_category_summary_keeps_repeats_and_mean_discount(spark):
                                    sale(2, "2024-01-01", 1, 10, disc=None), sale(3, "2024-01-01", 1, 10, disc="0.000")])
     r = exploration.category_summary(star).first()
     assert (r["total_units"], r["avg_discount"]) == (4, pytest.approx(0.2 / 3))
+
+
+def test_limits_give_the_documented_top_rows(spark):
+    star = make_star(spark, sales=[sale(i, "2024-01-01", 1 + i % 2, 100 + i, revenue=f"{10 * (i + 1)}.00")
+                                   for i in range(6)])
+    top = sales.abc_classification(star.sales, limit=2).collect()
+    assert [r["product_id"] for r in top] == [105, 104]
+    ranks = sales.product_rank_in_store(star.sales, limit=3).collect()
+    assert [(r["store_id"], r["revenue_rank"]) for r in ranks] == [(1, 1), (1, 2), (1, 3)]
+
+
+def test_as_of_window_matches_computed_window(spark):
+    star = make_star(spark, sales=[sale(1, "2024-03-31", 1, 10, qty=1), sale(2, "2024-03-01", 1, 11, qty=1),
+                                   sale(3, "2024-02-29", 2, 11, qty=50)])
+    computed = inventory.slow_movers(star.sales, star.stores, star.products)
+    literal = inventory.slow_movers(star.sales, star.stores, star.products, as_of="2024-03-31")
+    assert rows(computed, "store_id", "product_id") == rows(literal, "store_id", "product_id") == [(1, 10), (1, 11)]
