@@ -241,9 +241,9 @@ def seasonal_forecast(split: DataFrame, keys: Sequence[str] = ("category",), hor
         train = pdf[~pdf["is_test"]].sort_values("date_id")
         days = _to_days(train["date_id"])
         y = train["revenue"].astype(float).fillna(0.0).to_numpy()
+        if len(days) == 0:
+            return pd.DataFrame(columns=schema.fieldNames())  # nothing to learn from: no forecast
         if predict == "frame":
-            if len(days) == 0:
-                return pd.DataFrame(columns=schema.fieldNames())
             target = np.r_[days, np.arange(days.max() + 1, days.max() + horizon + 1)]
         else:
             target = np.sort(_to_days(pdf.loc[pdf["is_test"], "date_id"]))
@@ -282,7 +282,7 @@ def forecast_mape(split: DataFrame, forecast: DataFrame, keys: Sequence[str] = (
     keys = list(keys)
     test = split.where(F.col("is_test")).select(*keys, "date_id", F.col("revenue").cast("double").alias("y"))
     scored = (test.join(forecast.select(*keys, "date_id", "forecast_revenue"), [*keys, "date_id"])
-              .where((F.col("y") != 0) & F.col("forecast_revenue").isNotNull())
+              .where((F.col("y") != 0) & F.col("forecast_revenue").isNotNull() & ~F.isnan("forecast_revenue"))
               .groupBy(*keys).agg(F.avg(F.abs((F.col("y") - F.col("forecast_revenue")) / F.col("y"))).alias("_m")))
     every = split.select(*keys).distinct()
     return every.join(scored, keys, "left").select(*keys, F.round(F.col("_m") * 100, 2).alias("mape"))

@@ -63,3 +63,12 @@ def test_short_series_fall_back_to_training_mean(spark):
     split = forecast.holdout_split(spark.createDataFrame(rows, "category string, date_id date, revenue decimal(28,2)"))
     test = forecast.seasonal_forecast(split, predict="test").collect()
     assert [(r["date_id"], r["forecast_revenue"]) for r in test] == [(dt.date(2024, 6, 1), 15.0)]
+
+
+def test_series_without_training_days_gets_no_score(spark):
+    rows = [("S", dt.date(2024, 6, 1), Decimal("40.00")), ("S", dt.date(2024, 6, 2), Decimal("20.00")),
+            ("T", dt.date(2024, 1, 1), Decimal("10.00")), ("T", dt.date(2024, 6, 1), Decimal("30.00"))]
+    split = forecast.holdout_split(spark.createDataFrame(rows, "category string, date_id date, revenue decimal(28,2)"))
+    fc = forecast.seasonal_forecast(split, predict="test")
+    scores = {r["category"]: (r["test_days"], r["mape"]) for r in forecast.series_scores(split, fc, ["category"]).collect()}
+    assert scores == {"S": (2, None), "T": (1, 66.67)}
