@@ -1,7 +1,7 @@
 """Incremental jobs over the landed sales and stock-count feeds.
 
 Each job reads landed Parquet files as a stream (oldest first), applies each
-micro-batch with ``foreachBatch`` to versioned stored tables (see
+micro-batch with ``foreachBatch`` to committed stored tables (see
 :mod:`shelfwise.streaming.upsert`), and keeps its progress in a checkpoint
 folder, so a restart resumes without losing or double-applying a batch.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.sources.star import schema_of
 from shelfwise.functions.dedup import latest_per_key
-from shelfwise.streaming.upsert import VersionedTable, landed_stream, run_stream
+from shelfwise.streaming.upsert import KeyedTable, SnapshotTable, landed_stream, run_stream
 
 LINE_KEY = ["transaction_id"]
 LINE_ORDER = ["recorded_at"]
@@ -45,54 +45,54 @@ def reorder_alert_state(latest: DataFrame) -> DataFrame:
 
 
 def sales_current_lines(spark: SparkSession, source: str, target: str, checkpoint: str,
-                        files_per_batch: int | None = None) -> DataFrame:
+                        files_per_batch: int | None = None, compact_every: int = 8) -> DataFrame:
     """Upsert landed sales lines into the current-lines table keyed by transaction_id.
 
     A line replaces the stored one when its recorded_at is later; exact
     repeats change nothing.  Returns the table after all landed files.
     """
-    table = VersionedTable(spark, target)
+    table = KeyedTable(spark, target, LINE_KEY, LINE_ORDER, compact_every)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id, LINE_KEY, LINE_ORDER)
+        table.upsert(batch, batch_id)
 
     run_stream(landed_stream(spark, source, schema_of("fact_sales"), files_per_batch), apply, checkpoint)
     return table.read()
 
 
 def sales_stream_daily_mart(spark: SparkSession, source: str, target: str, checkpoint: str,
-                            files_per_batch: int | None = None) -> DataFrame:
+                            files_per_batch: int | None = None, compact_every: int = 8) -> DataFrame:
     """Maintain daily revenue per store over current lines as the sales feed lands.
 
     Corrections replace earlier versions of a line and late lines count on
     their own business day.  ``target/lines`` holds the current lines and
     ``target/mart`` the mart, both committed per batch.
     """
-    lines = VersionedTable(spark, os.path.join(target, "lines"))
-    mart = VersionedTable(spark, os.path.join(target, "mart"))
+    lines = KeyedTable(spark, os.path.join(target, "lines"), LINE_KEY, LINE_ORDER, compact_every)
+    mart = SnapshotTable(spark, os.path.join(target, "mart"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current = lines.upsert(batch, batch_id, LINE_KEY, LINE_ORDER)
-        mart.commit(daily_store_mart(current), batch_id)
+        lines.upsert(batch, batch_id)
+        mart.commit(daily_store_mart(lines.read()), batch_id)
 
     run_stream(landed_stream(spark, source, schema_of("fact_sales"), files_per_batch), apply, checkpoint)
     return mart.read()
 
 
 def reorder_alert_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
-                         files_per_batch: int | None = None) -> DataFrame:
+                         files_per_batch: int | None = None, compact_every: int = 8) -> DataFrame:
     """Keep the current reorder alert per store and product as stock counts land.
 
     The latest count per pair is the greatest (date_id, recorded_at,
     inventory_id), whatever order rows land in; a pair whose latest count is
     not below its level has no alert.  The state table holds one row per pair.
     """
-    latest = VersionedTable(spark, os.path.join(target, "latest_counts"))
-    alerts = VersionedTable(spark, os.path.join(target, "alerts"))
+    latest = KeyedTable(spark, os.path.join(target, "latest_counts"), COUNT_KEY, COUNT_ORDER, compact_every)
+    alerts = SnapshotTable(spark, os.path.join(target, "alerts"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        state = latest.upsert(batch, batch_id, COUNT_KEY, COUNT_ORDER)
-        alerts.commit(reorder_alert_state(state), batch_id)
+        latest.upsert(batch, batch_id)
+        alerts.commit(reorder_alert_state(latest.read()), batch_id)
 
     run_stream(landed_stream(spark, source, schema_of("fact_inventory"), files_per_batch), apply, checkpoint)
     return alerts.read()

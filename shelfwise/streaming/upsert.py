@@ -1,26 +1,28 @@
 """Keyed upserts into stored tables from micro-batches.
 
-A :class:`VersionedTable` stores one full Parquet snapshot per committed
-micro-batch (``<root>/v<batch>``) and a small commit log (``<root>/_commits``).
-A batch merges its rows into the latest snapshot committed *before* it and
-writes its own snapshot, so:
-
-- a batch replayed after a stop (Structured Streaming replays the batch whose
-  commit was not recorded, with the same id and the same files) overwrites
-  its own snapshot from the same base: nothing is lost or applied twice;
-- readers always see a complete snapshot: the commit log only names versions
-  whose write finished.
+Two stored-table shapes, both committed through a small commit log
+(``<root>/_commits``: one row per committed write) so readers only ever see
+complete writes:
+
+- :class:`SnapshotTable` keeps one full Parquet snapshot per batch; used for
+  small derived tables (a daily mart, the current alerts).
+- :class:`KeyedTable` keeps a compacted base plus one change set per batch.
+  A batch writes only its own rows, reduced to the latest per key, so its cost
+  follows the batch, not the table.  Reading merges the base with the change
+  sets since it (a join in which the change sets are the small side); every
+  ``compact_every`` batches the merged state becomes the new base.
 
 The merge rule is "keep the row with the greatest ordering key per key",
-which is commutative and idempotent, so the result does not depend on how
-the input is cut into batches.  Each commit rewrites the whole snapshot
-(copy-on-write); with a table format that supports MERGE the same rule maps
-onto a MERGE statement.
+which is commutative and idempotent: results do not depend on how the input
+is cut into batches, and a batch replayed after a stop (Structured Streaming
+replays the uncommitted batch with the same id and files) rewrites its own
+files from the same inputs, so nothing is lost or applied twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,48 +31,107 @@ from pyspark.sql import functions as F
 from shelfwise.functions.dedup import latest_per_key
 
 
-class VersionedTable:
-    """Snapshots of a keyed table, one per committed batch."""
-
+class _CommitLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.path = f"{root}/_commits"
 
-    def _commits(self) -> DataFrame | None:
+    def entries(self, upto: int | None = None) -> list[tuple[int, str]]:
+        """Committed (version, kind) pairs, oldest first; a handful of rows per batch."""
         try:
-            return self.spark.read.parquet(f"{self.root}/_commits")
+            log = self.spark.read.parquet(self.path)
         except AnalysisException:
-            return None
+            return []
+        if upto is not None:
+            log = log.where(F.col("version") <= upto)
+        return sorted({(int(r["version"]), r["kind"]) for r in log.collect()})
+
+    def append(self, version: int, kind: str) -> None:
+        self.spark.createDataFrame([(version, kind)], "version bigint, kind string") \
+            .write.mode("append").parquet(self.path)
 
-    def latest_version(self, before: int | None = None) -> int | None:
-        commits = self._commits()
-        if commits is None:
-            return None
-        if before is not None:
-            commits = commits.where(F.col("version") < before)
-        row = commits.agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+
+class SnapshotTable:
+    """A small table stored as one complete snapshot per committed batch."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.log = _CommitLog(spark, self.root)
 
     def path(self, version: int) -> str:
         return f"{self.root}/v{version:012d}"
 
-    def read(self, version: int | None = None) -> DataFrame | None:
-        if version is None:
-            version = self.latest_version()
-        return None if version is None else self.spark.read.parquet(self.path(version))
-
     def commit(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(self.path(version))
-        self.spark.createDataFrame([(version,)], "version bigint").write.mode("append") \
-            .parquet(f"{self.root}/_commits")
-
-    def upsert(self, batch: DataFrame, version: int, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-        """Merge ``batch`` into the snapshot before ``version`` and commit it as ``version``."""
-        incoming = latest_per_key(batch, keys, order)
-        base = self.read(self.latest_version(before=version))
-        merged = incoming if base is None else latest_per_key(base.unionByName(incoming), keys, order)
-        self.commit(merged, version)
-        return self.read(version)
+        self.log.append(version, "snapshot")
+
+    def read(self) -> DataFrame | None:
+        entries = self.log.entries()
+        return self.spark.read.parquet(self.path(entries[-1][0])) if entries else None
+
+
+class KeyedTable:
+    """A keyed table kept as a compacted base plus per-batch change sets."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], order: Sequence[str],
+                 compact_every: int = 8):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys, self.order = list(keys), list(order)
+        self.compact_every = compact_every
+        self.log = _CommitLog(spark, self.root)
+
+    def _path(self, kind: str, version: int) -> str:
+        return f"{self.root}/{kind}/v{version:012d}"
+
+    def _layout(self, upto: int | None, base_before: int | None = None) -> tuple[int | None, list[int]]:
+        entries = self.log.entries(upto)
+        bases = [v for v, k in entries if k == "base" and (base_before is None or v < base_before)]
+        base = bases[-1] if bases else None
+        changes = sorted({v for v, k in entries if k == "change" and (base is None or v > base)})
+        return base, changes
+
+    def _merge(self, base: DataFrame | None, changes: DataFrame | None) -> DataFrame | None:
+        if base is None or changes is None:
+            return base if changes is None else changes
+        cols = base.columns
+        b = base.withColumn("_present", F.lit(True)).alias("b")
+        c = changes.withColumn("_present", F.lit(True)).alias("c")
+        on = reduce(lambda x, y: x & y, [F.col(f"b.{k}").eqNullSafe(F.col(f"c.{k}")) for k in self.keys])
+        newer = F.col("b._present").isNull() | (
+            F.col("c._present").isNotNull()
+            & (F.struct(*[F.col(f"c.{o}") for o in self.order]) > F.struct(*[F.col(f"b.{o}") for o in self.order])))
+        return (b.join(c, on, "full_outer")
+                .select(*[F.when(newer, F.col(f"c.{x}")).otherwise(F.col(f"b.{x}")).alias(x) for x in cols]))
+
+    def _state(self, upto: int | None, base_before: int | None = None) -> DataFrame | None:
+        base_version, change_versions = self._layout(upto, base_before)
+        base = None if base_version is None else self.spark.read.parquet(self._path("base", base_version))
+        changes = None
+        if change_versions:
+            parts = [self.spark.read.parquet(self._path("change", v)) for v in change_versions]
+            changes = latest_per_key(reduce(DataFrame.unionByName, parts), self.keys, self.order)
+        return self._merge(base, changes)
+
+    def read(self) -> DataFrame | None:
+        """The current table: one row per key."""
+        return self._state(None)
+
+    def upsert(self, batch: DataFrame, version: int) -> None:
+        """Record ``batch`` (latest row per key) as change set ``version``; compact when due."""
+        latest_per_key(batch, self.keys, self.order).write.mode("overwrite").parquet(self._path("change", version))
+        self.log.append(version, "change")
+        _, pending = self._layout(version, base_before=version)
+        if len(pending) >= self.compact_every:
+            self.compact(version)
+
+    def compact(self, version: int) -> None:
+        """Write the merged state up to ``version`` as a new base."""
+        state = self._state(version, base_before=version)
+        if state is not None:
+            state.write.mode("overwrite").parquet(self._path("base", version))
+            self.log.append(version, "base")
 
 
 def run_stream(source: DataFrame, handle, checkpoint: str) -> None:

@@ -52,9 +52,13 @@ def test_current_lines_independent_of_batch_size(spark, scratch):
     src = land(spark, os.path.join(scratch, "landed"), "fact_sales", SALES_BATCHES)
     one = feeds.sales_current_lines(spark, src, f"{scratch}/a", f"{scratch}/a_ck")
     many = feeds.sales_current_lines(spark, src, f"{scratch}/b", f"{scratch}/b_ck", files_per_batch=1)
+    compacted = feeds.sales_current_lines(spark, src, f"{scratch}/c", f"{scratch}/c_ck", files_per_batch=1,
+                                          compact_every=2)
     want = [(1, 3), (2, 1), (3, 1), (4, 1), (5, 1)]
     assert table(one, "transaction_id", "quantity_sold") == want
     assert table(many, "transaction_id", "quantity_sold") == want
+    assert table(compacted, "transaction_id", "quantity_sold") == want
+    assert compacted.columns == one.columns == list(schema_of("fact_sales").fieldNames())
     batch = feeds.current_lines(spark.createDataFrame([r for b in SALES_BATCHES for r in b], schema_of("fact_sales")))
     assert table(batch, "transaction_id", "quantity_sold") == want
 
@@ -81,3 +85,14 @@ def test_reorder_alerts_follow_latest_count(spark, scratch):
     alerts = feeds.reorder_alert_stream(spark, src, f"{scratch}/t", f"{scratch}/ck", files_per_batch=1)
     # product 10's latest Sunday is 2024-03-10 with stock 8 >= 7: its earlier alert is gone
     assert table(alerts, "store_id", "product_id", "date_id", "units_short") == [(1, 11, dt.date(2024, 3, 10), 6)]
+
+
+def test_keyed_table_replay_and_compaction(spark, scratch):
+    from shelfwise.streaming.upsert import KeyedTable
+    schema = schema_of("fact_sales")
+    t = KeyedTable(spark, f"{scratch}/t", ["transaction_id"], ["recorded_at"], compact_every=2)
+    for i, rows in enumerate(SALES_BATCHES):
+        t.upsert(spark.createDataFrame(rows, schema), i)
+    t.upsert(spark.createDataFrame(SALES_BATCHES[1], schema), 1)  # a replayed batch changes nothing
+    t.upsert(spark.createDataFrame(SALES_BATCHES[2], schema), 2)
+    assert table(t.read(), "transaction_id", "quantity_sold") == [(1, 3), (2, 1), (3, 1), (4, 1), (5, 1)]
