@@ -366,3 +366,40 @@ SELECT l.store_id, p.category, count(*) AS products, CAST(sum(l.stock_on_hand) A
 FROM l JOIN dim_product p ON l.product_id = p.product_id
 GROUP BY 1, 2
 """
+
+
+def stock_cover_alerts(inv: DataFrame, suppliers: DataFrame, cover_days: int = 7) -> DataFrame:
+    """Latest counts whose stock runs out before the supplier can deliver.
+
+    For each store and product, the latest count (greatest date_id, then
+    recorded_at, then inventory_id) gives stock and reorder level; daily demand
+    is level / ``cover_days`` and days_of_cover = stock / daily demand.  A row
+    is kept when days_of_cover < lead_time_days of the count's supplier;
+    shortfall_days = lead time - cover.  Counts with an unknown stock, level
+    (or a zero level) or lead time are left out.
+    """
+    latest = latest_per_key(inv, ["store_id", "product_id"], ["date_id", "recorded_at", "inventory_id"])
+    demand = F.col("reorder_level").cast("double") / F.lit(float(cover_days))
+    cover = F.col("stock_on_hand").cast("double") / demand
+    return (latest.where(F.col("stock_on_hand").isNotNull() & (F.col("reorder_level") > 0))
+            .join(suppliers.select("supplier_id", "supplier_name", "lead_time_days"), "supplier_id")
+            .where(F.col("lead_time_days").isNotNull())
+            .withColumn("days_of_cover", cover)
+            .where(F.col("days_of_cover") < F.col("lead_time_days"))
+            .select("store_id", "product_id", "date_id", "stock_on_hand", "reorder_level",
+                    demand.alias("avg_daily_demand"), "days_of_cover", "supplier_name", "lead_time_days",
+                    (F.col("lead_time_days") - F.col("days_of_cover")).alias("shortfall_days")))
+
+
+STOCK_COVER_ALERTS_SQL = """
+WITH l AS (SELECT * FROM fact_inventory
+           QUALIFY row_number() OVER (PARTITION BY store_id, product_id
+                                      ORDER BY date_id DESC, recorded_at DESC, inventory_id DESC) = 1),
+c AS (SELECT l.*, su.supplier_name, su.lead_time_days, CAST(l.reorder_level AS DOUBLE) / 7.0 AS avg_daily_demand,
+             CAST(l.stock_on_hand AS DOUBLE) / (CAST(l.reorder_level AS DOUBLE) / 7.0) AS days_of_cover
+      FROM l JOIN dim_supplier su ON l.supplier_id = su.supplier_id
+      WHERE l.stock_on_hand IS NOT NULL AND l.reorder_level > 0 AND su.lead_time_days IS NOT NULL)
+SELECT store_id, product_id, date_id, stock_on_hand, reorder_level, avg_daily_demand, days_of_cover,
+       supplier_name, lead_time_days, lead_time_days - days_of_cover AS shortfall_days
+FROM c WHERE days_of_cover < lead_time_days
+"""

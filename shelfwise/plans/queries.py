@@ -265,6 +265,11 @@ def reorder_level_audit(spark: SparkSession, root: str) -> DataFrame:
     return quality.reorder_level_audit(s.inv, s.stores)
 
 
+def stock_cover_alerts(spark: SparkSession, root: str) -> DataFrame:
+    s = load_star(spark, root)
+    return inventory.stock_cover_alerts(s.inv, s.suppliers)
+
+
 def current_stock_value(spark: SparkSession, root: str) -> DataFrame:
     s = load_star(spark, root)
     return inventory.current_stock_value(s.inv, s.products)

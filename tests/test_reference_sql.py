@@ -61,6 +61,7 @@ CASES = [
     (q.calendar_audit, quality.CALENDAR_AUDIT_SQL),
     (q.reorder_level_audit, quality.REORDER_LEVEL_AUDIT_SQL),
     (q.current_stock_value, inventory.CURRENT_STOCK_VALUE_SQL),
+    (q.stock_cover_alerts, inventory.STOCK_COVER_ALERTS_SQL),
     (q.inventory_latest_counts_frame, inventory.INVENTORY_LATEST_COUNTS_SQL),
     (q.revenue_by_category, exploration.REVENUE_BY_CATEGORY_SQL),
     (q.revenue_by_region, exploration.REVENUE_BY_REGION_SQL),
