@@ -111,7 +111,9 @@ class KeyedTable:
         changes = None
         if change_versions:
             parts = [self.spark.read.parquet(self._path("change", v)) for v in change_versions]
-            changes = latest_per_key(reduce(DataFrame.unionByName, parts), self.keys, self.order)
+            # each change set is already one row per key; only several need reducing together
+            changes = parts[0] if len(parts) == 1 else latest_per_key(reduce(DataFrame.unionByName, parts),
+                                                                          self.keys, self.order)
         return self._merge(base, changes)
 
     def read(self) -> DataFrame | None:
