@@ -21,14 +21,21 @@ weekday) is provided as the yardstick forecast.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The per-series fit runs in Python workers.  Pickling this module's functions
+# by value ships the model code with each task, so workers need numpy and
+# pandas but not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FORECAST_COLUMNS = ("forecast_revenue", "forecast_lower", "forecast_upper")
 
 
