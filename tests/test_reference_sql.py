@@ -7,7 +7,10 @@ import pytest
 from compare import assert_same_rows
 from conftest import star_dir
 from shelfwise.operators import exploration, forecast, inventory, model, quality, reports, sales
+from shelfwise.plans import jobs
 from shelfwise.plans import queries as q
+from shelfwise.sources import refresh
+from shelfwise.streaming import feeds
 
 CASES = [
     (q.sales_enriched, model.SALES_ENRICHED_SQL),
@@ -85,6 +88,15 @@ CASES = [
     (q.forecast_mape, forecast.FORECAST_MAPE_SQL),
     (q.forecast_mape_overall, forecast.FORECAST_MAPE_OVERALL_SQL),
     (q.actual_vs_forecast, forecast.ACTUAL_VS_FORECAST_SQL),
+    (q.inventory_latest_counts, inventory.INVENTORY_LATEST_COUNTS_SQL),
+    (q.sales_validation_quarantine, quality.SALES_VALIDATION_QUARANTINE_SQL),
+    (q.csv_export, exploration.STORE_SUMMARY_SQL),
+    (q.star_refresh, refresh.STAR_REFRESH_SQL),
+    (q.management_workbook, jobs.MANAGEMENT_WORKBOOK_SQL),
+    (q.refresh_marts, jobs.REFRESH_MARTS_SQL),
+    (q.sales_current_lines, feeds.SALES_CURRENT_LINES_SQL),
+    (q.sales_stream_daily_mart, feeds.SALES_STREAM_DAILY_MART_SQL),
+    (q.reorder_alert_stream, feeds.REORDER_ALERT_STREAM_SQL),
 ]
 
 
