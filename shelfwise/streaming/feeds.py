@@ -60,23 +60,86 @@ def sales_current_lines(spark: SparkSession, source: str, target: str, checkpoin
     return table.read()
 
 
+MART_KEY = ["date_id", "store_id"]
+_MART_MEASURES = ("revenue_sum", "revenue_n", "units", "lines")
+
+
+def _contributions(lines: DataFrame, sign: int) -> DataFrame:
+    """Each line's signed contribution to the mart measures."""
+    return lines.select(*MART_KEY, (F.col("revenue") * F.lit(sign)).alias("revenue_sum"),
+                        (F.col("revenue").isNotNull().cast("bigint") * F.lit(sign)).alias("revenue_n"),
+                        (F.col("quantity_sold").cast("bigint") * F.lit(sign)).alias("units"),
+                        F.lit(sign).cast("bigint").alias("lines"))
+
+
+def mart_changes(incoming: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """Mart deltas of a batch: + each line that becomes current, - the version it replaces.
+
+    ``incoming`` holds the batch's latest row per transaction; ``previous`` the
+    stored current rows of the same transactions (or None).
+    """
+    if previous is None:
+        winners, replaced = incoming, None
+    else:
+        old = previous.select(*LINE_KEY, F.col("recorded_at").alias("_old_at"))
+        joined = incoming.join(old, LINE_KEY, "left")
+        winners = joined.where(F.col("_old_at").isNull() | (F.col("recorded_at") > F.col("_old_at"))) \
+            .drop("_old_at")
+        replaced = previous.join(winners.select(*LINE_KEY), LINE_KEY, "left_semi")
+    parts = _contributions(winners, 1)
+    if replaced is not None:
+        parts = parts.unionByName(_contributions(replaced, -1))
+    return parts.groupBy(*MART_KEY).agg(*[F.sum(m).alias(m) for m in _MART_MEASURES])
+
+
+def fold_mart(mart: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """Add deltas to the stored mart (keyed NULL-safely); groups left with no lines disappear."""
+    if mart is None:
+        folded = changes
+    else:
+        on = F.col("m.date_id").eqNullSafe(F.col("c.date_id")) & F.col("m.store_id").eqNullSafe(F.col("c.store_id"))
+        folded = mart.alias("m").join(changes.alias("c"), on, "full_outer").select(
+            F.coalesce("m.date_id", "c.date_id").alias("date_id"),
+            F.coalesce("m.store_id", "c.store_id").alias("store_id"),
+            *[(F.coalesce(F.col(f"m.{x}"), F.lit(0)) + F.coalesce(F.col(f"c.{x}"), F.lit(0))).alias(x)
+              for x in _MART_MEASURES])
+    return folded.where(F.col("lines") > 0).select(
+        *MART_KEY, F.col("revenue_sum").cast("decimal(38,2)").alias("revenue_sum"),
+        *[F.col(x).cast("bigint").alias(x) for x in _MART_MEASURES[1:]])
+
+
+def mart_view(mart: DataFrame) -> DataFrame:
+    """The mart's published columns: total revenue is NULL when no line has a revenue."""
+    return mart.select(*MART_KEY,
+                       F.when(F.col("revenue_n") > 0, F.col("revenue_sum")).cast("decimal(28,2)")
+                       .alias("total_revenue"),
+                       F.col("units").alias("total_units"), F.col("lines").alias("transactions"))
+
+
 def sales_stream_daily_mart(spark: SparkSession, source: str, target: str, checkpoint: str,
                             files_per_batch: int | None = None, compact_every: int = 8) -> DataFrame:
     """Maintain daily revenue per store over current lines as the sales feed lands.
 
     Corrections replace earlier versions of a line and late lines count on
-    their own business day.  ``target/lines`` holds the current lines and
-    ``target/mart`` the mart, both committed per batch.
+    their own business day.  Each batch adds the contributions of the lines it
+    makes current and subtracts those of the versions they replace, so the
+    mart is folded forward instead of re-aggregated.  ``target/lines`` holds
+    the current lines and ``target/mart`` the mart; both are rebuilt for a
+    replayed batch from the state before it.
     """
     lines = KeyedTable(spark, os.path.join(target, "lines"), LINE_KEY, LINE_ORDER, compact_every)
     mart = SnapshotTable(spark, os.path.join(target, "mart"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        incoming = current_lines(batch)
+        before = lines.read(before=batch_id)
+        previous = None if before is None else before.join(incoming.select(*LINE_KEY), LINE_KEY, "left_semi")
+        mart.commit(fold_mart(mart.read(before=batch_id), mart_changes(incoming, previous)), batch_id)
         lines.upsert(batch, batch_id)
-        mart.commit(daily_store_mart(lines.read()), batch_id)
 
     run_stream(landed_stream(spark, source, schema_of("fact_sales"), files_per_batch), apply, checkpoint)
-    return mart.read()
+    stored = mart.read()
+    return mart_view(stored) if stored is not None else daily_store_mart(spark.createDataFrame([], schema_of("fact_sales")))
 
 
 def reorder_alert_stream(spark: SparkSession, source: str, target: str, checkpoint: str,

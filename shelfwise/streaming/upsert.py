@@ -66,8 +66,9 @@ class SnapshotTable:
         df.write.mode("overwrite").parquet(self.path(version))
         self.log.append(version, "snapshot")
 
-    def read(self) -> DataFrame | None:
-        entries = self.log.entries()
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The latest snapshot, or the latest one committed before version ``before``."""
+        entries = self.log.entries(None if before is None else before - 1)
         return self.spark.read.parquet(self.path(entries[-1][0])) if entries else None
 
 
@@ -116,9 +117,11 @@ class KeyedTable:
                                                                           self.keys, self.order)
         return self._merge(base, changes)
 
-    def read(self) -> DataFrame | None:
-        """The current table: one row per key."""
-        return self._state(None)
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The current table (one row per key), or the table as it stood before version ``before``."""
+        if before is None:
+            return self._state(None)
+        return self._state(before - 1, base_before=before)
 
     def upsert(self, batch: DataFrame, version: int) -> None:
         """Record ``batch`` (latest row per key) as change set ``version``; compact when due."""

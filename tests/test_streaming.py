@@ -96,3 +96,15 @@ def test_keyed_table_replay_and_compaction(spark, scratch):
     t.upsert(spark.createDataFrame(SALES_BATCHES[1], schema), 1)  # a replayed batch changes nothing
     t.upsert(spark.createDataFrame(SALES_BATCHES[2], schema), 2)
     assert table(t.read(), "transaction_id", "quantity_sold") == [(1, 3), (2, 1), (3, 1), (4, 1), (5, 1)]
+
+
+def test_daily_mart_independent_of_batch_size(spark, scratch):
+    src = land(spark, os.path.join(scratch, "landed"), "fact_sales", SALES_BATCHES)
+    one = feeds.sales_stream_daily_mart(spark, src, f"{scratch}/a", f"{scratch}/a_ck")
+    many = feeds.sales_stream_daily_mart(spark, src, f"{scratch}/b", f"{scratch}/b_ck", files_per_batch=1,
+                                         compact_every=2)
+    rows = [r for b in SALES_BATCHES for r in b]
+    batch = feeds.daily_store_mart(feeds.current_lines(spark.createDataFrame(rows, schema_of("fact_sales"))))
+    cols = ("date_id", "store_id", "total_revenue", "total_units", "transactions")
+    assert table(one, *cols) == table(many, *cols) == table(batch, *cols)
+    assert [(f.name, f.dataType) for f in one.schema] == [(f.name, f.dataType) for f in batch.schema]
