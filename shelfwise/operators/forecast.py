@@ -266,6 +266,15 @@ def seasonal_forecast(split: DataFrame, keys: Sequence[str] = ("category",), hor
     return split.select(*cols).groupBy(*keys).applyInPandas(fit_group, schema)
 
 
+def future_forecast(series: DataFrame, keys: Sequence[str] = ("category",), days: int = 90,
+                    interval: float = 0.8) -> DataFrame:
+    """Fit each series on all its days and forecast the ``days`` after its last one.
+
+    Returns the fitted history and the future dates, like ``seasonal_forecast``.
+    """
+    return seasonal_forecast(holdout_split(series, keys, horizon=0), keys, days, interval)
+
+
 # ---------------------------------------------------------------- baseline and scoring
 
 def weekday_baseline(split: DataFrame, targets: DataFrame, keys: Sequence[str] = ("category",)) -> DataFrame:

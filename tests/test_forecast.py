@@ -72,3 +72,12 @@ def test_series_without_training_days_gets_no_score(spark):
     fc = forecast.seasonal_forecast(split, predict="test")
     scores = {r["category"]: (r["test_days"], r["mape"]) for r in forecast.series_scores(split, fc, ["category"]).collect()}
     assert scores == {"S": (2, None), "T": (1, 66.67)}
+
+
+def test_future_forecast_extends_past_the_last_day(spark):
+    series = planted_series(spark, days=400)
+    fc = forecast.future_forecast(series, days=30)
+    last = series.agg(F.max("date_id")).first()[0]
+    future = fc.where(F.col("date_id") > F.lit(last))
+    assert future.count() == 2 * 30
+    assert future.agg(F.max("date_id")).first()[0] == last + dt.timedelta(days=30)
