@@ -39,21 +39,30 @@ def read_checked(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(declared).parquet(path)
 
 
-def write_table(df: DataFrame, dest_root: str, name: str, max_records_per_file: int = 5_000_000) -> None:
-    """Replace one stored table; facts get a month partition column."""
-    writer_df = df
-    writer = None
+def write_table(df: DataFrame, dest_root: str, name: str, max_records_per_file: int = 5_000_000,
+                fact_partitioning: str = "month") -> None:
+    """Replace one stored table.
+
+    Facts are partitioned by ``fact_partitioning``: ``"month"`` adds a ``ym``
+    folder column (few, large folders; date filters prune Parquet row groups
+    through the date-sorted files), ``"day"`` partitions by ``date_id`` itself,
+    so any date filter prunes whole folders (the layout for large facts).
+    """
+    writer = df.write
     if name in FACTS:
-        writer_df = (df.withColumn(MONTH_PARTITION, F.date_format("date_id", "yyyyMM").cast("int"))
-                     .sortWithinPartitions(MONTH_PARTITION, "date_id", "store_id"))
-        writer = writer_df.write.partitionBy(MONTH_PARTITION)
-    else:
-        writer = writer_df.write
+        if fact_partitioning == "day":
+            writer = df.sortWithinPartitions("date_id", "store_id").write.partitionBy("date_id")
+        elif fact_partitioning == "month":
+            writer = (df.withColumn(MONTH_PARTITION, F.date_format("date_id", "yyyyMM").cast("int"))
+                      .sortWithinPartitions(MONTH_PARTITION, "date_id", "store_id")
+                      .write.partitionBy(MONTH_PARTITION))
+        else:
+            raise ValueError(f"fact_partitioning must be 'month' or 'day', not {fact_partitioning!r}")
     (writer.mode("overwrite").option("partitionOverwriteMode", "static")
      .option("maxRecordsPerFile", max_records_per_file).parquet(table_path(dest_root, name)))
 
 
-def star_refresh(spark: SparkSession, src_root: str, dest_root: str) -> DataFrame:
+def star_refresh(spark: SparkSession, src_root: str, dest_root: str, fact_partitioning: str = "month") -> DataFrame:
     """Validate all six raw tables, replace the stored copies, and count rows read back.
 
     All schemas are checked before anything is written, so a bad table stops
@@ -63,7 +72,7 @@ def star_refresh(spark: SparkSession, src_root: str, dest_root: str) -> DataFram
 
     def store(name: str):
         def task() -> int:
-            write_table(frames[name], dest_root, name)
+            write_table(frames[name], dest_root, name, fact_partitioning=fact_partitioning)
             return spark.read.parquet(table_path(dest_root, name)).count()
         return task
 

@@ -109,3 +109,22 @@ def test_refresh_marts_reconciles(spark, scratch):
         return sum(D(r["total_revenue"] or "0") for r in frame.collect())
 
     assert abs(total("store_summary") - total("category_summary")) <= 1
+
+
+def test_day_partitioned_star_prunes_by_date(spark, scratch):
+    import io
+    from contextlib import redirect_stdout
+
+    from shelfwise.operators import sales
+    src = star_dir("sf0.001")
+    star_refresh(spark, src, scratch, fact_partitioning="day")
+    stored = load_star(spark, scratch)
+    assert stored.sales.columns == schema_of("fact_sales").fieldNames()
+    assert stored.sales.exceptAll(read_table(spark, src, "fact_sales")).count() == 0
+    report = sales.region_period_sales(stored.sales, stored.stores)
+    out = io.StringIO()
+    with redirect_stdout(out):
+        report.explain("formatted")
+    assert "PartitionFilters: [isnotnull(date_id" in out.getvalue()
+    given = load_star(spark, src)
+    assert report.collect() == sales.region_period_sales(given.sales, given.stores).collect()
