@@ -4,7 +4,8 @@ Quoting follows RFC 4180: fields holding the delimiter, a quote or a line
 break are quoted and quotes are doubled, so names with commas survive a round
 trip.  Reads use a declared schema and fail fast on a row that does not parse.
 Writes run in parallel; every part file carries the header row, which the
-reader skips per file.
+reader skips per file.  NULL is written as an empty field, so an empty text
+value also reads back as NULL.
 """
 
 from __future__ import annotations

@@ -128,3 +128,18 @@ def test_day_partitioned_star_prunes_by_date(spark, scratch):
     assert "PartitionFilters: [isnotnull(date_id" in out.getvalue()
     given = load_star(spark, src)
     assert report.collect() == sales.region_period_sales(given.sales, given.stores).collect()
+
+
+def test_csv_round_trip_of_awkward_text(spark, scratch):
+    # store rows made up for the test: quotes, a line break, non-ASCII letters and edge spaces
+    rows = [(1, 'Shop "North", old', "North", "Zürich", "Metro", None, D("1.250")),
+            (2, "Line one\nline two", "South", "Łódź", "Rural", None, None),
+            (3, "  padded name  ", "East", "São Paulo", "Urban", None, D("0.500")),
+            (4, "", "West", "Oslo", "Suburban", None, D("0.900"))]
+    stores = spark.createDataFrame(rows, schema_of("dim_store"))
+    path = os.path.join(scratch, "awkward")
+    csv_export(stores, path)
+    back = {r["store_id"]: r for r in csv_ingest(spark, path, schema_of("dim_store")).collect()}
+    for r in rows[:3]:
+        assert tuple(back[r[0]]) == r
+    assert back[4]["store_name"] is None  # with NULL written as an empty field, empty text also reads back NULL
