@@ -324,6 +324,26 @@ def series_scores(split: DataFrame, forecast: DataFrame, keys: Sequence[str]) ->
     return days.join(forecast_mape(split, forecast, keys), keys).select(*keys, "test_days", "mape")
 
 
+def accuracy_by_segment(scores: DataFrame, stores: DataFrame) -> DataFrame:
+    """Where the per-store forecasts struggle: accuracy by region and store format.
+
+    ``scores`` holds (store_id, category, test_days, mape) per series.  One row
+    per (region, store_type) of the stores with series: series, scored_series
+    (non-NULL mape), mean_mape and median_mape over the scored ones, and the
+    share of scored series with mape above 25.  The median is the
+    nearest-rank value from a mergeable sketch (rank error at most 1/10000),
+    since a segment may hold millions of series.
+    """
+    segs = scores.join(stores.select("store_id", "region", "store_type"), "store_id")
+    return segs.groupBy("region", "store_type").agg(
+        F.count(F.lit(1)).alias("series"),
+        F.count("mape").alias("scored_series"),
+        F.avg("mape").alias("mean_mape"),
+        F.percentile_approx("mape", 0.5, 10000).alias("median_mape"),
+        F.try_divide(F.count_if(F.col("mape") > 25).cast("double"), F.count("mape").cast("double"))
+        .alias("share_above_25"))
+
+
 _BASELINE_SQL = f"""
 h AS ({HOLDOUT_SPLIT_SQL}),
 st AS (SELECT category, dayofweek(date_id) AS dow, avg(CAST(revenue AS DOUBLE)) AS m,

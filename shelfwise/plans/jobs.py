@@ -65,6 +65,12 @@ def store_category_forecast(star: Star, dest: str, horizon: int = 90) -> DataFra
     return forecast.series_scores(split, fc, keys)
 
 
+def store_forecast_accuracy(star: Star, dest: str, horizon: int = 90) -> DataFrame:
+    """Score every (store, category) series, write the scores, and summarise them by segment."""
+    scores = write_table(store_category_forecast(star, dest, horizon), os.path.join(dest, "scores"))
+    return forecast.accuracy_by_segment(scores, star.stores)
+
+
 # ---------------------------------------------------------------- marts and refresh
 
 def write_mart(df: DataFrame, path: str) -> DataFrame:

@@ -400,6 +400,10 @@ def store_category_forecast(spark: SparkSession, root: str) -> DataFrame:
     return jobs.store_category_forecast(load_star(spark, root), work_path(spark, "store_category_forecast"))
 
 
+def store_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.store_forecast_accuracy(load_star(spark, root), work_path(spark, "store_forecast_accuracy"))
+
+
 def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
     return jobs.refresh_marts(spark, root, work_path(spark, "refresh_marts"))
 

@@ -10,6 +10,7 @@ import math
 from decimal import Decimal
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import forecast
@@ -81,3 +82,18 @@ def test_future_forecast_extends_past_the_last_day(spark):
     future = fc.where(F.col("date_id") > F.lit(last))
     assert future.count() == 2 * 30
     assert future.agg(F.max("date_id")).first()[0] == last + dt.timedelta(days=30)
+
+
+def test_accuracy_by_segment_matches_brute_force(spark):
+    import statistics
+    scores = spark.createDataFrame([(1, "A", 90, 10.0), (1, "B", 90, 30.0), (2, "A", 90, None), (3, "A", 90, 20.0),
+                                    (3, "B", 90, 26.0), (3, "C", 90, 40.0), (9, "A", 90, 5.0)],
+                                   "store_id bigint, category string, test_days bigint, mape double")
+    stores = spark.createDataFrame([(1, "North", "Metro"), (2, "North", "Metro"), (3, "South", "Rural")],
+                                   "store_id bigint, region string, store_type string")
+    got = {(r["region"], r["store_type"]): r for r in forecast.accuracy_by_segment(scores, stores).collect()}
+    north, south = got[("North", "Metro")], got[("South", "Rural")]
+    assert (north["series"], north["scored_series"], north["mean_mape"]) == (3, 2, 20.0)
+    assert north["median_mape"] == statistics.median_low([10.0, 30.0]) and north["share_above_25"] == 0.5
+    assert south["median_mape"] == 26.0 and south["share_above_25"] == pytest.approx(2 / 3)
+    assert len(got) == 2  # store 9 has no store row
