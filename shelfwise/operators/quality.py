@@ -170,13 +170,20 @@ def iqr_fences(df: DataFrame, column: str = "revenue", k: float = 1.5, exact: bo
         pct = F.percentile_approx(F.col(column).cast("double"), [0.25, 0.75], 10000)
         q = df.agg(pct.alias("_p")).select(F.col("_p")[0].alias("q1"), F.col("_p")[1].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
-    return q.select("q1", "q3", (F.col("q1") - F.lit(k) * iqr).alias("lower_bound"),
-                    (F.col("q3") + F.lit(k) * iqr).alias("upper_bound"))
+    fences = q.select("q1", "q3", (F.col("q1") - F.lit(k) * iqr).alias("lower_bound"),
+                      (F.col("q3") + F.lit(k) * iqr).alias("upper_bound"))
+    return fences.checkpoint(eager=True)  # one row, computed once
 
 
-def _outside(column: str):
-    v = F.col(column).cast("double")
-    return (v < F.col("lower_bound")) | (v > F.col("upper_bound"))
+def _fence_values(fences: DataFrame):
+    """The one-row fences as a single scalar subquery (a struct)."""
+    return fences.select(F.struct("q1", "q3", "lower_bound", "upper_bound")).scalar()
+
+
+def _outside(column: str, fences: DataFrame):
+    """Strictly outside the fences."""
+    v, f = F.col(column).cast("double"), _fence_values(fences)
+    return (v < f.getField("lower_bound")) | (v > f.getField("upper_bound"))
 
 
 def iqr_outlier_summary(df: DataFrame, column: str = "revenue", k: float = 1.5, exact: bool = True) -> DataFrame:
@@ -185,11 +192,12 @@ def iqr_outlier_summary(df: DataFrame, column: str = "revenue", k: float = 1.5,
     ``exact=False`` takes the quartiles from mergeable sketches instead.
     """
     fences = iqr_fences(df, column, k, exact)
-    counted = df.crossJoin(F.broadcast(fences)).agg(
-        F.count_if(_outside(column)).alias("outlier_count"), F.count(F.lit(1)).alias("_rows"))
-    return fences.crossJoin(counted).select(
-        "q1", "q3", "lower_bound", "upper_bound", "outlier_count",
-        round_ratio(F.col("outlier_count") * F.lit(100), F.col("_rows"), 1).alias("outlier_pct"))
+    counted = df.agg(F.count_if(_outside(column, fences)).alias("outlier_count"),
+                     F.count(F.lit(1)).alias("_rows"))
+    f = _fence_values(fences)
+    return counted.select(
+        *[f.getField(c).alias(c) for c in ("q1", "q3", "lower_bound", "upper_bound")],
+        "outlier_count", round_ratio(F.col("outlier_count") * F.lit(100), F.col("_rows"), 1).alias("outlier_pct"))
 
 
 _FENCES_SQL = """
@@ -208,7 +216,7 @@ SELECT q1, q3, lower_bound, upper_bound, outlier_count, {ratio('outlier_count *
 def iqr_outliers(df: DataFrame, column: str = "revenue", k: float = 1.5, exact: bool = True) -> DataFrame:
     """The rows whose value lies strictly outside the fences (reported, never dropped elsewhere)."""
     fences = iqr_fences(df, column, k, exact)
-    return df.crossJoin(F.broadcast(fences)).where(_outside(column)).select(*df.columns)
+    return df.where(_outside(column, fences))
 
 
 def sales_outliers(wide: DataFrame) -> DataFrame:

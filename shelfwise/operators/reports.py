@@ -104,11 +104,11 @@ FROM s GROUP BY category
 
 def category_margin_scale(categories: DataFrame) -> DataFrame:
     """Each margin's position between the lowest (0) and highest (1); NULL if all are equal."""
-    bounds = categories.agg(F.min("margin").alias("_lo"), F.max("margin").alias("_hi"))
-    span = F.col("_hi") - F.col("_lo")
-    return (categories.crossJoin(F.broadcast(bounds))
-            .select("category", "margin",
-                    F.when(span != 0, (F.col("margin") - F.col("_lo")) / span).alias("margin_scale")))
+    bounds = categories.agg(F.struct(F.min("margin").alias("lo"), F.max("margin").alias("hi"))).scalar()
+    lo, hi = bounds.getField("lo"), bounds.getField("hi")
+    span = hi - lo
+    return categories.select("category", "margin", F.when(span != 0, (F.col("margin") - lo) / span)
+                             .alias("margin_scale"))
 
 
 CATEGORY_MARGIN_SCALE_SQL = f"""
@@ -138,16 +138,17 @@ FROM s
 """
 
 
-def _top_name(slice_df: DataFrame, column: str, alias: str) -> DataFrame:
+def _top_name(slice_df: DataFrame, column: str) -> DataFrame:
     per = slice_df.groupBy(column).agg(F.sum("revenue").alias("_r"))
     # smallest (revenue missing, -revenue, name): highest revenue, ties to the first name A-Z
     key = F.struct(F.col("_r").isNull(), -F.col("_r"), F.col(column))
-    return per.agg(F.min_by(F.col(column), key).alias(alias))
+    return per.agg(F.min_by(F.col(column), key).alias("top"))
 
 
 def top_performers(slice_df: DataFrame) -> DataFrame:
     """The region and the category with the highest revenue (ties to the first name A-Z)."""
-    return _top_name(slice_df, "region", "top_region").crossJoin(_top_name(slice_df, "category", "top_category"))
+    return _top_name(slice_df, "region").select(
+        F.col("top").alias("top_region"), _top_name(slice_df, "category").scalar().alias("top_category"))
 
 
 TOP_PERFORMERS_SQL = f"""

@@ -62,10 +62,9 @@ def store_quartiles(sales: DataFrame, buckets: int = 4) -> DataFrame:
     totals = sales.groupBy("store_id").agg(F.sum("revenue").alias("total_revenue"))
     order = [F.col("total_revenue").desc_nulls_last(), F.col("store_id").asc_nulls_last()]
     numbered = ranking.global_row_number(totals, order, "_rn")
-    n = totals.agg(F.count(F.lit(1)).alias("_total"))
-    return (numbered.crossJoin(F.broadcast(n))
-            .select("store_id", "total_revenue",
-                    ranking.ntile_of(F.col("_rn"), F.col("_total"), buckets).alias("performance_quartile")))
+    n = numbered.agg(F.max("_rn")).scalar()  # the store count, read from the numbered rows
+    return numbered.select("store_id", "total_revenue",
+                           ranking.ntile_of(F.col("_rn"), n, buckets).alias("performance_quartile"))
 
 
 STORE_QUARTILES_SQL = """
@@ -118,11 +117,10 @@ def abc_classification(sales: DataFrame, a: float = 70, b: float = 90, limit: in
               .where(F.col("total_revenue").isNotNull()))
     by_value = totals.groupBy("total_revenue").agg(F.sum("total_revenue").alias("_mass"))
     running = ranking.global_running_sum(by_value, [F.col("total_revenue").desc()], "_mass", "_cum")
-    grand = totals.agg(F.sum("total_revenue").alias("_grand"))
-    joined = (totals.join(running.select("total_revenue", "_cum"), "total_revenue")
-              .crossJoin(F.broadcast(grand)))
+    grand = running.agg(F.max("_cum")).scalar()  # the last running total is the grand total
+    joined = totals.join(running.select("total_revenue", "_cum"), "total_revenue")
     n = F.col("_cum").cast("decimal(38,2)") * F.lit(100)
-    d = F.col("_grand").cast("decimal(38,2)")
+    d = grand.cast("decimal(38,2)")
     # compare n/d with the thresholds exactly: n <= a*d
     cls = (F.when(n <= d * F.lit(a).cast("decimal(10,4)"), "A")
            .when(n <= d * F.lit(b).cast("decimal(10,4)"), "B").otherwise("C"))
