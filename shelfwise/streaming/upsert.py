@@ -9,8 +9,8 @@ complete writes:
 - :class:`KeyedTable` keeps a compacted base plus one change set per batch.
   A batch writes only its own rows, reduced to the latest per key, so its cost
   follows the batch, not the table.  Reading merges the base with the change
-  sets since it (a join in which the change sets are the small side); every
-  ``compact_every`` batches the merged state becomes the new base.
+  sets since it (anti and semi joins whose small side is the changed keys);
+  every ``compact_every`` batches the merged state becomes the new base.
 
 The merge rule is "keep the row with the greatest ordering key per key",
 which is commutative and idempotent: results do not depend on how the input
@@ -94,17 +94,18 @@ class KeyedTable:
         return base, changes
 
     def _merge(self, base: DataFrame | None, changes: DataFrame | None) -> DataFrame | None:
+        """Base rows of untouched keys, plus the latest of base and change rows for changed keys.
+
+        Both joins have the change keys as their small side, so the base is
+        streamed past a broadcast of them instead of being shuffled.
+        """
         if base is None or changes is None:
             return base if changes is None else changes
-        cols = base.columns
-        b = base.withColumn("_present", F.lit(True)).alias("b")
-        c = changes.withColumn("_present", F.lit(True)).alias("c")
-        on = reduce(lambda x, y: x & y, [F.col(f"b.{k}").eqNullSafe(F.col(f"c.{k}")) for k in self.keys])
-        newer = F.col("b._present").isNull() | (
-            F.col("c._present").isNotNull()
-            & (F.struct(*[F.col(f"c.{o}") for o in self.order]) > F.struct(*[F.col(f"b.{o}") for o in self.order])))
-        return (b.join(c, on, "full_outer")
-                .select(*[F.when(newer, F.col(f"c.{x}")).otherwise(F.col(f"b.{x}")).alias(x) for x in cols]))
+        changed = changes.select(*self.keys).withColumnsRenamed({k: f"_k_{k}" for k in self.keys})
+        on = reduce(lambda x, y: x & y, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in self.keys])
+        untouched = base.join(changed, on, "left_anti")
+        touched = latest_per_key(base.join(changed, on, "left_semi").unionByName(changes), self.keys, self.order)
+        return untouched.unionByName(touched)
 
     def _state(self, upto: int | None, base_before: int | None = None) -> DataFrame | None:
         base_version, change_versions = self._layout(upto, base_before)
