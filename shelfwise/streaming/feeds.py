@@ -132,8 +132,7 @@ def sales_stream_daily_mart(spark: SparkSession, source: str, target: str, check
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         incoming = current_lines(batch)
-        before = lines.read(before=batch_id)
-        previous = None if before is None else before.join(incoming.select(*LINE_KEY), LINE_KEY, "left_semi")
+        previous = lines.lookup(incoming, before=batch_id)
         mart.commit(fold_mart(mart.read(before=batch_id), mart_changes(incoming, previous)), batch_id)
         lines.upsert(batch, batch_id)
 

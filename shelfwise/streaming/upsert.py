@@ -124,6 +124,23 @@ class KeyedTable:
             return self._state(None)
         return self._state(before - 1, base_before=before)
 
+    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame | None:
+        """Current rows of the keys in ``wanted`` (as they stood before version ``before``).
+
+        Every stored part is first cut to the wanted keys (a semi join with the
+        small key set), so only matching rows are reduced.
+        """
+        base_version, change_versions = (self._layout(None) if before is None
+                                          else self._layout(before - 1, base_before=before))
+        paths = ([self._path("base", base_version)] if base_version is not None else []) + \
+                [self._path("change", v) for v in change_versions]
+        if not paths:
+            return None
+        keys = wanted.select(*self.keys).distinct().withColumnsRenamed({k: f"_k_{k}" for k in self.keys})
+        on = reduce(lambda x, y: x & y, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in self.keys])
+        parts = [self.spark.read.parquet(p).join(keys, on, "left_semi") for p in paths]
+        return latest_per_key(reduce(DataFrame.unionByName, parts), self.keys, self.order)
+
     def upsert(self, batch: DataFrame, version: int) -> None:
         """Record ``batch`` (latest row per key) as change set ``version``; compact when due."""
         latest_per_key(batch, self.keys, self.order).write.mode("overwrite").parquet(self._path("change", version))
