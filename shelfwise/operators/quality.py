@@ -138,8 +138,15 @@ UNION ALL SELECT 'fact_inventory', count(*), 8 FROM fact_inventory
 
 
 def null_counts(df: DataFrame) -> DataFrame:
-    """NULL count per column, listing only columns that hold a NULL (one scan)."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns])
+    """NULL count per column, listing only columns that hold a NULL (one scan).
+
+    In floating-point columns NaN counts as missing too.
+    """
+    def missing(field):
+        c = F.col(field.name)
+        return c.isNull() | F.isnan(c) if field.dataType.typeName() in ("double", "float") else c.isNull()
+
+    counts = df.agg(*[F.count_if(missing(f)).alias(f.name) for f in df.schema.fields])
     stacked = counts.unpivot([], df.columns, "column_name", "null_count")
     return stacked.where(F.col("null_count") > 0)
 

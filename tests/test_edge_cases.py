@@ -225,3 +225,12 @@ def test_as_of_window_matches_computed_window(spark):
     computed = inventory.slow_movers(star.sales, star.stores, star.products)
     literal = inventory.slow_movers(star.sales, star.stores, star.products, as_of="2024-03-31")
     assert rows(computed, "store_id", "product_id") == rows(literal, "store_id", "product_id") == [(1, 10), (1, 11)]
+
+
+def test_generic_null_and_non_positive_counts(spark):
+    df = spark.createDataFrame([(1, float("nan"), "a"), (None, 2.0, ""), (0, None, None), (-3, 1.0, "b")],
+                               "quantity_sold int, revenue double, note string")
+    assert rows(quality.null_counts(df), "column_name", "null_count") == [("note", 1), ("quantity_sold", 1),
+                                                                          ("revenue", 2)]
+    assert rows(quality.non_positive_counts(df), "column_name", "non_positive_count") == [("quantity_sold", 2),
+                                                                                          ("revenue", 0)]
