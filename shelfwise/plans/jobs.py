@@ -119,7 +119,6 @@ def management_workbook(star: Star, dest: str, year: int = 2024, quarter: int =
     def path(name: str) -> str:
         return os.path.join(dest, name)
 
-    sheets: dict[str, DataFrame] = {}
     first = run_all({
         "quarter_slice": lambda: write_table(reports.quarter_slice(star, year, quarter), path("quarter_slice")),
         "inventory_snapshot": lambda: write_table(
