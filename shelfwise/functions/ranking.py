@@ -79,8 +79,8 @@ def exact_quantiles(values: DataFrame, column: str, probs: Sequence[float]) -> D
     hist = (values.select(v.alias("_v")).where(F.col("_v").isNotNull())
             .groupBy("_v").agg(F.count(F.lit(1)).alias("_c")))
     cum = global_running_sum(hist, [F.col("_v").asc()], "_c", "_cum")
-    # the total count, read once as a scalar subquery
-    n = cum.agg(F.max("_cum")).scalar()
+    # the total count: one number, read once from the checkpointed histogram
+    n = F.lit(cum.agg(F.max("_cum")).first()[0])
 
     def holds(k):  # the value at 0-based position k is the one with cum - c <= k < cum
         return (F.col("_cum") - F.col("_c") <= k) & (k < F.col("_cum"))
@@ -91,8 +91,6 @@ def exact_quantiles(values: DataFrame, column: str, probs: Sequence[float]) -> D
         lookups += [F.max(F.when(holds(F.floor(p)), F.col("_v"))).alias(f"_lo{i}"),
                     F.max(F.when(holds(F.ceil(p)), F.col("_v"))).alias(f"_hi{i}"),
                     F.max(p - F.floor(p)).alias(f"_f{i}")]
-    picked = cum.agg(*lookups).select(
+    return cum.agg(*lookups).select(
         *[(F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(f"q{i}")
           for i in range(len(probs))])
-    # one row, materialised once so every later use is a cheap read
-    return picked.checkpoint(eager=True)

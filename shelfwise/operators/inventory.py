@@ -27,16 +27,16 @@ def _below_level(inv: DataFrame) -> DataFrame:
 def recent_units(sales: DataFrame, keys, days: int = 30, as_of=None) -> DataFrame:
     """Units per ``keys`` over lines dated on or after (last sales date - ``days``).
 
-    The last sales date is computed from the data (a scalar subquery run
-    once) unless ``as_of`` gives it; a literal date lets the bound reach the
-    Parquet scan and prune files.
+    The last sales date is read once from the data unless ``as_of`` gives it;
+    either way the bound is a literal date, so it reaches the Parquet scan and
+    prunes files.
     """
-    if as_of is not None:
-        start = dt.date.fromisoformat(str(as_of)) - dt.timedelta(days=days)
-        window = sales.where(F.col("date_id") >= F.lit(start))
-    else:
-        latest = sales.agg(F.max("date_id")).scalar()
-        window = sales.where(F.col("date_id") >= F.date_sub(latest, days))
+    if as_of is None:
+        as_of = sales.agg(F.max("date_id")).first()[0]
+    if as_of is None:
+        return sales.where(F.lit(False)).groupBy(*keys).agg(F.sum("quantity_sold").cast("bigint").alias("units"))
+    start = dt.date.fromisoformat(str(as_of)) - dt.timedelta(days=days)
+    window = sales.where(F.col("date_id") >= F.lit(start))
     return window.groupBy(*keys).agg(F.sum("quantity_sold").cast("bigint").alias("units"))
 
 
@@ -277,8 +277,8 @@ def inventory_snapshot(inv: DataFrame, products: DataFrame, suppliers: DataFrame
     store_rows = inv.where(F.col("store_id") == F.lit(store_id))
     if as_of is not None:
         store_rows = store_rows.where(F.col("date_id") <= F.lit(as_of))
-    latest = store_rows.agg(F.max("date_id")).scalar()
-    rows = (store_rows.where(F.col("date_id") == latest)
+    latest = store_rows.agg(F.max("date_id")).first()[0]  # one date, read once
+    rows = (store_rows.where(F.col("date_id") == F.lit(latest))
             .join(products.select("product_id", "product_name", "category"), "product_id")
             .join(suppliers.select("supplier_id", "supplier_name", "lead_time_days"), "supplier_id")
             .orderBy(F.col("stock_on_hand").asc_nulls_first(), "product_id", "inventory_id"))

@@ -169,28 +169,25 @@ SELECT CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS duplicate_count FROM g
 """
 
 
-def iqr_fences(df: DataFrame, column: str = "revenue", k: float = 1.5, exact: bool = True) -> DataFrame:
-    """q1, q3 and the k x IQR fences of a column as one row of doubles."""
+def iqr_fences(df: DataFrame, column: str = "revenue", k: float = 1.5, exact: bool = True) -> dict:
+    """q1, q3 and the k x IQR fences of a column, computed once (None without values)."""
     if exact:
         q = exact_quantiles(df, column, [0.25, 0.75]).select(F.col("q0").alias("q1"), F.col("q1").alias("q3"))
     else:
         pct = F.percentile_approx(F.col(column).cast("double"), [0.25, 0.75], 10000)
         q = df.agg(pct.alias("_p")).select(F.col("_p")[0].alias("q1"), F.col("_p")[1].alias("q3"))
-    iqr = F.col("q3") - F.col("q1")
-    fences = q.select("q1", "q3", (F.col("q1") - F.lit(k) * iqr).alias("lower_bound"),
-                      (F.col("q3") + F.lit(k) * iqr).alias("upper_bound"))
-    return fences.checkpoint(eager=True)  # one row, computed once
-
-
-def _fence_values(fences: DataFrame):
-    """The one-row fences as a single scalar subquery (a struct)."""
-    return fences.select(F.struct("q1", "q3", "lower_bound", "upper_bound")).scalar()
+    row = q.first()
+    q1, q3 = row["q1"], row["q3"]
+    if q1 is None or q3 is None:
+        return {"q1": None, "q3": None, "lower_bound": None, "upper_bound": None}
+    return {"q1": q1, "q3": q3, "lower_bound": q1 - k * (q3 - q1), "upper_bound": q3 + k * (q3 - q1)}
 
 
-def _outside(column: str, fences: DataFrame):
-    """Strictly outside the fences."""
-    v, f = F.col(column).cast("double"), _fence_values(fences)
-    return (v < f.getField("lower_bound")) | (v > f.getField("upper_bound"))
+def _outside(column: str, fences: dict):
+    """Strictly outside the fences (never true without fences or for NULL)."""
+    v = F.col(column).cast("double")
+    lo, hi = (F.lit(fences[b]).cast("double") for b in ("lower_bound", "upper_bound"))
+    return F.coalesce((v < lo) | (v > hi), F.lit(False))
 
 
 def iqr_outlier_summary(df: DataFrame, column: str = "revenue", k: float = 1.5, exact: bool = True) -> DataFrame:
@@ -201,9 +198,8 @@ def iqr_outlier_summary(df: DataFrame, column: str = "revenue", k: float = 1.5,
     fences = iqr_fences(df, column, k, exact)
     counted = df.agg(F.count_if(_outside(column, fences)).alias("outlier_count"),
                      F.count(F.lit(1)).alias("_rows"))
-    f = _fence_values(fences)
     return counted.select(
-        *[f.getField(c).alias(c) for c in ("q1", "q3", "lower_bound", "upper_bound")],
+        *[F.lit(fences[c]).cast("double").alias(c) for c in ("q1", "q3", "lower_bound", "upper_bound")],
         "outlier_count", round_ratio(F.col("outlier_count") * F.lit(100), F.col("_rows"), 1).alias("outlier_pct"))
 
 

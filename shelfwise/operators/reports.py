@@ -104,8 +104,8 @@ FROM s GROUP BY category
 
 def category_margin_scale(categories: DataFrame) -> DataFrame:
     """Each margin's position between the lowest (0) and highest (1); NULL if all are equal."""
-    bounds = categories.agg(F.struct(F.min("margin").alias("lo"), F.max("margin").alias("hi"))).scalar()
-    lo, hi = bounds.getField("lo"), bounds.getField("hi")
+    bounds = categories.agg(F.min("margin").alias("lo"), F.max("margin").alias("hi")).first()  # two numbers
+    lo, hi = F.lit(bounds["lo"]).cast("double"), F.lit(bounds["hi"]).cast("double")
     span = hi - lo
     return categories.select("category", "margin", F.when(span != 0, (F.col("margin") - lo) / span)
                              .alias("margin_scale"))
@@ -147,8 +147,9 @@ def _top_name(slice_df: DataFrame, column: str) -> DataFrame:
 
 def top_performers(slice_df: DataFrame) -> DataFrame:
     """The region and the category with the highest revenue (ties to the first name A-Z)."""
-    return _top_name(slice_df, "region").select(
-        F.col("top").alias("top_region"), _top_name(slice_df, "category").scalar().alias("top_category"))
+    top_category = _top_name(slice_df, "category").first()["top"]  # one name, read once
+    return _top_name(slice_df, "region").select(F.col("top").alias("top_region"),
+                                                F.lit(top_category).cast("string").alias("top_category"))
 
 
 TOP_PERFORMERS_SQL = f"""

@@ -62,7 +62,7 @@ def store_quartiles(sales: DataFrame, buckets: int = 4) -> DataFrame:
     totals = sales.groupBy("store_id").agg(F.sum("revenue").alias("total_revenue"))
     order = [F.col("total_revenue").desc_nulls_last(), F.col("store_id").asc_nulls_last()]
     numbered = ranking.global_row_number(totals, order, "_rn")
-    n = numbered.agg(F.max("_rn")).scalar()  # the store count, read from the numbered rows
+    n = F.lit(numbered.agg(F.max("_rn")).first()[0])  # the store count, read from the numbered rows
     return numbered.select("store_id", "total_revenue",
                            ranking.ntile_of(F.col("_rn"), n, buckets).alias("performance_quartile"))
 
@@ -117,7 +117,7 @@ def abc_classification(sales: DataFrame, a: float = 70, b: float = 90, limit: in
               .where(F.col("total_revenue").isNotNull()))
     by_value = totals.groupBy("total_revenue").agg(F.sum("total_revenue").alias("_mass"))
     running = ranking.global_running_sum(by_value, [F.col("total_revenue").desc()], "_mass", "_cum")
-    grand = running.agg(F.max("_cum")).scalar()  # the last running total is the grand total
+    grand = F.lit(running.agg(F.max("_cum")).first()[0])  # the last running total is the grand total
     joined = totals.join(running.select("total_revenue", "_cum"), "total_revenue")
     n = F.col("_cum").cast("decimal(38,2)") * F.lit(100)
     d = grand.cast("decimal(38,2)")
