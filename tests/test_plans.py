@@ -64,6 +64,6 @@ def test_forecast_fits_one_group_per_series(spark):
 @pytest.mark.parametrize("name", ["abc_classification", "store_quartiles", "iqr_outlier_summary", "slow_movers",
                                   "dead_stock_value", "category_margin_scale", "top_performers",
                                   "inventory_snapshot"])
-def test_one_row_lookups_are_subqueries_not_joins(spark, name):
+def test_one_value_lookups_are_not_joins(spark, name):
     text = plan_text(getattr(q, name)(spark, star_dir("sf0.001")))
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
