@@ -43,7 +43,10 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
 
 def global_running_sum(df: DataFrame, order: Sequence[Column], value: str, name: str) -> DataFrame:
     """Add the inclusive running sum of ``value`` in ``order`` (a total order)."""
-    rows = _sorted_positions(df, order)
+    return _running_sum(_sorted_positions(df, order), value, name)
+
+
+def _running_sum(rows: DataFrame, value: str, name: str) -> DataFrame:
     local = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("_local", F.sum(value).over(local))
     totals = rows.groupBy("_part").agg(F.sum(value).alias("_t"))
@@ -78,9 +81,10 @@ def exact_quantiles(values: DataFrame, column: str, probs: Sequence[float]) -> D
     v = F.col(column).cast("double")
     hist = (values.select(v.alias("_v")).where(F.col("_v").isNotNull())
             .groupBy("_v").agg(F.count(F.lit(1)).alias("_c")))
-    cum = global_running_sum(hist, [F.col("_v").asc()], "_c", "_cum")
+    rows = _sorted_positions(hist, [F.col("_v").asc()])
     # the total count: one number, read once from the checkpointed histogram
-    n = F.lit(cum.agg(F.max("_cum")).first()[0])
+    n = F.lit(rows.agg(F.sum("_c")).first()[0])
+    cum = _running_sum(rows, "_c", "_cum")
 
     def holds(k):  # the value at 0-based position k is the one with cum - c <= k < cum
         return (F.col("_cum") - F.col("_c") <= k) & (k < F.col("_cum"))
