@@ -11,6 +11,8 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import SparkSession
+
 from shelfwise.plans import queries
 from shelfwise.session import build_session
 
@@ -33,13 +35,15 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in job_names() or not args.star:
         parser.error(f"unknown job {args.job!r} or missing star folder")
+    already_running = SparkSession.getActiveSession() is not None
     spark = build_session(f"shelfwise-{args.job}")
     result = getattr(queries, args.job)(spark, args.star)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.rows, truncate=False)
-    spark.stop()
+    if not already_running:
+        spark.stop()
     return 0
 
 
