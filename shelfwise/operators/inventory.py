@@ -267,25 +267,29 @@ QUALIFY row_number() OVER (PARTITION BY store_id, product_id, date_id ORDER BY r
 """
 
 
-def inventory_snapshot(inv: DataFrame, products: DataFrame, suppliers: DataFrame, store_id: int = 1,
+def inventory_snapshot(inv: DataFrame, products: DataFrame, suppliers: DataFrame, store_id: int | None = 1,
                        as_of=None, limit: int | None = 30) -> DataFrame:
     """The lowest-stock rows of one store's latest count on or before ``as_of``.
 
-    Rows not below their level are included; ordered by stock (NULL first),
-    product_id, inventory_id; ``limit`` rows (a top-k report).
+    With ``store_id=None`` every store contributes its own latest count.  Rows
+    not below their level are included; ordered by stock (NULL first),
+    product_id, inventory_id; ``limit`` rows (a top-k report, None for all).
     """
-    store_rows = inv.where(F.col("store_id") == F.lit(store_id))
+    store_rows = inv if store_id is None else inv.where(F.col("store_id") == F.lit(store_id))
     if as_of is not None:
         store_rows = store_rows.where(F.col("date_id") <= F.lit(as_of))
-    latest = store_rows.agg(F.max("date_id")).first()[0]  # one date, read once
-    rows = (store_rows.where(F.col("date_id") == F.lit(latest))
+    if store_id is None:
+        latest_per_store = store_rows.groupBy("store_id").agg(F.max("date_id").alias("date_id"))
+        current = store_rows.join(latest_per_store, ["store_id", "date_id"], "left_semi")
+    else:
+        latest = store_rows.agg(F.max("date_id")).first()[0]  # one date, read once
+        current = store_rows.where(F.col("date_id") == F.lit(latest))
+    rows = (current
             .join(products.select("product_id", "product_name", "category"), "product_id")
             .join(suppliers.select("supplier_id", "supplier_name", "lead_time_days"), "supplier_id")
-            .orderBy(F.col("stock_on_hand").asc_nulls_first(), "product_id", "inventory_id"))
-    if limit is not None:
-        rows = rows.limit(limit)
-    return rows.select("inventory_id", "product_id", "product_name", "category", "stock_on_hand",
-                       "reorder_level", "supplier_name", "lead_time_days")
+            .select("inventory_id", "product_id", "product_name", "category", "stock_on_hand",
+                    "reorder_level", "supplier_name", "lead_time_days"))
+    return top_k(rows, [F.col("stock_on_hand").asc_nulls_first(), "product_id", "inventory_id"], limit)
 
 
 INVENTORY_SNAPSHOT_SQL = """

@@ -234,3 +234,12 @@ def test_generic_null_and_non_positive_counts(spark):
                                                                           ("revenue", 2)]
     assert rows(quality.non_positive_counts(df), "column_name", "non_positive_count") == [("quantity_sold", 2),
                                                                                           ("revenue", 0)]
+
+
+def test_snapshot_of_every_store_takes_each_latest_count(spark):
+    star = make_star(spark, inv=[count(1, "2024-01-07", 1, 10, 5), count(2, "2024-01-14", 1, 11, 9),
+                                 count(3, "2024-01-07", 2, 10, 3), count(4, "2023-12-31", 2, 11, 1)])
+    snap = inventory.inventory_snapshot(star.inv, star.products, star.suppliers, store_id=None, limit=None)
+    assert rows(snap, "inventory_id") == [(2,), (3,)]
+    calc = inventory.reorder_calculator(snap)
+    assert rows(calc, "inventory_id", "action") == [(2, "OK"), (3, "Reorder Now")]
