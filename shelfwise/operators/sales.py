@@ -407,14 +407,21 @@ ORDER BY margin_pct DESC NULLS LAST, product_id ASC LIMIT 10
 """
 
 
-def store_pair_revenue_gap(sales: DataFrame, product_id: int = 10) -> DataFrame:
+def store_pair_revenue_gap(sales: DataFrame, product_id: int = 10, stores: DataFrame | None = None,
+                           region: str | None = None) -> DataFrame:
     """Signed revenue difference between every pair of stores selling one product.
 
     The product filter reaches the scan first; the pair output is inherently
-    quadratic in the number of stores selling that product.
+    quadratic in the number of stores selling that product.  Given ``stores``
+    and ``region``, only stores of that region are paired, which bounds the
+    output by the region's size.
     """
     per = (sales.where((F.col("product_id") == F.lit(product_id)) & F.col("store_id").isNotNull())
            .groupBy("product_id", "store_id").agg(F.sum("revenue").alias("revenue")))
+    if region is not None:
+        if stores is None:
+            raise ValueError("pairing within a region needs the store table")
+        per = per.join(stores.where(F.col("region") == region).select("store_id"), "store_id", "left_semi")
     a = per.select("product_id", F.col("store_id").alias("store_a"), F.col("revenue").alias("revenue_a"))
     b = per.select(F.col("product_id").alias("_product_b"), F.col("store_id").alias("store_b"),
                    F.col("revenue").alias("revenue_b"))

@@ -243,3 +243,15 @@ def test_snapshot_of_every_store_takes_each_latest_count(spark):
     assert rows(snap, "inventory_id") == [(2,), (3,)]
     calc = inventory.reorder_calculator(snap)
     assert rows(calc, "inventory_id", "action") == [(2, "OK"), (3, "Reorder Now")]
+
+
+
+def test_store_pairs_all_and_within_a_region(spark):
+    star = make_star(spark, sales=[sale(1, "2024-01-01", 1, 10, revenue="10.00"),
+                                   sale(2, "2024-01-01", 2, 10, revenue="4.00"),
+                                   sale(3, "2024-01-01", 3, 10, revenue="7.00"),
+                                   sale(4, "2024-01-01", None, 10, revenue="1.00")])
+    pairs = rows(sales.store_pair_revenue_gap(star.sales), "store_a", "store_b", "revenue_diff")
+    assert pairs == [(1, 2, D("6.00")), (1, 3, D("3.00")), (2, 3, D("-3.00"))]
+    north = sales.store_pair_revenue_gap(star.sales, stores=star.stores, region="North")
+    assert rows(north, "store_a", "store_b", "revenue_diff") == [(2, 3, D("-3.00"))]
