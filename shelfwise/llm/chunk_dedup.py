@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.tables import row_key, small_or_shuffled
+from shelfwise.llm.tables import row_key
 
 #: A chunk ends where so many low bits of the rolling hash are zero: every 32 bytes on average.
 CUT_BITS = 5
@@ -105,7 +105,7 @@ def drop_repeated_passages(docs: DataFrame, shortest: int = MIN_PASSAGE) -> Data
     every = chunks(docs)
     shared = every.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")) \
         .where("owner <> last").select("digest", "owner")
-    repeated = every.join(small_or_shuffled(shared), "digest").where("doc_id <> owner") \
+    repeated = every.join(shared, "digest").where("doc_id <> owner") \
         .groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("_chunks")) \
         .select(F.col("row").alias("_row"), F.col("_chunks.start").alias("_starts"), F.col("_chunks.end").alias("_ends"))
 
