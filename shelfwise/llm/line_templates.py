@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from shelfwise.llm.tables import let, row_key, small_or_shuffled, words_of
 
 LEADING_TOKENS = 3
-STRETCHES = 4
+STRETCH_BITS = 2
+STRETCHES = 1 << STRETCH_BITS
 #: Lines with fewer tokens are never templates; short sentences recur by chance.
 MIN_TOKENS = 5
 #: A template found in so many documents is boilerplate.
@@ -27,27 +28,24 @@ MIN_DOCUMENTS = 10
 MAX_PERCENT = 50
 
 
-def template_keys(line: Column) -> Column:
-    """One key per template that a line can be an instance of; none for short lines."""
-    def keys(tokens: Column) -> Column:
-        tail = F.size(tokens) - LEADING_TOKENS
-        stretches = F.transform(F.sequence(F.lit(0), F.lit(STRETCHES - 1)), lambda j: let(
-            F.floor(j * tail / STRETCHES).cast("int"), lambda start: F.xxhash64(F.slice(
-                tokens, start + LEADING_TOKENS + 1, F.floor((j + 1) * tail / STRETCHES).cast("int") - start))))
-        lead = [F.get(tokens, F.lit(i)) for i in range(LEADING_TOKENS)]
-        return let(stretches, lambda s: F.array(*[F.xxhash64(F.size(tokens), *lead, F.lit(free), *[
-            F.get(s, F.lit(j)) for j in range(STRETCHES) if j != free]) for free in range(STRETCHES)]))
+def template_keys(tokens: Column) -> Column:
+    """One key per template that a line of these tokens can be an instance of; none for short lines."""
+    def cut(j: int) -> Column:
+        return F.shiftright((F.size(tokens) - LEADING_TOKENS) * j, STRETCH_BITS) + LEADING_TOKENS + 1
 
-    return let(words_of(line), lambda tokens: F.when(F.size(tokens) >= MIN_TOKENS, keys(tokens))
-               .otherwise(F.array().cast("array<bigint>")))
+    stretches = F.array(*[F.xxhash64(F.slice(tokens, cut(j), cut(j + 1) - cut(j))) for j in range(STRETCHES)])
+    lead = F.xxhash64(F.size(tokens), *[F.get(tokens, F.lit(i)) for i in range(LEADING_TOKENS)])
+    keys = let(lead, lambda head: let(stretches, lambda s: F.array(*[F.xxhash64(head, F.lit(free), *[
+        F.get(s, F.lit(j)) for j in range(STRETCHES) if j != free]) for free in range(STRETCHES)])))
+    return F.when(F.size(tokens) >= MIN_TOKENS, keys).otherwise(F.array().cast("array<bigint>"))
 
 
 def _lines(text: Column) -> Column:
     """The lines of a text as structs of their number of words and their template keys."""
     text = F.coalesce(text, F.lit(""))
     masked = F.when(text.rlike("[0-9]"), F.regexp_replace(text, r"(?<!\S)[^\s0-9]*+[0-9]\S*+", "0")).otherwise(text)
-    return F.transform(F.split(masked, "\n"), lambda line: F.struct(
-        F.size(words_of(line)).alias("words"), template_keys(line).alias("keys")))
+    return F.transform(F.split(masked, "\n"), lambda line: let(words_of(line), lambda tokens: F.struct(
+        F.size(tokens).alias("words"), template_keys(tokens).alias("keys"))))
 
 
 def recurring_templates(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -67,7 +65,8 @@ def drop_template_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, max
     known = small_or_shuffled(recurring_templates(docs, min_documents))
     # each line carries its document's name, number of words and own place
     lines = docs.select(row_key("doc_id", "text").alias("_row"), _lines(F.col("text")).alias("lines")) \
-        .select("_row", F.posexplode_outer("lines").alias("line", "l"), F.aggregate("lines", F.lit(0), lambda n, x: n + x["words"]).alias("all_words"))
+        .select("_row", F.posexplode_outer("lines").alias("line", "l"),
+                F.coalesce(F.aggregate("lines", F.lit(0), lambda n, x: n + x["words"]), F.lit(0)).alias("all_words"))
     found = lines.select("_row", "all_words", "line", "l.words", F.explode_outer("l.keys").alias("key")).where("key IS NOT NULL") \
         .join(known, "key").groupBy("_row", "all_words").agg(F.collect_set(F.struct("line", "words")).alias("found")) \
         .where(100 * F.aggregate("found", F.lit(0), lambda n, x: n + x["words"]) <= max_percent * F.col("all_words")) \
