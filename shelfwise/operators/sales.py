@@ -117,7 +117,7 @@ def abc_classification(sales: DataFrame, a: float = 70, b: float = 90, limit: in
               .where(F.col("total_revenue").isNotNull()))
     by_value = totals.groupBy("total_revenue").agg(F.sum("total_revenue").alias("_mass"))
     running = ranking.global_running_sum(by_value, [F.col("total_revenue").desc()], "_mass", "_cum")
-    grand = F.lit(running.agg(F.max("_cum")).first()[0])  # the last running total is the grand total
+    grand = F.lit(running.agg(F.sum("_mass")).first()[0])
     joined = totals.join(running.select("total_revenue", "_cum"), "total_revenue")
     n = F.col("_cum").cast("decimal(38,2)") * F.lit(100)
     d = grand.cast("decimal(38,2)")
