@@ -46,9 +46,8 @@ def daily_series(sales: DataFrame, products: DataFrame, keys: Sequence[str] = ("
     keys = list(keys)
     product_keys = [k for k in keys if k in products.columns and k != "product_id"]
     line_keys = [k for k in keys if k not in product_keys]
-    per = (sales.groupBy("product_id", "date_id", *line_keys).agg(F.sum("revenue").alias("_r"))
-           .join(products.select("product_id", *product_keys), "product_id"))
-    return per.groupBy(*keys, "date_id").agg(F.sum("_r").cast("decimal(28,2)").alias("revenue"))
+    lines = sales.select("product_id", "date_id", "revenue", *line_keys).join(products.select("product_id", *product_keys), "product_id")
+    return lines.groupBy(*keys, "date_id").agg(F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
 
 
 DAILY_SERIES_SQL = """
@@ -110,7 +109,7 @@ class SeasonalModel:
 
     def __init__(self, changepoints: int = 25, changepoint_range: float = 0.8, yearly_order: int = 10,
                  weekly_order: int = 3, rounds: int = 12, trend_penalty: float = 1.0,
-                 season_penalty: float = 0.1, interval: float = 0.8):
+                 season_penalty: float = 0.1, interval: float = 0.8, full_days: float = 365.25):
         self.changepoints = changepoints
         self.changepoint_range = changepoint_range
         self.yearly_order = yearly_order
@@ -119,6 +118,7 @@ class SeasonalModel:
         self.trend_penalty = trend_penalty
         self.season_penalty = season_penalty
         self.interval = interval
+        self.full_days = full_days
 
     def _trend_basis(self, t: np.ndarray) -> np.ndarray:
         hinge = np.maximum(0.0, t[:, None] - self._cp[None, :])
@@ -130,7 +130,7 @@ class SeasonalModel:
     def fit(self, days: np.ndarray, y: np.ndarray) -> "SeasonalModel":
         days = days.astype(float)
         self._t0 = days.min()
-        self._span = max(days.max() - days.min(), 1.0)
+        self._span = max(days.max() - days.min(), self.full_days)
         self._scale = max(np.abs(y).max(), 1e-9)
         t = (days - self._t0) / self._span
         ys = y / self._scale
@@ -139,8 +139,10 @@ class SeasonalModel:
                     if n_cp else np.empty(0))
         A = self._trend_basis(t)
         S = self._season_basis(days)
-        trend_pen = np.r_[1e-6, 1e-6, np.full(len(self._cp), self.trend_penalty)]
-        season_pen = np.full(S.shape[1], self.season_penalty)
+        # the fewer days there are to learn from, the closer the fit stays to their mean
+        caution = (self.full_days / len(days)) ** 2
+        trend_pen = np.r_[1e-6, 1e-2 * caution, np.full(len(self._cp), self.trend_penalty * (1 + caution))]
+        season_pen = np.full(S.shape[1], self.season_penalty * (1 + caution))
         beta = np.zeros(S.shape[1])
         theta = _ridge(A, ys, trend_pen)
         for _ in range(self.rounds):
@@ -165,38 +167,26 @@ class SeasonalModel:
         return yhat, yhat + self._band[0], yhat + self._band[1]
 
 
-def _mean_model(y: np.ndarray, interval: float):
-    mean = float(np.mean(y)) if len(y) else float("nan")
-    if len(y):
-        lo, hi = np.quantile(y - mean, [(1 - interval) / 2, 1 - (1 - interval) / 2])
-    else:
-        lo = hi = float("nan")
-    lo, hi = min(lo, 0.0), max(hi, 0.0)
-
-    def predict(days):
-        yhat = np.full(len(days), mean)
-        return yhat, yhat + lo, yhat + hi
-    return predict
-
-
 # (trend penalty, season penalty) candidates, from flexible to nearly flat
 PENALTY_GRID = ((1.0, 0.1), (1.0, 1.0), (10.0, 1.0), (10.0, 10.0), (100.0, 100.0), (1000.0, 1000.0))
 
 
 def _ape(y: np.ndarray, yhat: np.ndarray) -> float:
+    if not len(y):
+        return 0.0
     nz = y != 0
     if nz.any():
         return float(np.mean(np.abs((y[nz] - yhat[nz]) / y[nz])))
     return float(np.mean(np.abs(y - yhat)))
 
 
-def choose_penalties(days: np.ndarray, y: np.ndarray, validation_days: int = 90,
-                     min_points: int = 28) -> tuple[float, float]:
-    """Pick the penalties that forecast the last ``validation_days`` of the training days best."""
-    cut = days.max() - validation_days
+def choose_penalties(days: np.ndarray, y: np.ndarray, validation_days: int = 90) -> tuple[float, float]:
+    """Pick the penalties that forecast the last days of the training days best.
+
+    ``validation_days`` are checked, or the last quarter of a shorter history.
+    """
+    cut = days.max() - min(validation_days, (days.max() - days.min()) // 4)
     fit_part, check_part = days <= cut, days > cut
-    if fit_part.sum() < min_points or check_part.sum() < 7:
-        return PENALTY_GRID[1]
     scores = []
     for trend_pen, season_pen in PENALTY_GRID:
         m = SeasonalModel(trend_penalty=trend_pen, season_penalty=season_pen).fit(days[fit_part], y[fit_part])
@@ -204,16 +194,13 @@ def choose_penalties(days: np.ndarray, y: np.ndarray, validation_days: int = 90,
     return PENALTY_GRID[int(np.argmin(scores))]
 
 
-def fit_and_predict(train_days: np.ndarray, y: np.ndarray, predict_days: np.ndarray, interval: float = 0.8,
-                    min_points: int = 28):
+def fit_and_predict(train_days: np.ndarray, y: np.ndarray, predict_days: np.ndarray, interval: float = 0.8):
     """Fit one series (days as integers) and predict ``predict_days``: (yhat, lower, upper).
 
     The penalties are chosen on the end of the training days, then the model
     is refitted on all of them.
     """
-    if len(y) < min_points:
-        return _mean_model(y, interval)(predict_days)
-    trend_pen, season_pen = choose_penalties(train_days, y, min_points=min_points)
+    trend_pen, season_pen = choose_penalties(train_days, y)
     model = SeasonalModel(trend_penalty=trend_pen, season_penalty=season_pen, interval=interval)
     return model.fit(train_days, y).predict(predict_days)
 
@@ -237,8 +224,8 @@ def seasonal_forecast(split: DataFrame, keys: Sequence[str] = ("category",), hor
     """Fit one model per series on its training rows and predict.
 
     ``predict='frame'`` gives the forecast frame (training dates plus
-    ``horizon`` days after the last one); ``predict='test'`` gives the held-out
-    dates.  Columns: date_id, keys, forecast_revenue, forecast_lower,
+    ``horizon`` days after the last one), ``predict='coming'`` only those after the last
+    one; ``predict='test'`` gives the held-out dates.  Columns: date_id, keys, forecast_revenue, forecast_lower,
     forecast_upper (lower <= forecast <= upper).
     """
     keys = list(keys)
@@ -247,14 +234,18 @@ def seasonal_forecast(split: DataFrame, keys: Sequence[str] = ("category",), hor
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
         train = pdf[~pdf["is_test"]].sort_values("date_id")
         days = _to_days(train["date_id"])
-        y = train["revenue"].astype(float).fillna(0.0).to_numpy()
-        if len(days) == 0:
+        y = train["revenue"].astype(float).to_numpy()
+        known = ~np.isnan(y)  # days of unknown revenue are predicted, not learned
+        if not known.any():
             return pd.DataFrame(columns=schema.fieldNames())  # nothing to learn from: no forecast
+        coming = np.arange(days.max() + 1, days.max() + horizon + 1)
         if predict == "frame":
-            target = np.r_[days, np.arange(days.max() + 1, days.max() + horizon + 1)]
+            target = np.r_[days, coming]
+        elif predict == "coming":
+            target = coming
         else:
             target = np.sort(_to_days(pdf.loc[pdf["is_test"], "date_id"]))
-        yhat, lo, hi = fit_and_predict(days, y, target, interval)
+        yhat, lo, hi = fit_and_predict(days[known], y[known], target, interval)
         out = pd.DataFrame({"date_id": (_EPOCH + target.astype("timedelta64[D]")).astype("datetime64[ns]")})
         for k in keys:
             out[k] = pdf[k].iloc[0]
@@ -267,12 +258,12 @@ def seasonal_forecast(split: DataFrame, keys: Sequence[str] = ("category",), hor
 
 
 def future_forecast(series: DataFrame, keys: Sequence[str] = ("category",), days: int = 90,
-                    interval: float = 0.8) -> DataFrame:
+                    interval: float = 0.8, predict: str = "frame") -> DataFrame:
     """Fit each series on all its days and forecast the ``days`` after its last one.
 
     Returns the fitted history and the future dates, like ``seasonal_forecast``.
     """
-    return seasonal_forecast(holdout_split(series, keys, horizon=0), keys, days, interval)
+    return seasonal_forecast(holdout_split(series, keys, horizon=0), keys, days, interval, predict)
 
 
 # ---------------------------------------------------------------- baseline and scoring

@@ -63,7 +63,7 @@ def test_short_series_fall_back_to_training_mean(spark):
     rows.append(("S", dt.date(2024, 6, 1), Decimal("40.00")))
     split = forecast.holdout_split(spark.createDataFrame(rows, "category string, date_id date, revenue decimal(28,2)"))
     test = forecast.seasonal_forecast(split, predict="test").collect()
-    assert [(r["date_id"], r["forecast_revenue"]) for r in test] == [(dt.date(2024, 6, 1), 15.0)]
+    assert [(r["date_id"], r["forecast_revenue"]) for r in test] == [(dt.date(2024, 6, 1), pytest.approx(15.0, rel=1e-3))]
 
 
 def test_series_without_training_days_gets_no_score(spark):
