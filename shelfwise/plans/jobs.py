@@ -65,6 +65,12 @@ def store_category_forecast(star: Star, dest: str, horizon: int = 90) -> DataFra
     return forecast.series_scores(split, fc, keys)
 
 
+def next_quarter_forecast(star: Star, dest: str, days: int = 90) -> DataFrame:
+    """Forecast each category's daily revenue for the ``days`` after its last sale, write and return it."""
+    series = forecast.daily_series(star.sales, star.products)
+    return write_table(forecast.future_forecast(series, days=days, predict="coming"), dest)
+
+
 def store_forecast_accuracy(star: Star, dest: str, horizon: int = 90) -> DataFrame:
     """Score every (store, category) series, write the scores, and summarise them by segment."""
     scores = write_table(store_category_forecast(star, dest, horizon), os.path.join(dest, "scores"))
@@ -169,7 +175,8 @@ def dashboard_datasets(star: Star) -> dict[str, dict[str, DataFrame]]:
                                                                  star.suppliers),
                       "stockout_risk": inventory.stockout_risk(star.inv, star.stores, star.products,
                                                                star.suppliers),
-                      "dead_stock_value": inventory.dead_stock_value(star.sales, star.inv, star.products)},
+                      "dead_stock_value": inventory.dead_stock_value(star.sales, star.inv, star.products),
+                      "current_stock_value": inventory.current_stock_value(star.inv, star.products)},
         "forecast": {"actual_vs_forecast": forecast.actual_vs_forecast(
                          split, forecast.seasonal_forecast(split)),
                      "category_dim": model.category_dim(star.products)},

@@ -8,6 +8,8 @@ notebook calls; the operators themselves take DataFrames.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import exploration, forecast, inventory, model, quality, reports, sales
@@ -18,6 +20,12 @@ from shelfwise.sources.star import load_star
 from shelfwise.streaming import feeds
 
 
+def _outputs(spark: SparkSession, root: str, *parts: str) -> str:
+    """Where a job over this source folder keeps its outputs and progress, in every session."""
+    source = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return work_path(spark, source, *parts)
+
+
 # ---------------------------------------------------------------- model
 
 def sales_enriched(spark: SparkSession, root: str) -> DataFrame:
@@ -241,7 +249,7 @@ def discount_volume_corr(spark: SparkSession, root: str) -> DataFrame:
 def sales_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Run the checks, write the report table and return it read back."""
     return jobs.write_table(quality.sales_quality_report(load_star(spark, root)),
-                            work_path(spark, "quality_report"))
+                            _outputs(spark, root, "quality_report"))
 
 
 def late_arrivals_report(spark: SparkSession, root: str) -> DataFrame:
@@ -299,17 +307,17 @@ def monthly_revenue_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_sales_mart(spark: SparkSession, root: str) -> DataFrame:
     """Build the mart, write it as CSV with a header and return the export read back."""
-    return jobs.write_mart(exploration.daily_sales_mart(load_star(spark, root)), work_path(spark, "marts", "daily_sales_mart"))
+    return jobs.write_mart(exploration.daily_sales_mart(load_star(spark, root)), _outputs(spark, root, "marts", "daily_sales_mart"))
 
 
 def store_summary(spark: SparkSession, root: str) -> DataFrame:
     """Build the mart, write it as CSV with a header and return the export read back."""
-    return jobs.write_mart(exploration.store_summary(load_star(spark, root)), work_path(spark, "marts", "store_summary"))
+    return jobs.write_mart(exploration.store_summary(load_star(spark, root)), _outputs(spark, root, "marts", "store_summary"))
 
 
 def category_summary(spark: SparkSession, root: str) -> DataFrame:
     """Build the mart, write it as CSV with a header and return the export read back."""
-    return jobs.write_mart(exploration.category_summary(load_star(spark, root)), work_path(spark, "marts", "category_summary"))
+    return jobs.write_mart(exploration.category_summary(load_star(spark, root)), _outputs(spark, root, "marts", "category_summary"))
 
 
 # ---------------------------------------------------------------- management reports
@@ -390,34 +398,38 @@ def actual_vs_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- jobs that write outputs
-# Outputs go under the session's shared checkpoint folder (see shelfwise.session).
+# Outputs go under the shared folder (see shelfwise.session), apart for each source folder.
 
 def category_forecast_job(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.category_forecast_job(load_star(spark, root), work_path(spark, "category_forecast_job"))
+    return jobs.category_forecast_job(load_star(spark, root), _outputs(spark, root, "category_forecast_job"))
+
+
+def next_quarter_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.next_quarter_forecast(load_star(spark, root), _outputs(spark, root, "next_quarter_forecast"))
 
 
 def store_category_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.store_category_forecast(load_star(spark, root), work_path(spark, "store_category_forecast"))
+    return jobs.store_category_forecast(load_star(spark, root), _outputs(spark, root, "store_category_forecast"))
 
 
 def store_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.store_forecast_accuracy(load_star(spark, root), work_path(spark, "store_forecast_accuracy"))
+    return jobs.store_forecast_accuracy(load_star(spark, root), _outputs(spark, root, "store_forecast_accuracy"))
 
 
 def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.refresh_marts(spark, root, work_path(spark, "refresh_marts"))
+    return jobs.refresh_marts(spark, root, _outputs(spark, root, "refresh_marts"))
 
 
 def star_refresh(spark: SparkSession, root: str) -> DataFrame:
-    return refresh.star_refresh(spark, root, work_path(spark, "star_refresh"))
+    return refresh.star_refresh(spark, root, _outputs(spark, root, "star_refresh"))
 
 
 def management_workbook(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.management_workbook(load_star(spark, root), work_path(spark, "management_workbook"))
+    return jobs.management_workbook(load_star(spark, root), _outputs(spark, root, "management_workbook"))
 
 
 def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.dashboard_refresh(load_star(spark, root), work_path(spark, "dashboard_refresh"))
+    return jobs.dashboard_refresh(load_star(spark, root), _outputs(spark, root, "dashboard_refresh"))
 
 
 def register_views(spark: SparkSession, root: str) -> DataFrame:
@@ -425,36 +437,36 @@ def register_views(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    base = work_path(spark, "sales_validation")
+    base = _outputs(spark, root, "sales_validation")
     return jobs.sales_validation_quarantine(load_star(spark, root), f"{base}/clean", f"{base}/quarantine")
 
 
 def inventory_latest_counts(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.inventory_latest_counts(load_star(spark, root), work_path(spark, "inventory_latest_counts"))
+    return jobs.inventory_latest_counts(load_star(spark, root), _outputs(spark, root, "inventory_latest_counts"))
 
 
 def csv_export(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.write_mart(exploration.store_summary(load_star(spark, root)), work_path(spark, "store_summary_csv"))
+    return jobs.write_mart(exploration.store_summary(load_star(spark, root)), _outputs(spark, root, "store_summary_csv"))
 
 
 # ---------------------------------------------------------------- streaming feeds
-# The given fact file is read as a landed feed; state and progress live under
-# the shared checkpoint folder, one fresh folder per run.
+# The given fact file is read as a landed feed; state and progress stay under the shared
+# folder, so the next run goes on from there.
 
 def _feed(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}*.parquet"
 
 
 def sales_current_lines(spark: SparkSession, root: str) -> DataFrame:
-    base = work_path(spark, "sales_current_lines", unique=True)
+    base = _outputs(spark, root, "sales_current_lines")
     return feeds.sales_current_lines(spark, _feed(root, "fact_sales"), f"{base}/table", f"{base}/progress")
 
 
 def sales_stream_daily_mart(spark: SparkSession, root: str) -> DataFrame:
-    base = work_path(spark, "sales_stream_daily_mart", unique=True)
+    base = _outputs(spark, root, "sales_stream_daily_mart")
     return feeds.sales_stream_daily_mart(spark, _feed(root, "fact_sales"), f"{base}/tables", f"{base}/progress")
 
 
 def reorder_alert_stream(spark: SparkSession, root: str) -> DataFrame:
-    base = work_path(spark, "reorder_alert_stream", unique=True)
+    base = _outputs(spark, root, "reorder_alert_stream")
     return feeds.reorder_alert_stream(spark, _feed(root, "fact_inventory"), f"{base}/tables", f"{base}/progress")

@@ -66,12 +66,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
-    """A path under the shared checkpoint folder for tables a job writes.
+    """A path under the shared folder for tables a job writes.
 
-    With ``unique=True`` a fresh subfolder is returned, so concurrent runs never
-    share one.
+    Where ``spark.checkpoint.dir`` is set, the same parts give the same path in every
+    session, so a later run finds and replaces what an earlier one wrote.  With
+    ``unique=True`` a fresh subfolder is returned, so concurrent runs never share one.
     """
-    root = checkpoint_root(spark)
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
     if root.startswith("file:"):
         root = root[len("file:"):]
     leaf = list(parts)

@@ -57,7 +57,8 @@ def sales_current_lines(spark: SparkSession, source: str, target: str, checkpoin
         table.upsert(batch, batch_id)
 
     run_stream(landed_stream(spark, source, schema_of("fact_sales"), files_per_batch), apply, checkpoint)
-    return table.read()
+    stored = table.read()
+    return stored if stored is not None else spark.createDataFrame([], schema_of("fact_sales"))
 
 
 MART_KEY = ["date_id", "store_id"]
@@ -157,7 +158,8 @@ def reorder_alert_stream(spark: SparkSession, source: str, target: str, checkpoi
         alerts.commit(reorder_alert_state(latest.read()), batch_id)
 
     run_stream(landed_stream(spark, source, schema_of("fact_inventory"), files_per_batch), apply, checkpoint)
-    return alerts.read()
+    stored = alerts.read()
+    return stored if stored is not None else reorder_alert_state(spark.createDataFrame([], schema_of("fact_inventory")))
 
 
 SALES_CURRENT_LINES_SQL = """
