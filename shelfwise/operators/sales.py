@@ -407,27 +407,57 @@ ORDER BY margin_pct DESC NULLS LAST, product_id ASC LIMIT 10
 """
 
 
-def store_pair_revenue_gap(sales: DataFrame, product_id: int = 10, stores: DataFrame | None = None,
-                           region: str | None = None) -> DataFrame:
+def _product_revenue(sales: DataFrame, product_id: int) -> DataFrame:
+    """Revenue of one product per known store that sells it; the product filter reaches the scan."""
+    return (sales.where((F.col("product_id") == F.lit(product_id)) & F.col("store_id").isNotNull())
+            .groupBy("product_id", "store_id").agg(F.sum("revenue").alias("revenue")))
+
+
+def _pairs(per_store: DataFrame, within: list[str]) -> DataFrame:
+    """Every two stores that agree in the columns ``within``, with their signed revenue difference."""
+    a = per_store.select(*within, F.col("store_id").alias("store_a"), F.col("revenue").alias("revenue_a"))
+    b = per_store.select(*within, F.col("store_id").alias("store_b"), F.col("revenue").alias("revenue_b"))
+    return (a.join(b, within).where(F.col("store_a") < F.col("store_b"))
+            .select(*within, "store_a", "store_b", "revenue_a", "revenue_b",
+                    (F.col("revenue_a") - F.col("revenue_b")).alias("revenue_diff")))
+
+
+def store_pair_revenue_gap(sales: DataFrame, product_id: int = 10) -> DataFrame:
     """Signed revenue difference between every pair of stores selling one product.
 
-    The product filter reaches the scan first; the pair output is inherently
-    quadratic in the number of stores selling that product.  Given ``stores``
-    and ``region``, only stores of that region are paired, which bounds the
-    output by the region's size.
+    The output grows with the square of those stores; ``store_revenue_position`` answers the
+    same question with one row per store.
     """
-    per = (sales.where((F.col("product_id") == F.lit(product_id)) & F.col("store_id").isNotNull())
-           .groupBy("product_id", "store_id").agg(F.sum("revenue").alias("revenue")))
-    if region is not None:
-        if stores is None:
-            raise ValueError("pairing within a region needs the store table")
-        per = per.join(stores.where(F.col("region") == region).select("store_id"), "store_id", "left_semi")
-    a = per.select("product_id", F.col("store_id").alias("store_a"), F.col("revenue").alias("revenue_a"))
-    b = per.select(F.col("product_id").alias("_product_b"), F.col("store_id").alias("store_b"),
-                   F.col("revenue").alias("revenue_b"))
-    return (a.join(b, (F.col("product_id") == F.col("_product_b")) & (F.col("store_a") < F.col("store_b")))
-            .select("product_id", "store_a", "store_b", "revenue_a", "revenue_b",
-                    (F.col("revenue_a") - F.col("revenue_b")).alias("revenue_diff")))
+    return _pairs(_product_revenue(sales, product_id), ["product_id"])
+
+
+def store_pair_revenue_gap_by_region(sales: DataFrame, stores: DataFrame, product_id: int = 10) -> DataFrame:
+    """Signed revenue difference of one product between every two stores of the same region."""
+    per = _product_revenue(sales, product_id).join(stores.select("store_id", "region"), "store_id")
+    return _pairs(per, ["region", "product_id"])
+
+
+STORE_PAIR_REVENUE_GAP_BY_REGION_SQL = """
+WITH t AS (SELECT st.region, s.product_id, s.store_id, sum(s.revenue) AS revenue
+           FROM fact_sales s JOIN dim_store st ON s.store_id = st.store_id WHERE s.product_id = 10 GROUP BY 1, 2, 3)
+SELECT a.region, a.product_id, a.store_id AS store_a, b.store_id AS store_b, a.revenue AS revenue_a,
+       b.revenue AS revenue_b, a.revenue - b.revenue AS revenue_diff
+FROM t a JOIN t b ON a.region = b.region AND a.store_id < b.store_id
+"""
+
+
+def store_revenue_position(sales: DataFrame, stores: DataFrame, product_id: int = 10) -> DataFrame:
+    """Where each store stands in its region with one product: one row per store that sells it.
+
+    ``region_mean`` is the mean revenue of the region's selling stores, ``revenue_gap`` the
+    store's difference from it.  Stores whose revenue is unknown have no gap and do not count
+    in the mean.
+    """
+    per = _product_revenue(sales, product_id).join(stores.select("store_id", "region"), "store_id")
+    means = per.groupBy("region").agg((F.sum("revenue").cast("double") / F.count("revenue")).alias("region_mean"))
+    return per.join(means, "region").select(
+        "region", "product_id", "store_id", "revenue", F.round("region_mean", 2).alias("region_mean"),
+        F.round(F.col("revenue").cast("double") - F.col("region_mean"), 2).alias("revenue_gap"))
 
 
 STORE_PAIR_REVENUE_GAP_SQL = """

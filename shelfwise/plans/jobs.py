@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import exploration, forecast, inventory, model, quality, reports, sales
+from shelfwise.operators import exploration, forecast, inventory, model, planning, quality, reports, sales
 from shelfwise.concurrency import run_all
 from shelfwise.sources.refresh import star_refresh
 from shelfwise.sources.star import TABLES, Star, load_star
@@ -71,6 +71,13 @@ def next_quarter_forecast(star: Star, dest: str, days: int = 90) -> DataFrame:
     return write_table(forecast.future_forecast(series, days=days, predict="coming"), dest)
 
 
+def replenishment_orders(star: Star, deliveries: DataFrame, dest: str) -> DataFrame:
+    """Write the chain's order lines, one folder per supplier, and return them read back."""
+    lines = planning.replenishment_orders(star.inv, deliveries, star.products, star.suppliers)
+    lines.hint("rebalance", F.col("supplier_id")).write.mode("overwrite").partitionBy("supplier_id").parquet(dest)
+    return star.inv.sparkSession.read.schema(lines.schema).parquet(dest).select(*lines.columns)
+
+
 def store_forecast_accuracy(star: Star, dest: str, horizon: int = 90) -> DataFrame:
     """Score every (store, category) series, write the scores, and summarise them by segment."""
     scores = write_table(store_category_forecast(star, dest, horizon), os.path.join(dest, "scores"))

@@ -12,11 +12,11 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import exploration, forecast, inventory, model, quality, reports, sales
+from shelfwise.operators import exploration, forecast, inventory, model, planning, quality, reports, sales
 from shelfwise.plans import jobs
 from shelfwise.session import work_path
 from shelfwise.sources import refresh
-from shelfwise.sources.star import load_star
+from shelfwise.sources.star import load_star, read_table
 from shelfwise.streaming import feeds
 
 
@@ -132,6 +132,16 @@ def store_pair_revenue_gap(spark: SparkSession, root: str) -> DataFrame:
     return sales.store_pair_revenue_gap(load_star(spark, root).sales)
 
 
+def store_pair_revenue_gap_by_region(spark: SparkSession, root: str) -> DataFrame:
+    s = load_star(spark, root)
+    return sales.store_pair_revenue_gap_by_region(s.sales, s.stores)
+
+
+def store_revenue_position(spark: SparkSession, root: str) -> DataFrame:
+    s = load_star(spark, root)
+    return sales.store_revenue_position(s.sales, s.stores)
+
+
 def store_performance(spark: SparkSession, root: str) -> DataFrame:
     s = load_star(spark, root)
     return sales.store_performance(s.sales, s.stores)
@@ -212,6 +222,26 @@ def reorder_count(spark: SparkSession, root: str) -> DataFrame:
     return inventory.reorder_count(reorder_calculator(spark, root))
 
 
+# ---------------------------------------------------------------- planning
+
+def revenue_at_risk(spark: SparkSession, root: str) -> DataFrame:
+    s = load_star(spark, root)
+    return planning.revenue_at_risk(s.inv, s.sales, s.stores, s.products, s.suppliers)
+
+
+def store_revenue_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return planning.store_revenue_drivers(load_star(spark, root).sales)
+
+
+def discount_payback(spark: SparkSession, root: str) -> DataFrame:
+    s = load_star(spark, root)
+    return planning.discount_payback(s.sales, s.products)
+
+
+def supplier_punctuality(spark: SparkSession, root: str) -> DataFrame:
+    return planning.supplier_punctuality(read_table(spark, root, "fact_delivery"), load_star(spark, root).suppliers)
+
+
 # ---------------------------------------------------------------- quality
 
 def key_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -408,6 +438,16 @@ def next_quarter_forecast(spark: SparkSession, root: str) -> DataFrame:
     return jobs.next_quarter_forecast(load_star(spark, root), _outputs(spark, root, "next_quarter_forecast"))
 
 
+def quarter_stock_plan(spark: SparkSession, root: str) -> DataFrame:
+    s = load_star(spark, root)
+    return planning.quarter_stock_plan(next_quarter_forecast(spark, root), s.sales, s.inv, s.products)
+
+
+def replenishment_orders(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.replenishment_orders(load_star(spark, root), read_table(spark, root, "fact_delivery"),
+                                     _outputs(spark, root, "replenishment_orders"))
+
+
 def store_category_forecast(spark: SparkSession, root: str) -> DataFrame:
     return jobs.store_category_forecast(load_star(spark, root), _outputs(spark, root, "store_category_forecast"))
 

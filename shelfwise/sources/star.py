@@ -48,12 +48,20 @@ SCHEMAS: dict[str, str] = {
     ),
 }
 
+# Purchase orders and their receipts: read where a job needs them, not part of the stored star.
+ORDER_SCHEMAS: dict[str, str] = {
+    "fact_delivery": (
+        "delivery_id BIGINT, order_date DATE, received_date DATE, store_id BIGINT, product_id BIGINT, "
+        "supplier_id BIGINT, units INT, recorded_at TIMESTAMP"
+    ),
+}
+
 TABLES = tuple(SCHEMAS)
 FACTS = ("fact_sales", "fact_inventory")
 
 
 def schema_of(name: str) -> StructType:
-    return StructType.fromDDL(SCHEMAS[name])
+    return StructType.fromDDL((SCHEMAS | ORDER_SCHEMAS)[name])
 
 
 def table_path(root: str, name: str) -> str:

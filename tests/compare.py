@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-STAR_TABLES = ("dim_date", "dim_supplier", "dim_product", "dim_store", "fact_sales", "fact_inventory")
+STAR_TABLES = ("dim_date", "dim_supplier", "dim_product", "dim_store", "fact_sales", "fact_inventory", "fact_delivery")
 
 
 def duckdb_rows(folder: str, sql: str):

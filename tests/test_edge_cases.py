@@ -253,5 +253,8 @@ def test_store_pairs_all_and_within_a_region(spark):
                                    sale(4, "2024-01-01", None, 10, revenue="1.00")])
     pairs = rows(sales.store_pair_revenue_gap(star.sales), "store_a", "store_b", "revenue_diff")
     assert pairs == [(1, 2, D("6.00")), (1, 3, D("3.00")), (2, 3, D("-3.00"))]
-    north = sales.store_pair_revenue_gap(star.sales, stores=star.stores, region="North")
+    north = sales.store_pair_revenue_gap_by_region(star.sales, star.stores)
     assert rows(north, "store_a", "store_b", "revenue_diff") == [(2, 3, D("-3.00"))]
+    place = sales.store_revenue_position(star.sales, star.stores)
+    assert rows(place, "region", "store_id", "region_mean", "revenue_gap") == [
+        ("Central", 1, 10.0, 0.0), ("North", 2, 5.5, -1.5), ("North", 3, 5.5, 1.5)]

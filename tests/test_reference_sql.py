@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same_rows
 from conftest import star_dir
-from shelfwise.operators import exploration, forecast, inventory, model, quality, reports, sales
+from shelfwise.operators import exploration, forecast, inventory, model, planning, quality, reports, sales
 from shelfwise.plans import jobs
 from shelfwise.plans import queries as q
 from shelfwise.sources import refresh
@@ -51,6 +51,12 @@ CASES = [
     (q.inventory_snapshot, inventory.INVENTORY_SNAPSHOT_SQL),
     (q.reorder_calculator, inventory.REORDER_CALCULATOR_SQL),
     (q.reorder_count, inventory.REORDER_COUNT_SQL),
+    (q.store_pair_revenue_gap_by_region, sales.STORE_PAIR_REVENUE_GAP_BY_REGION_SQL),
+    (q.replenishment_orders, planning.REPLENISHMENT_ORDERS_SQL),
+    (q.revenue_at_risk, planning.REVENUE_AT_RISK_SQL),
+    (q.store_revenue_drivers, planning.STORE_REVENUE_DRIVERS_SQL),
+    (q.discount_payback, planning.DISCOUNT_PAYBACK_SQL),
+    (q.supplier_punctuality, planning.SUPPLIER_PUNCTUALITY_SQL),
     (q.key_audit, quality.KEY_AUDIT_SQL),
     (q.table_shape, quality.TABLE_SHAPE_SQL),
     (q.null_counts, quality.NULL_COUNTS_SQL),
