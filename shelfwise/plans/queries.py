@@ -499,14 +499,14 @@ def _feed(root: str, table: str) -> str:
 
 def sales_current_lines(spark: SparkSession, root: str) -> DataFrame:
     base = _outputs(spark, root, "sales_current_lines")
-    return feeds.sales_current_lines(spark, _feed(root, "fact_sales"), f"{base}/table", f"{base}/progress")
+    return feeds.sales_current_lines(spark, _feed(root, "fact_sales"), f"{base}/batches", f"{base}/offsets")
 
 
 def sales_stream_daily_mart(spark: SparkSession, root: str) -> DataFrame:
     base = _outputs(spark, root, "sales_stream_daily_mart")
-    return feeds.sales_stream_daily_mart(spark, _feed(root, "fact_sales"), f"{base}/tables", f"{base}/progress")
+    return feeds.sales_stream_daily_mart(spark, _feed(root, "fact_sales"), f"{base}/batches", f"{base}/offsets")
 
 
 def reorder_alert_stream(spark: SparkSession, root: str) -> DataFrame:
     base = _outputs(spark, root, "reorder_alert_stream")
-    return feeds.reorder_alert_stream(spark, _feed(root, "fact_inventory"), f"{base}/tables", f"{base}/progress")
+    return feeds.reorder_alert_stream(spark, _feed(root, "fact_inventory"), f"{base}/batches", f"{base}/offsets")

@@ -1,9 +1,9 @@
 """Incremental jobs over the landed sales and stock-count feeds.
 
-Each job reads landed Parquet files as a stream (oldest first), applies each
-micro-batch with ``foreachBatch`` to committed stored tables (see
-:mod:`shelfwise.streaming.upsert`), and keeps its progress in a checkpoint
-folder, so a restart resumes without losing or double-applying a batch.
+Each job reads landed Parquet files as a stream (oldest first) and stores every micro-batch,
+reduced to its latest rows or to its changes, in tables of their own
+(:mod:`shelfwise.streaming.batches`).  Results are merged from these on reading.  Progress is
+kept in a checkpoint folder, so a restart resumes without losing or double-applying a batch.
 """
 
 from __future__ import annotations
@@ -12,20 +12,21 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shelfwise.sources.star import schema_of
 from shelfwise.functions.dedup import latest_per_key
-from shelfwise.streaming.upsert import KeyedTable, SnapshotTable, landed_stream, run_stream
-
-LINE_KEY = ["transaction_id"]
-LINE_ORDER = ["recorded_at"]
-COUNT_KEY = ["store_id", "product_id"]
-COUNT_ORDER = ["date_id", "recorded_at", "inventory_id"]
+from shelfwise.sources.star import schema_of
+from shelfwise.streaming.batches import FILES_PER_BATCH, BatchTable, landed_stream, run_stream
 
 
 def current_lines(sales: DataFrame) -> DataFrame:
-    """Per transaction_id, the latest landed version of the line (batch form of the upsert)."""
-    return latest_per_key(sales, LINE_KEY, LINE_ORDER)
+    """Per transaction_id, the latest landed version of the line."""
+    return latest_per_key(sales, ["transaction_id"], ["recorded_at"])
+
+
+def latest_counts(inv: DataFrame) -> DataFrame:
+    """Per store and product, the latest stock count, whatever order rows landed in."""
+    return latest_per_key(inv, ["store_id", "product_id"], ["date_id", "recorded_at", "inventory_id"])
 
 
 def daily_store_mart(lines: DataFrame) -> DataFrame:
@@ -45,121 +46,88 @@ def reorder_alert_state(latest: DataFrame) -> DataFrame:
 
 
 def sales_current_lines(spark: SparkSession, source: str, target: str, checkpoint: str,
-                        files_per_batch: int | None = None, compact_every: int = 8) -> DataFrame:
+                        files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Upsert landed sales lines into the current-lines table keyed by transaction_id.
 
     A line replaces the stored one when its recorded_at is later; exact
     repeats change nothing.  Returns the table after all landed files.
     """
-    table = KeyedTable(spark, target, LINE_KEY, LINE_ORDER, compact_every)
+    lines = BatchTable(spark, target, schema_of("fact_sales"))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id)
+    def apply(rows: DataFrame, batch: int) -> None:
+        lines.put(current_lines(rows), batch)
 
     run_stream(landed_stream(spark, source, schema_of("fact_sales"), files_per_batch), apply, checkpoint)
-    stored = table.read()
-    return stored if stored is not None else spark.createDataFrame([], schema_of("fact_sales"))
+    return current_lines(lines.read())
 
 
-MART_KEY = ["date_id", "store_id"]
-_MART_MEASURES = ("revenue_sum", "revenue_n", "units", "lines")
+#: Signed changes of a day and store: revenue, lines with a known revenue, units and lines.
+MART_CHANGES = "date_id DATE, store_id BIGINT, revenue DECIMAL(38,2), priced BIGINT, units BIGINT, lines BIGINT"
 
 
-def _contributions(lines: DataFrame, sign: int) -> DataFrame:
-    """Each line's signed contribution to the mart measures."""
-    return lines.select(*MART_KEY, (F.col("revenue") * F.lit(sign)).alias("revenue_sum"),
-                        (F.col("revenue").isNotNull().cast("bigint") * F.lit(sign)).alias("revenue_n"),
-                        (F.col("quantity_sold").cast("bigint") * F.lit(sign)).alias("units"),
-                        F.lit(sign).cast("bigint").alias("lines"))
+def merge_changes(changes: DataFrame) -> DataFrame:
+    """One row per day and store with the sum of its changes."""
+    return changes.groupBy("date_id", "store_id").agg(
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
+        *[F.sum(c).cast("bigint").alias(c) for c in ("priced", "units", "lines")])
 
 
-def mart_changes(incoming: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """Mart deltas of a batch: + each line that becomes current, - the version it replaces.
+def mart_changes(incoming: DataFrame, previous: DataFrame) -> DataFrame:
+    """What a batch changes in the mart: its lines as they are afterwards, less as they were before.
 
-    ``incoming`` holds the batch's latest row per transaction; ``previous`` the
-    stored current rows of the same transactions (or None).
+    ``previous`` holds the stored lines of the batch's transactions.  A line that the batch
+    does not replace cancels out.
     """
-    if previous is None:
-        winners, replaced = incoming, None
-    else:
-        old = previous.select(*LINE_KEY, F.col("recorded_at").alias("_old_at"))
-        joined = incoming.join(old, LINE_KEY, "left")
-        winners = joined.where(F.col("_old_at").isNull() | (F.col("recorded_at") > F.col("_old_at"))) \
-            .drop("_old_at")
-        replaced = previous.join(winners.select(*LINE_KEY), LINE_KEY, "left_semi")
-    parts = _contributions(winners, 1)
-    if replaced is not None:
-        parts = parts.unionByName(_contributions(replaced, -1))
-    return parts.groupBy(*MART_KEY).agg(*[F.sum(m).alias(m) for m in _MART_MEASURES])
-
-
-def fold_mart(mart: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """Add deltas to the stored mart (keyed NULL-safely); groups left with no lines disappear."""
-    if mart is None:
-        folded = changes
-    else:
-        on = F.col("m.date_id").eqNullSafe(F.col("c.date_id")) & F.col("m.store_id").eqNullSafe(F.col("c.store_id"))
-        folded = mart.alias("m").join(changes.alias("c"), on, "full_outer").select(
-            F.coalesce("m.date_id", "c.date_id").alias("date_id"),
-            F.coalesce("m.store_id", "c.store_id").alias("store_id"),
-            *[(F.coalesce(F.col(f"m.{x}"), F.lit(0)) + F.coalesce(F.col(f"c.{x}"), F.lit(0))).alias(x)
-              for x in _MART_MEASURES])
-    return folded.where(F.col("lines") > 0).select(
-        *MART_KEY, F.col("revenue_sum").cast("decimal(38,2)").alias("revenue_sum"),
-        *[F.col(x).cast("bigint").alias(x) for x in _MART_MEASURES[1:]])
-
-
-def mart_view(mart: DataFrame) -> DataFrame:
-    """The mart's published columns: total revenue is NULL when no line has a revenue."""
-    return mart.select(*MART_KEY,
-                       F.when(F.col("revenue_n") > 0, F.col("revenue_sum")).cast("decimal(28,2)")
-                       .alias("total_revenue"),
-                       F.col("units").alias("total_units"), F.col("lines").alias("transactions"))
+    def contributions(lines: DataFrame, sign: int) -> DataFrame:
+        return lines.select("date_id", "store_id", (F.col("revenue") * sign).alias("revenue"),
+                            (F.col("revenue").isNotNull().cast("bigint") * sign).alias("priced"),
+                            (F.col("quantity_sold").cast("bigint") * sign).alias("units"),
+                            F.lit(sign).cast("bigint").alias("lines"))
+
+    after = current_lines(previous.unionByName(incoming))
+    return merge_changes(contributions(after, 1).unionByName(contributions(previous, -1)))
 
 
 def sales_stream_daily_mart(spark: SparkSession, source: str, target: str, checkpoint: str,
-                            files_per_batch: int | None = None, compact_every: int = 8) -> DataFrame:
+                            files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Maintain daily revenue per store over current lines as the sales feed lands.
 
-    Corrections replace earlier versions of a line and late lines count on
-    their own business day.  Each batch adds the contributions of the lines it
-    makes current and subtracts those of the versions they replace, so the
-    mart is folded forward instead of re-aggregated.  ``target/lines`` holds
-    the current lines and ``target/mart`` the mart; both are rebuilt for a
-    replayed batch from the state before it.
+    Corrections replace earlier versions of a line and late lines count on their own business
+    day.  ``target/lines`` holds each batch's lines, ``target/mart`` its signed changes of the
+    mart, which are summed on reading.  Earlier versions are looked for only in the batch's
+    range of transaction ids, so file statistics rule out most of what is stored.
     """
-    lines = KeyedTable(spark, os.path.join(target, "lines"), LINE_KEY, LINE_ORDER, compact_every)
-    mart = SnapshotTable(spark, os.path.join(target, "mart"))
+    lines = BatchTable(spark, os.path.join(target, "lines"), schema_of("fact_sales"))
+    mart = BatchTable(spark, os.path.join(target, "mart"), StructType.fromDDL(MART_CHANGES))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        incoming = current_lines(batch)
-        previous = lines.lookup(incoming, before=batch_id)
-        mart.commit(fold_mart(mart.read(before=batch_id), mart_changes(incoming, previous)), batch_id)
-        lines.upsert(batch, batch_id)
+    def apply(rows: DataFrame, batch: int) -> None:
+        incoming = lines.put(current_lines(rows), batch)
+        first, last = incoming.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+        stored = lines.read(before=batch).where(F.col("transaction_id").between(first, last))
+        previous = current_lines(stored.join(incoming.select("transaction_id"), "transaction_id", "left_semi"))
+        mart.put(mart_changes(incoming, previous), batch)
 
     run_stream(landed_stream(spark, source, schema_of("fact_sales"), files_per_batch), apply, checkpoint)
-    stored = mart.read()
-    return mart_view(stored) if stored is not None else daily_store_mart(spark.createDataFrame([], schema_of("fact_sales")))
+    revenue = F.when(F.col("priced") > 0, F.col("revenue")).cast("decimal(28,2)")
+    return merge_changes(mart.read()).where(F.col("lines") > 0).select(
+        "date_id", "store_id", revenue.alias("total_revenue"), F.col("units").alias("total_units"),
+        F.col("lines").alias("transactions"))
 
 
 def reorder_alert_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
-                         files_per_batch: int | None = None, compact_every: int = 8) -> DataFrame:
+                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep the current reorder alert per store and product as stock counts land.
 
-    The latest count per pair is the greatest (date_id, recorded_at,
-    inventory_id), whatever order rows land in; a pair whose latest count is
-    not below its level has no alert.  The state table holds one row per pair.
+    Each batch stores its latest count per pair.  The alerts follow from the latest count of
+    all batches; a pair whose latest count is not below its level has none.
     """
-    latest = KeyedTable(spark, os.path.join(target, "latest_counts"), COUNT_KEY, COUNT_ORDER, compact_every)
-    alerts = SnapshotTable(spark, os.path.join(target, "alerts"))
+    counts = BatchTable(spark, target, schema_of("fact_inventory"))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        latest.upsert(batch, batch_id)
-        alerts.commit(reorder_alert_state(latest.read()), batch_id)
+    def apply(rows: DataFrame, batch: int) -> None:
+        counts.put(latest_counts(rows), batch)
 
     run_stream(landed_stream(spark, source, schema_of("fact_inventory"), files_per_batch), apply, checkpoint)
-    stored = alerts.read()
-    return stored if stored is not None else reorder_alert_state(spark.createDataFrame([], schema_of("fact_inventory")))
+    return reorder_alert_state(latest_counts(counts.read()))
 
 
 SALES_CURRENT_LINES_SQL = """

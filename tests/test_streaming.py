@@ -12,6 +12,7 @@ from starbuilder import count, sale
 
 from shelfwise.sources.star import schema_of
 from shelfwise.streaming import feeds
+from shelfwise.streaming.batches import BatchTable
 
 T0 = dt.datetime(2024, 3, 1, 9, 0, 0)
 
@@ -52,13 +53,10 @@ def test_current_lines_independent_of_batch_size(spark, scratch):
     src = land(spark, os.path.join(scratch, "landed"), "fact_sales", SALES_BATCHES)
     one = feeds.sales_current_lines(spark, src, f"{scratch}/a", f"{scratch}/a_ck")
     many = feeds.sales_current_lines(spark, src, f"{scratch}/b", f"{scratch}/b_ck", files_per_batch=1)
-    compacted = feeds.sales_current_lines(spark, src, f"{scratch}/c", f"{scratch}/c_ck", files_per_batch=1,
-                                          compact_every=2)
     want = [(1, 3), (2, 1), (3, 1), (4, 1), (5, 1)]
     assert table(one, "transaction_id", "quantity_sold") == want
     assert table(many, "transaction_id", "quantity_sold") == want
-    assert table(compacted, "transaction_id", "quantity_sold") == want
-    assert compacted.columns == one.columns == list(schema_of("fact_sales").fieldNames())
+    assert many.columns == one.columns == list(schema_of("fact_sales").fieldNames())
     batch = feeds.current_lines(spark.createDataFrame([r for b in SALES_BATCHES for r in b], schema_of("fact_sales")))
     assert table(batch, "transaction_id", "quantity_sold") == want
 
@@ -87,22 +85,48 @@ def test_reorder_alerts_follow_latest_count(spark, scratch):
     assert table(alerts, "store_id", "product_id", "date_id", "units_short") == [(1, 11, dt.date(2024, 3, 10), 6)]
 
 
-def test_keyed_table_replay_and_compaction(spark, scratch):
-    from shelfwise.streaming.upsert import KeyedTable
+def test_replayed_batch_changes_nothing_and_compaction_keeps_the_table(spark, scratch):
     schema = schema_of("fact_sales")
-    t = KeyedTable(spark, f"{scratch}/t", ["transaction_id"], ["recorded_at"], compact_every=2)
-    for i, rows in enumerate(SALES_BATCHES):
-        t.upsert(spark.createDataFrame(rows, schema), i)
-    t.upsert(spark.createDataFrame(SALES_BATCHES[1], schema), 1)  # a replayed batch changes nothing
-    t.upsert(spark.createDataFrame(SALES_BATCHES[2], schema), 2)
-    assert table(t.read(), "transaction_id", "quantity_sold") == [(1, 3), (2, 1), (3, 1), (4, 1), (5, 1)]
+    stored = BatchTable(spark, f"{scratch}/t", schema)
+    for i, rows in enumerate([*SALES_BATCHES, SALES_BATCHES[1]]):
+        stored.put(spark.createDataFrame(rows, schema), i if i < 3 else 1)
+    want = [(1, 3), (2, 1), (3, 1), (4, 1), (5, 1)]
+    assert table(feeds.current_lines(stored.read()), "transaction_id", "quantity_sold") == want
+    assert table(stored.read(before=1), "transaction_id") == [(1,), (2,), (3,)]
+    compacted = stored.compact(f"{scratch}/u", feeds.current_lines)
+    assert table(compacted.read(), "transaction_id", "quantity_sold") == want
+    assert table(BatchTable(spark, f"{scratch}/u", schema).read(), "transaction_id", "quantity_sold") == want
+
+
+def test_batches_leave_earlier_data_alone(spark, scratch):
+    def written() -> dict[str, int]:
+        return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns
+                for d, _, files in os.walk(f"{scratch}/t") for f in files}
+
+    landed, before = os.path.join(scratch, "landed"), {}
+    for i in range(8):
+        rows = [sale(i, "2024-03-01", 1, 10, qty=i, ts=ts(i)), sale(0, "2024-03-01", 1, 10, qty=i, ts=ts(i))]
+        spark.createDataFrame(rows, schema_of("fact_sales")).coalesce(1).write.parquet(f"{landed}/part{i}")
+        mart = feeds.sales_stream_daily_mart(spark, f"{landed}/part*", f"{scratch}/t", f"{scratch}/ck")
+        after = written()
+        assert before.items() <= after.items()
+        before = after
+    # lines 1 to 7 with as many units, and line 0 corrected to 7
+    assert table(mart, "total_units", "transactions") == [(35, 8)]
+
+
+def test_empty_feed_gives_empty_tables(spark, scratch):
+    for name, run in (("fact_sales", feeds.sales_current_lines), ("fact_sales", feeds.sales_stream_daily_mart),
+                      ("fact_inventory", feeds.reorder_alert_stream)):
+        source = f"{scratch}/{run.__name__}"
+        spark.createDataFrame([], schema_of(name)).write.parquet(source)
+        assert run(spark, source, f"{source}_t", f"{source}_ck").collect() == []
 
 
 def test_daily_mart_independent_of_batch_size(spark, scratch):
     src = land(spark, os.path.join(scratch, "landed"), "fact_sales", SALES_BATCHES)
     one = feeds.sales_stream_daily_mart(spark, src, f"{scratch}/a", f"{scratch}/a_ck")
-    many = feeds.sales_stream_daily_mart(spark, src, f"{scratch}/b", f"{scratch}/b_ck", files_per_batch=1,
-                                         compact_every=2)
+    many = feeds.sales_stream_daily_mart(spark, src, f"{scratch}/b", f"{scratch}/b_ck", files_per_batch=1)
     rows = [r for b in SALES_BATCHES for r in b]
     batch = feeds.daily_store_mart(feeds.current_lines(spark.createDataFrame(rows, schema_of("fact_sales"))))
     cols = ("date_id", "store_id", "total_revenue", "total_units", "transactions")
