@@ -10,7 +10,7 @@ that holds every value in one task; the approximate variant uses
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.calendar import CALENDAR_ATTRIBUTES, calendar_attributes
@@ -258,6 +258,27 @@ def discount_volume_corr(df: DataFrame, x: str = "discount_pct", y: str = "quant
     return stats.select(F.when((F.col("vx") > 0) & (F.col("vy") > 0), r).alias("correlation"))
 
 
+def sales_discount_volume_corr(star: Star) -> DataFrame:
+    """The same correlation over the widened sales table, from sums per store.
+
+    Each store's sums are exact and meet the store table as one row, so no line is moved to
+    its store.
+    """
+    # discounts in thousandths: all sums are whole numbers, and the scale does not matter
+    x, y = (F.col("discount_pct") * 1000).cast("decimal(9,0)"), F.col("quantity_sold").cast("decimal(10,0)")
+    terms = {"n": F.lit(1), "x": x, "y": y, "xx": x * x, "yy": y * y, "xy": x * y}
+    lines = (star.sales.where(x.isNotNull() & y.isNotNull()).join(star.products.select("product_id"), "product_id")
+             .join(star.dates.select("date_id"), "date_id"))
+    per_store = lines.groupBy("store_id").agg(*[F.sum(v).cast("decimal(38,0)").alias(k) for k, v in terms.items()])
+    sums = per_store.join(star.stores.select("store_id"), "store_id").agg(*[F.sum(k).alias(k) for k in terms])
+
+    def spread(a: str, b: str) -> Column:
+        return (F.col("n") * F.col(a + b) - F.col(a) * F.col(b)).cast("double")
+
+    known = (F.col("n") >= 2) & (spread("x", "x") > 0) & (spread("y", "y") > 0)
+    return sums.select(F.when(known, spread("x", "y") / F.sqrt(spread("x", "x")) / F.sqrt(spread("y", "y"))).alias("correlation"))
+
+
 DISCOUNT_VOLUME_CORR_SQL = f"""
 WITH w AS ({SALES_ENRICHED_SQL}),
 p AS (SELECT CAST(discount_pct AS DOUBLE) AS x, CAST(quantity_sold AS DOUBLE) AS y FROM w

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.measures import money, safe_fraction
@@ -104,9 +104,8 @@ FROM s GROUP BY category
 
 def category_margin_scale(categories: DataFrame) -> DataFrame:
     """Each margin's position between the lowest (0) and highest (1); NULL if all are equal."""
-    bounds = categories.agg(F.min("margin").alias("lo"), F.max("margin").alias("hi")).first()  # two numbers
-    lo, hi = F.lit(bounds["lo"]).cast("double"), F.lit(bounds["hi"]).cast("double")
-    span = hi - lo
+    every = Window.partitionBy(F.lit(0))  # one row per category
+    lo, span = F.min("margin").over(every), F.max("margin").over(every) - F.min("margin").over(every)
     return categories.select("category", "margin", F.when(span != 0, (F.col("margin") - lo) / span)
                              .alias("margin_scale"))
 
@@ -138,18 +137,17 @@ FROM s
 """
 
 
-def _top_name(slice_df: DataFrame, column: str) -> DataFrame:
-    per = slice_df.groupBy(column).agg(F.sum("revenue").alias("_r"))
-    # smallest (revenue missing, -revenue, name): highest revenue, ties to the first name A-Z
-    key = F.struct(F.col("_r").isNull(), -F.col("_r"), F.col(column))
-    return per.agg(F.min_by(F.col(column), key).alias("top"))
-
-
 def top_performers(slice_df: DataFrame) -> DataFrame:
     """The region and the category with the highest revenue (ties to the first name A-Z)."""
-    top_category = _top_name(slice_df, "category").first()["top"]  # one name, read once
-    return _top_name(slice_df, "region").select(F.col("top").alias("top_region"),
-                                                F.lit(top_category).cast("string").alias("top_category"))
+    totals = slice_df.groupingSets([["region"], ["category"]], "region", "category").agg(
+        F.sum("revenue").alias("_r"), F.grouping("category").alias("_by_region"))
+
+    def top(column: str, by_region: int) -> Column:
+        # smallest (revenue missing, -revenue, name): highest revenue, ties to the first name A-Z
+        key = F.struct(F.col("_r").isNull(), -F.col("_r"), F.col(column))
+        return F.min_by(F.col(column), F.when(F.col("_by_region") == by_region, key))
+
+    return totals.agg(top("region", 1).alias("top_region"), top("category", 0).alias("top_category"))
 
 
 TOP_PERFORMERS_SQL = f"""

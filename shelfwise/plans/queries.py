@@ -273,7 +273,7 @@ def non_positive_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def discount_volume_corr(spark: SparkSession, root: str) -> DataFrame:
-    return quality.discount_volume_corr(model.sales_enriched(load_star(spark, root)))
+    return quality.sales_discount_volume_corr(load_star(spark, root))
 
 
 def sales_quality_report(spark: SparkSession, root: str) -> DataFrame:

@@ -46,15 +46,16 @@ def write_table(df: DataFrame, dest_root: str, name: str, max_records_per_file:
     Facts are partitioned by ``fact_partitioning``: ``"month"`` adds a ``ym``
     folder column (few, large folders; date filters prune Parquet row groups
     through the date-sorted files), ``"day"`` partitions by ``date_id`` itself,
-    so any date filter prunes whole folders (the layout for large facts).
+    so any date filter prunes whole folders (the layout for large facts).  Rows are gathered
+    by that column first, in parts of an even size, so a folder gets few files.
     """
     writer = df.write
     if name in FACTS:
         if fact_partitioning == "day":
-            writer = df.sortWithinPartitions("date_id", "store_id").write.partitionBy("date_id")
+            writer = df.hint("rebalance", F.col("date_id")).sortWithinPartitions("date_id", "store_id").write.partitionBy("date_id")
         elif fact_partitioning == "month":
             writer = (df.withColumn(MONTH_PARTITION, F.date_format("date_id", "yyyyMM").cast("int"))
-                      .sortWithinPartitions(MONTH_PARTITION, "date_id", "store_id")
+                      .hint("rebalance", F.col(MONTH_PARTITION)).sortWithinPartitions(MONTH_PARTITION, "date_id", "store_id")
                       .write.partitionBy(MONTH_PARTITION))
         else:
             raise ValueError(f"fact_partitioning must be 'month' or 'day', not {fact_partitioning!r}")

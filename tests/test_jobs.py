@@ -27,6 +27,16 @@ def test_star_refresh_counts_and_rerun(spark, scratch):
     assert stored.sales.exceptAll(read_table(spark, src, "fact_sales")).count() == 0
 
 
+def test_star_refresh_leaves_few_files_per_month(spark, scratch):
+    src = os.path.join(scratch, "src")
+    shutil.copytree(star_dir("sf0.01"), src, copy_function=shutil.copyfile)
+    os.remove(os.path.join(src, "fact_sales.parquet"))
+    read_table(spark, star_dir("sf0.01"), "fact_sales").repartition(12).write.parquet(os.path.join(src, "fact_sales.parquet"))
+    star_refresh(spark, src, f"{scratch}/out")
+    months = [files for folder, _, files in os.walk(f"{scratch}/out/fact_sales.parquet") if "ym=" in folder]
+    assert len(months) >= 12 and all(len([f for f in files if f.endswith(".parquet")]) <= 2 for files in months)
+
+
 def test_star_refresh_fails_on_missing_table_or_schema(spark, scratch):
     partial = os.path.join(scratch, "src")
     os.makedirs(partial)

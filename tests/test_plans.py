@@ -48,6 +48,18 @@ def test_fact_is_aggregated_before_meeting_stores(spark):
     assert "SortMergeJoin" not in text
 
 
+def test_correlation_moves_no_line_to_its_store(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        tree = plan_text(q.discount_volume_corr(spark, star_dir("sf0.01"))).split("\n\n")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # the last join, with the stores, stands above the aggregate of the lines
+    joins = [i for i, line in enumerate(tree.splitlines()) if "Join" in line]
+    grouped = [i for i, line in enumerate(tree.splitlines()) if "HashAggregate" in line and joins[0] < i < joins[1]]
+    assert len(joins) == 3 and grouped
+
+
 @pytest.mark.parametrize("name", ["store_performance", "daily_sales_mart", "reorder_alerts", "abc_classification",
                                   "sales_quality_report", "key_audit", "dead_stock_value", "late_arrivals_report"])
 def test_no_row_wise_python(spark, name):
