@@ -70,17 +70,19 @@ def ntile_of(position: Column, total: Column, buckets: int) -> Column:
     return F.when(position <= big, first).otherwise(later).cast("int")
 
 
-def exact_quantiles(values: DataFrame, column: str, probs: Sequence[float]) -> DataFrame:
+def exact_quantiles(values: DataFrame, column: str, probs: Sequence[float], weight: str | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation (the common definition).
 
     One row with ``q0, q1, ...`` as doubles (NULL when there are no non-NULL
     values).  Works on the histogram of distinct values, so no task holds all
     values: the distinct values are numbered by a distributed running count,
     and one pass picks the order statistics around each requested position.
+    ``weight`` names a column that says how many values a row stands for.
     """
     v = F.col(column).cast("double")
-    hist = (values.select(v.alias("_v")).where(F.col("_v").isNotNull())
-            .groupBy("_v").agg(F.count(F.lit(1)).alias("_c")))
+    times = F.lit(1) if weight is None else F.col(weight)
+    hist = (values.select(v.alias("_v"), times.alias("_c")).where(F.col("_v").isNotNull())
+            .groupBy("_v").agg(F.sum("_c").alias("_c")))
     rows = _sorted_positions(hist, [F.col("_v").asc()])
     # the total count: one number, read once from the checkpointed histogram
     n = F.lit(rows.agg(F.sum("_c")).first()[0])

@@ -19,6 +19,7 @@ from shelfwise.functions.ranking import exact_quantiles
 from shelfwise.functions.sqltext import ratio
 from shelfwise.operators.model import (DATE_ATTRS, ENRICHED_COLUMNS, PRODUCT_ATTRS,
                                        SALES_ENRICHED_SQL, STORE_ATTRS, reorder_levels, sales_enriched)
+from shelfwise.session import checkpoint_root
 from shelfwise.sources.star import Star
 
 PRIMARY_KEYS = (("dim_date", "date_id"), ("dim_supplier", "supplier_id"), ("dim_product", "product_id"),
@@ -169,10 +170,10 @@ SELECT CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS duplicate_count FROM g
 """
 
 
-def iqr_fences(df: DataFrame, column: str = "revenue", k: float = 1.5, exact: bool = True) -> dict:
+def iqr_fences(df: DataFrame, column: str = "revenue", k: float = 1.5, exact: bool = True, weight: str | None = None) -> dict:
     """q1, q3 and the k x IQR fences of a column, computed once (None without values)."""
     if exact:
-        q = exact_quantiles(df, column, [0.25, 0.75]).select(F.col("q0").alias("q1"), F.col("q1").alias("q3"))
+        q = exact_quantiles(df, column, [0.25, 0.75], weight).select(F.col("q0").alias("q1"), F.col("q1").alias("q3"))
     else:
         pct = F.percentile_approx(F.col(column).cast("double"), [0.25, 0.75], 10000)
         q = df.agg(pct.alias("_p")).select(F.col("_p")[0].alias("q1"), F.col("_p")[1].alias("q3"))
@@ -190,19 +191,36 @@ def _outside(column: str, fences: dict):
     return F.coalesce((v < lo) | (v > hi), F.lit(False))
 
 
-def iqr_outlier_summary(df: DataFrame, column: str = "revenue", k: float = 1.5, exact: bool = True) -> DataFrame:
+def iqr_outlier_summary(df: DataFrame, column: str = "revenue", k: float = 1.5, exact: bool = True,
+                        weight: str | None = None) -> DataFrame:
     """Quartiles, fences, and the count and share (of all rows, 1 place) of outliers.
 
-    ``exact=False`` takes the quartiles from mergeable sketches instead.
+    ``exact=False`` takes the quartiles from mergeable sketches instead.  ``weight`` names a
+    column that says how many rows each one stands for (exact quartiles only).
     """
-    fences = iqr_fences(df, column, k, exact)
-    counted = df.agg(F.count_if(_outside(column, fences)).alias("outlier_count"),
-                     F.count(F.lit(1)).alias("_rows"))
+    fences = iqr_fences(df, column, k, exact, weight)
+    times = F.lit(1) if weight is None else F.col(weight)
+    counted = df.agg(F.coalesce(F.sum(F.when(_outside(column, fences), times)), F.lit(0)).cast("bigint").alias("outlier_count"),
+                     F.coalesce(F.sum(times), F.lit(0)).cast("bigint").alias("_rows"))
     return counted.select(
         *[F.lit(fences[c]).cast("double").alias(c) for c in ("q1", "q3", "lower_bound", "upper_bound")],
         "outlier_count", round_ratio(F.col("outlier_count") * F.lit(100), F.col("_rows"), 1).alias("outlier_pct"))
 
 
+def sales_outlier_summary(star: Star) -> DataFrame:
+    """The revenue outliers of the widened sales table, from how often each revenue occurs.
+
+    Revenues are counted per store before they meet the store table; the counts serve the
+    quartiles and the outliers alike, so the lines are read once.
+    """
+    checkpoint_root(star.sales.sparkSession)
+    per_store = (star.sales.join(star.products.select("product_id"), "product_id").join(star.dates.select("date_id"), "date_id")
+                 .groupBy("store_id", "revenue").agg(F.count(F.lit(1)).alias("lines")))
+    counts = (per_store.join(star.stores.select("store_id"), "store_id")
+              .groupBy("revenue").agg(F.sum("lines").alias("lines")).checkpoint())
+    return iqr_outlier_summary(counts, weight="lines")
+
+
 _FENCES_SQL = """
 f AS (SELECT q1, q3, q1 - 1.5 * (q3 - q1) AS lower_bound, q3 + 1.5 * (q3 - q1) AS upper_bound FROM
       (SELECT quantile_cont(CAST(revenue AS DOUBLE), 0.25) AS q1, quantile_cont(CAST(revenue AS DOUBLE), 0.75) AS q3 FROM w))
@@ -311,7 +329,7 @@ def sales_quality_report(star: Star) -> DataFrame:
     dups = duplicate_keys(wide).select(F.lit("duplicate_keys").alias("check"),
                                        F.lit("transaction_id").alias("subject"),
                                        F.col("duplicate_count").alias("value"))
-    outliers = iqr_outlier_summary(wide).select(F.lit("outlier_count").alias("check"),
+    outliers = sales_outlier_summary(star).select(F.lit("outlier_count").alias("check"),
                                                 F.lit("revenue").alias("subject"),
                                                 F.col("outlier_count").alias("value"))
     return profile.unionByName(inv).unionByName(dups).unionByName(outliers)

@@ -261,7 +261,7 @@ def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def iqr_outlier_summary(spark: SparkSession, root: str) -> DataFrame:
-    return quality.iqr_outlier_summary(model.sales_enriched(load_star(spark, root)))
+    return quality.sales_outlier_summary(load_star(spark, root))
 
 
 def iqr_outliers(spark: SparkSession, root: str) -> DataFrame:
