@@ -2,7 +2,7 @@
 
 Stock counts are weekly snapshots; stock does not add up over time.  Queries
 that read "every snapshot" keep all dates and repeats, as stated per operator.
-Lookups of the latest sales date are one-row frames joined by broadcast.
+The latest sales date is read once, as a literal that reaches the scan.
 """
 
 from __future__ import annotations
@@ -254,7 +254,7 @@ WHERE i.stock_on_hand < i.reorder_level
 def inventory_latest_counts(inv: DataFrame) -> DataFrame:
     """One count per (store, product, Sunday): the latest landed, then the highest id.
 
-    ``max_by`` is a mergeable aggregate, so repeated and recounted rows are
+    The latest row is a mergeable maximum, so repeated and recounted rows are
     reduced map-side before the shuffle.
     """
     return latest_per_key(inv, ["store_id", "product_id", "date_id"], ["recorded_at", "inventory_id"])

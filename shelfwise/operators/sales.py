@@ -93,17 +93,6 @@ def top_products_by_category_region(sales: DataFrame, products: DataFrame, store
     return top_k(top, ["category", "region", "rnk", "product_name"], limit)
 
 
-TOP_PRODUCTS_BY_CATEGORY_REGION_SQL = """
-WITH g AS (
-  SELECT p.category, st.region, p.product_name, sum(s.revenue) AS revenue
-  FROM fact_sales s JOIN dim_product p ON s.product_id = p.product_id
-  JOIN dim_store st ON s.store_id = st.store_id
-  GROUP BY 1, 2, 3),
-r AS (SELECT *, CAST(rank() OVER (PARTITION BY category, region ORDER BY revenue DESC NULLS LAST) AS INTEGER) AS rnk FROM g)
-SELECT category, region, product_name, revenue, rnk FROM r WHERE rnk <= 5
-"""
-
-
 def abc_classification(sales: DataFrame, a: float = 70, b: float = 90, limit: int | None = None) -> DataFrame:
     """Classify products A/B/C by cumulative share of chain revenue, largest first.
 
@@ -129,18 +118,6 @@ def abc_classification(sales: DataFrame, a: float = 70, b: float = 90, limit: in
     return top_k(classified, [F.col("total_revenue").desc(), "product_id"], limit)
 
 
-ABC_CLASSIFICATION_SQL = f"""
-WITH t AS (SELECT product_id, sum(revenue) AS total_revenue FROM fact_sales
-           WHERE product_id IS NOT NULL GROUP BY 1 HAVING sum(revenue) IS NOT NULL),
-c AS (SELECT product_id, total_revenue,
-             sum(total_revenue) OVER (ORDER BY total_revenue DESC RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
-             sum(total_revenue) OVER () AS grand FROM t)
-SELECT product_id, total_revenue, {ratio('cum * 100', 'grand')} AS cumulative_pct,
-       CASE WHEN cum * 100 <= grand * 70 THEN 'A' WHEN cum * 100 <= grand * 90 THEN 'B' ELSE 'C' END AS abc_class
-FROM c
-"""
-
-
 # ---------------------------------------------------------------- trends
 
 def revenue_moving_avg(sales: DataFrame, rows: int = 7, limit: int | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from starbuilder import make_star, sale
+from starbuilder import D, make_star, sale
 
 from shelfwise.operators import forecast, sales
 from shelfwise.plans import jobs, queries
@@ -23,6 +23,19 @@ def test_abc_shares_count_negative_totals(spark):
         10: (75.0, "B"), 11: (110.0, "C"), 12: (100.0, "C")}
 
 
+def test_top_names_per_category_and_region_share_ranks(spark):
+    products = [(i, name, category, D("10.00"), D("6.00"), D("0.400"), "low", 1) for i, name, category in
+                [(1, "Tea", "Drinks"), (2, "Tea", "Drinks"), (3, "Milk", "Drinks"), (4, "Juice", "Drinks"), (5, "Pen", "Office")]]
+    revenues = [(1, 2, "30.00"), (2, 3, "30.00"), (3, 2, "60.00"), (4, 2, "5.00"), (4, 1, "7.00"), (5, 2, None), (5, 9, "99.00")]
+    star = make_star(spark, [sale(i, "2024-01-01", store, product, revenue=r) for i, (product, store, r) in enumerate(revenues)],
+                     products=products)
+    top = sales.top_products_by_category_region(star.sales, star.products, star.stores, k=2).collect()
+    # both products named Tea count as one, and tie with Milk; store 9 is in no region
+    assert sorted(tuple(r) for r in top if r["revenue"] is not None) == [
+        ("Drinks", "Central", "Juice", D("7.00"), 1), ("Drinks", "North", "Milk", D("60.00"), 1), ("Drinks", "North", "Tea", D("60.00"), 1)]
+    assert [tuple(r) for r in top if r["revenue"] is None] == [("Office", "North", "Pen", None, 1)]
+
+
 @pytest.mark.parametrize("days", [1, 10, 27, 28, 400])
 def test_constant_series_of_any_length_keeps_its_level(days):
     known, coming = np.arange(days) + 19000, np.arange(90) + 19000 + days

@@ -20,8 +20,6 @@ CASES = [
     (q.category_dim, model.CATEGORY_DIM_SQL),
     (q.product_rank_in_store, sales.PRODUCT_RANK_IN_STORE_SQL),
     (q.store_quartiles, sales.STORE_QUARTILES_SQL),
-    (q.top_products_by_category_region, sales.TOP_PRODUCTS_BY_CATEGORY_REGION_SQL),
-    (q.abc_classification, sales.ABC_CLASSIFICATION_SQL),
     (q.revenue_moving_avg, sales.REVENUE_MOVING_AVG_SQL),
     (q.revenue_mom_growth, sales.REVENUE_MOM_GROWTH_SQL),
     (q.store_running_revenue, sales.STORE_RUNNING_REVENUE_SQL),
