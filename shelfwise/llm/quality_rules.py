@@ -6,8 +6,14 @@ small share of good documents is rejected.  With ``n`` labelled good documents l
 the largest count for which a binomial variable of ``n`` draws at the allowed share stays at
 or below ``k`` with a probability within the permitted error; a cutoff that rejects no more
 than ``k`` of them is safe.  ``k`` depends on ``n`` alone, so every higher cutoff is safe as
-well and the most useful one may be taken.  The permitted error is divided by the number of
-rules and strata (Bonferroni), so the guarantee holds for all of them at once.
+well and the most useful one may be taken.
+
+A stratum with too few labels to certify any cutoff of its own takes those certified on the
+labelled documents of all strata pooled.  For these the guarantee is a weaker one: at most
+the allowed share of good documents is rejected over all strata together, mixed as in the
+labels; within one such stratum the share may be higher.  The permitted error is divided by
+the number of rules and strata, the pool counted as one more stratum (Bonferroni), so the
+guarantees hold for all of them at once.
 """
 
 from __future__ import annotations
@@ -94,29 +100,37 @@ def allowed_rejections(n: Column, share: Column, error: Column) -> Column:
 
 def certified_cutoffs(stats: DataFrame, labels: DataFrame, false_rejections: float = FALSE_REJECTIONS,
                       error: float = ERROR) -> DataFrame:
-    """The cutoff of each rule in each stratum: ``stratum, rule, cutoff`` in steps of 1 / GRID.
+    """The cutoffs of each stratum that can certify its own, and of all strata pooled.
 
+    Returns ``pooled, stratum, cutoffs``: a map from rule to cutoff in steps of 1 / GRID, and
+    one row with ``pooled`` set and an empty stratum for those that are not listed.
     ``stats`` has ``doc_id, stratum`` and one column per rule.  Of the safe cutoffs the one
     that best separates the labelled bad from the good is taken, the highest of equals.  A
-    stratum with too few labels for the guarantee, or a rule that catches nothing, has none.
+    rule that catches nothing is not in the map.
     """
     marked = stats.join(labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct(), "doc_id")
     values = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("value")) for r in RULES]))
-    steps = marked.select("stratum", "quality", values.alias("v")).groupBy("stratum", "v.rule", "v.value") \
+    own = marked.select("stratum", "quality", values.alias("v")).groupBy("stratum", "v.rule", "v.value") \
         .agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad"))
-    above = Window.partitionBy("stratum", "rule").orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("stratum", "rule")
-    steps = steps.select("stratum", "rule", "value", F.coalesce(F.sum("good").over(above), F.lit(0)).alias("good_above"),
+    both = F.explode(F.array(F.struct(F.lit(False).alias("pooled"), F.col("stratum")), F.struct(F.lit(True).alias("pooled"), F.lit("").alias("stratum"))))
+    group = ["pooled", "stratum", "rule"]
+    steps = own.select(both.alias("g"), "rule", "value", "good", "bad").groupBy("g.pooled", "g.stratum", "rule", "value") \
+        .agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+    above = Window.partitionBy(*group).orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*group)
+    steps = steps.select(*group, "value", F.coalesce(F.sum("good").over(above), F.lit(0)).alias("good_above"),
                          F.coalesce(F.sum("bad").over(above), F.lit(0)).alias("bad_above"),
                          F.sum("good").over(whole).alias("n_good"), F.sum("bad").over(whole).alias("n_bad"))
     steps = settle(steps)
-    tests = max(1, steps.select("stratum", "rule").distinct().count())
-    groups = steps.select("stratum", "rule", "n_good").distinct().select("stratum", "rule", allowed_rejections(
-        F.col("n_good").cast("int"), F.lit(false_rejections), F.lit(error / tests)).alias("allowed"))
+    tests = max(1, steps.select(*group).distinct().count())
+    groups = steps.select(*group, "n_good").distinct().select(*group, allowed_rejections(
+        F.col("n_good").cast("int"), F.lit(false_rejections), F.lit(error / tests)).alias("allowed")).where("allowed >= 0")
     gain = F.col("bad_above") / F.greatest("n_bad", F.lit(1)) - F.col("good_above") / F.greatest("n_good", F.lit(1))
-    return steps.join(groups, ["stratum", "rule"]).where("good_above <= allowed AND bad_above > 0") \
-        .groupBy("stratum", "rule").agg(F.max(F.struct(gain.alias("gain"), F.col("value").alias("cutoff"))).alias("best")) \
-        .where("best.gain > 0").select("stratum", "rule", "best.cutoff")
+    useful = (F.col("good_above") <= F.col("allowed")) & (F.col("bad_above") > 0) & (gain > 0)
+    best = steps.join(groups, group).groupBy(*group) \
+        .agg(F.max(F.when(useful, F.struct(gain.alias("gain"), F.col("value").alias("cutoff")))).alias("best"))
+    return best.groupBy("pooled", "stratum").agg(F.map_from_entries(F.collect_list(
+        F.when(F.col("best").isNotNull(), F.struct("rule", "best.cutoff")))).alias("cutoffs"))
 
 
 def apply_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **risk: float) -> DataFrame:
@@ -130,10 +144,12 @@ def apply_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **ris
     stats = docs.select("doc_id", F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"),
                         text_counts(F.col("text")).alias("c")).select("doc_id", "stratum", "c.*")
     stats = settle(stats.withColumns({r: F.expr(f"cast(ceil(least({v}, 1) * {GRID}) as int)") for r, v in RULES.items()}))
-    cutoffs = settle(certified_cutoffs(stats, labels, **risk).groupBy("stratum")
-                     .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")))
+    certified = settle(certified_cutoffs(stats, labels, **risk))
+    pooled = certified.where("pooled").select("cutoffs").first()  # a number per rule
+    common = F.create_map(*[F.lit(x) for rule in (pooled["cutoffs"] if pooled else {}).items() for x in rule]).cast("map<string,int>")
+    cutoffs = certified.where("NOT pooled").select("stratum", "cutoffs")
     broken = F.array_compact(F.array(*[F.when(F.col(r) > F.col("cutoffs")[r], F.lit(r)) for r in RULES]))
     return stats.join(cutoffs, "stratum", "left") \
         .withColumn("base_failed", F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words")) \
-        .withColumn("broken", F.when(F.col("cutoffs").isNull(), F.array().cast("array<string>")).otherwise(broken)) \
+        .withColumn("cutoffs", F.coalesce("cutoffs", common)).withColumn("broken", broken) \
         .select("doc_id", *COUNTS, "base_failed", "broken", (~F.col("base_failed") & (F.size("broken") == 0)).alias("kept"))

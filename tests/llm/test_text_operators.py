@@ -103,6 +103,14 @@ def test_cutoffs_need_enough_labels(spark):
     assert broken(400) == ({True}, 100)
 
 
+def test_strata_with_few_labels_take_the_pooled_cutoffs(spark):
+    docs = table(spark, [prose(i, 30) if i % 4 else prose(i, 30).replace(" ", "# ") for i in range(440)])
+    docs = docs.withColumn("lang", F.when(F.col("doc_id") < 400, "en").when(F.col("doc_id") < 420, "de"))  # the last have none
+    labels = docs.where("doc_id < 420").select("doc_id", F.when(F.col("doc_id") % 4 == 0, 0).otherwise(1).alias("quality"))
+    rows = quality_rules.apply_rules(docs, labels, false_rejections=0.05).collect()
+    assert {r["doc_id"] for r in rows if r["broken"]} == set(range(0, 440, 4))
+
+
 # ---------------------------------------------------------------- lines and passages
 
 def test_recurring_template_lines_are_dropped(spark):
