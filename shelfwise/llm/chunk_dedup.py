@@ -3,11 +3,14 @@
 A gear rolling hash over a text's bytes decides where chunks end, so cuts depend on the
 bytes just before them alone: text inserted earlier shifts the chunks but does not change
 them.  Chunks are compared by digest over the whole corpus.  The first document with a
-chunk owns it; elsewhere runs of repeated chunks that add up to a passage are removed.
+chunk owns it.  Elsewhere each run of repeated chunks is an anchor: its ends move outwards,
+byte by byte, as far as the text equals the owner's text around the same chunk.  What is
+then long enough for a passage is removed.
 """
 
 from __future__ import annotations
 
+import os
 import random
 from collections.abc import Iterator
 
@@ -17,15 +20,18 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.tables import row_key
+from shelfwise.llm.tables import row_key, settle
 
 #: A chunk ends where so many low bits of the rolling hash are zero: every 32 bytes on average.
 CUT_BITS = 5
 MIN_CHUNK, MAX_CHUNK = 16, 4096
-#: Shortest run of repeated chunks, in bytes, that counts as a repeated passage.
+#: Shortest repeated passage in bytes, its ends included.
 MIN_PASSAGE = 120
 #: Bytes that the rolling hash looks back on.
 REACH = 32
+#: Bytes compared on each side of an anchor.  Equal texts are cut alike soon after they begin
+#: to agree, so that more than a few chunks beyond an anchor are hardly ever equal.
+MARGIN = 1024
 
 _draw = random.Random(5)
 GEAR = np.array([_draw.getrandbits(32) for _ in range(256)], np.uint32)
@@ -80,12 +86,62 @@ def chunks(docs: DataFrame) -> DataFrame:
         .mapInPandas(_chunks, f"doc_id {kind}, row long, start int, end int, digest long")
 
 
-def passages(starts: list[int], ends: list[int], shortest: int = MIN_PASSAGE) -> list[tuple[int, int]]:
-    """Runs of adjoining chunks of at least ``shortest`` bytes."""
+def _anchor_ends(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Both ends of each run of adjoining chunks, and how many bytes lie between it and the next run."""
+    for part in parts:
+        found = []
+        for row, chunks in zip(part["row"], part["chunks"]):
+            runs: list[list[dict]] = []
+            for chunk in sorted(chunks, key=lambda c: c["start"]):
+                if runs and runs[-1][1]["end"] == chunk["start"]:
+                    runs[-1][1] = chunk
+                else:
+                    runs.append([chunk, chunk])
+            for i, (first, last) in enumerate(runs):
+                before = first["start"] - (runs[i - 1][1]["end"] if i else 0)
+                after = runs[i + 1][0]["start"] - last["end"] if i + 1 < len(runs) else MARGIN
+                found += [(row, first["start"], last["end"], c["digest"], c["owner"], side, min(room, MARGIN))
+                          for c, side, room in ((first, -1, before), (last, 1, after))]
+        yield pd.DataFrame(found, columns=["row", "start", "end", "digest", "owner", "side", "room"])
+
+
+def _surroundings(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The bytes before (side -1) or after (side 1) the wanted chunks of their owners."""
+    for part in parts:
+        found = []
+        for text, wanted in zip(part["text"], part["wanted"]):
+            data = (text or "").encode("utf-8", "replace")
+            own, places = cut_points(data), {}
+            for begin, end in zip([0, *own[:-1]], own):
+                places.setdefault(int(np.uint64(xxhash.xxh3_64_intdigest(data[begin:end])).astype(np.int64)), (begin, end))
+            for w in wanted:
+                if w["digest"] in places:
+                    begin, end = places[w["digest"]]
+                    found.append((w["digest"], w["side"], data[max(0, begin - w["room"]):begin] if w["side"] < 0 else data[end:end + w["room"]]))
+        yield pd.DataFrame(found, columns=["digest", "side", "around"])
+
+
+def passages(data: bytes, ends: list[dict], shortest: int = MIN_PASSAGE) -> list[tuple[int, int]]:
+    """Repeated passages of at least ``shortest`` bytes: anchors, extended by what is equal ``around`` them."""
+    reached: dict[tuple[int, int], list[int]] = {}
+    for e in ends:
+        start, end, around = e["start"], e["end"], e["around"] or b""
+        span = reached.setdefault((start, end), [start, end])
+        if e["side"] < 0:
+            own = data[max(0, start - len(around)):start]
+            at = start - len(os.path.commonprefix([own[::-1], around[::-1]]))
+            while data[at] & 0xC0 == 0x80:  # whole characters only
+                at += 1
+            span[0] = min(span[0], at)
+        else:
+            at = end + len(os.path.commonprefix([data[end:end + len(around)], around]))
+            while at < len(data) and data[at] & 0xC0 == 0x80:
+                at -= 1
+            span[1] = max(span[1], at)
     runs: list[list[int]] = []
-    for start, end in sorted(zip(starts, ends)):
-        if runs and runs[-1][1] == start:
-            runs[-1][1] = end
+    for start, end in sorted(reached.values()):
+        if runs and start <= runs[-1][1]:
+            runs[-1][1] = max(end, runs[-1][1])
         else:
             runs.append([start, end])
     return [(start, end) for start, end in runs if end - start >= shortest]
@@ -99,23 +155,34 @@ def drop_repeated_passages(docs: DataFrame, shortest: int = MIN_PASSAGE) -> Data
     ``start, end`` in bytes of the old text (NULL if none).  A NULL or empty text stays as
     it is; rows equal in doc_id are taken for one document.
 
-    Digests have 64 bits.  Two different chunks may share one in a very large corpus, but a
-    passage needs several such chunks in a row.
+    A passage is found if at least one whole chunk lies in it.  Digests have 64 bits; two
+    different chunks may share one in a very large corpus, but the text around them differs,
+    so that they hardly ever reach the length of a passage.
     """
     every = chunks(docs)
     shared = every.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")) \
         .where("owner <> last").select("digest", "owner")
-    repeated = every.join(shared, "digest").where("doc_id <> owner") \
-        .groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("_chunks")) \
-        .select(F.col("row").alias("_row"), F.col("_chunks.start").alias("_starts"), F.col("_chunks.end").alias("_ends"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    ends = settle(every.join(shared, "digest").where("doc_id <> owner")
+                  .groupBy("row").agg(F.collect_set(F.struct("start", "end", "digest", "owner")).alias("chunks"))
+                  .mapInPandas(_anchor_ends, f"row long, start int, end int, digest long, owner {kind}, side int, room int"))
+    wanted = ends.where("room > 0").groupBy("owner", "digest", "side").agg(F.max("room").alias("room")) \
+        .groupBy("owner").agg(F.collect_list(F.struct("digest", "side", "room")).alias("wanted"))
+    around = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("owner")).select("text", "wanted") \
+        .mapInPandas(_surroundings, "digest long, side int, around binary").dropDuplicates(["digest", "side"])
+    repeated = ends.join(around, ["digest", "side"], "left") \
+        .withColumn("around", F.expr("CASE WHEN side > 0 THEN substring(around, 1, room) "
+                                     "ELSE substring(around, greatest(1, octet_length(around) - room + 1), room) END")) \
+        .groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("start", "end", "side", "around")).alias("_ends"))
 
     @F.pandas_udf("struct<text:string,removed:array<struct<start:int,end:int>>>")
-    def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
         kept, removed = [], []
-        for text, s, e in zip(texts, starts, ends):
-            runs = passages(s, e, shortest) if s is not None else []
+        for text, anchored in zip(texts, found):
+            data = text.encode("utf-8", "replace") if anchored is not None else b""
+            runs = passages(data, anchored, shortest) if anchored is not None else []
             if runs:
-                data, last, parts = text.encode("utf-8", "replace"), 0, []
+                last, parts = 0, []
                 for start, end in runs:
                     parts.append(data[last:start])
                     last = end
@@ -126,5 +193,5 @@ def drop_repeated_passages(docs: DataFrame, shortest: int = MIN_PASSAGE) -> Data
 
     plain = docs.drop("removed")
     return plain.withColumn("_row", row_key("doc_id", "text")).join(repeated, "_row", "left") \
-        .withColumn("_cut", cut("text", "_starts", "_ends")) \
+        .withColumn("_cut", cut("text", "_ends")) \
         .withColumn("text", F.col("_cut.text")).withColumn("removed", F.col("_cut.removed")).select(*plain.columns, "removed")

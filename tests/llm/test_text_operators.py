@@ -135,6 +135,15 @@ def test_repeated_passage_stays_in_the_first_document_only(spark):
     assert [got[3 + i]["text"] for i in range(len(ODD))] == ODD
 
 
+def test_repeated_passages_go_whole_with_their_ends(spark):
+    passages = [prose(1000 + i, 51) for i in range(40)]
+    first = [f"{prose(i, 30)} é{p}é {prose(i + 100, 30)}" for i, p in enumerate(passages)]
+    later = [f"{prose(i + 200, 30)} è{p}è {prose(i + 300, 30)}" for i, p in enumerate(passages)]
+    got = {r["doc_id"]: r["text"] for r in chunk_dedup.drop_repeated_passages(table(spark, first + later)).collect()}
+    assert [got[i] for i in range(40)] == first
+    assert [got[40 + i] for i in range(40)] == [t.replace(p, "") for t, p in zip(later, passages)]
+
+
 def test_chunks_cover_the_text_and_resist_insertions():
     data = prose(9, 900).encode()
     ends = chunk_dedup.cut_points(data)
