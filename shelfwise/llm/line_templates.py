@@ -6,8 +6,11 @@ are cut into STRETCHES by position; lines of one leaf that agree in all stretche
 are instances of one template, with that stretch as a variable field.  A template found in
 many documents is boilerplate, and its lines are dropped.
 
-A document of which most words lie in recurring lines is a copy of others rather than a text
-with boilerplate around it.  It stays as it is, for the near-duplicate step to judge.
+A document whose lines recur together in one other document of about the same length is a
+copy rather than a text with boilerplate around it.  It stays as it is, for the near-duplicate
+step to judge; else a text with many copies would vanish from all of them.  To find such a
+document, each template names two of those that it lies in, the first and last by a hash:
+templates that lie in the same documents name the same ones.
 """
 
 from __future__ import annotations
@@ -24,8 +27,10 @@ STRETCHES = 1 << STRETCH_BITS
 MIN_TOKENS = 5
 #: A template found in so many documents is boilerplate.
 MIN_DOCUMENTS = 10
-#: Largest percentage of a document's words that may be dropped.
-MAX_PERCENT = 50
+#: Percentage of its words, and of the other's, that a copy has in common with one other document.
+COPY_PERCENT = 90
+#: Low bits of a document's name that hold its number of words.
+SIZE_BITS = 20
 
 
 def template_keys(tokens: Column) -> Column:
@@ -48,15 +53,41 @@ def _lines(text: Column) -> Column:
         F.size(tokens).alias("words"), template_keys(tokens).alias("keys"))))
 
 
+def _all_words(lines: Column) -> Column:
+    return F.coalesce(F.aggregate(lines, F.lit(0), lambda n, x: n + x["words"]), F.lit(0))
+
+
+def _name(row: Column, words: Column) -> Column:
+    """A document's name: a hash, with its number of words in the low bits."""
+    return F.shiftleft(F.shiftright(F.xxhash64(row), SIZE_BITS), SIZE_BITS) + F.least(words, F.lit((1 << SIZE_BITS) - 1))
+
+
 def recurring_templates(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """Keys of the templates that lie in at least ``min_documents`` rows of ``docs``."""
-    keys = F.array_distinct(F.flatten(F.transform(_lines(F.col("text")), lambda line: line["keys"])))
-    return docs.select(F.explode_outer(keys).alias("key")).where("key IS NOT NULL").groupBy("key").count() \
-        .where(F.col("count") >= min_documents).select("key")
+    """Templates that lie in at least ``min_documents`` rows of ``docs``, not all of them equal.
+
+    Returns ``key, first, last``; the latter are the names of two documents with the template.
+    """
+    lines = docs.select(row_key("doc_id", "text").alias("row"), _lines(F.col("text")).alias("lines"))
+    keys = F.array_distinct(F.flatten(F.transform("lines", lambda line: line["keys"])))
+    return lines.select(_name(F.col("row"), _all_words(F.col("lines"))).alias("name"), F.explode_outer(keys).alias("key")) \
+        .where("key IS NOT NULL").groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("name").alias("first"), F.max("name").alias("last")) \
+        .where((F.col("n") >= min_documents) & (F.col("first") < F.col("last"))).select("key", "first", "last")
+
+
+def _is_copy(found: Column, name: Column, words: Column, percent: int) -> Column:
+    """Whether one other document has so much of the ``found`` lines that either is a copy."""
+    def common(other: Column) -> Column:
+        lines = F.array_distinct(F.transform(F.filter(found, lambda x: (x["first"] == other) | (x["last"] == other)),
+                                             lambda x: F.struct(x["line"], x["words"])))
+        return F.aggregate(lines, F.lit(0), lambda n, x: n + x["words"])
+
+    others = F.array_distinct(F.concat(F.transform(found, lambda x: x["first"]), F.transform(found, lambda x: x["last"])))
+    return F.exists(others, lambda other: (other != name) & (
+        100 * common(other) >= percent * F.greatest(words, other.bitwiseAND(F.lit((1 << SIZE_BITS) - 1)))))
 
 
-def drop_template_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, max_percent: int = MAX_PERCENT) -> DataFrame:
-    """All documents with their recurring template lines removed.
+def drop_template_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, copy_percent: int = COPY_PERCENT) -> DataFrame:
+    """All documents with their recurring template lines removed; copies of others stay whole.
 
     ``docs`` needs ``doc_id`` and ``text``; all columns are kept, and ``dropped_lines`` is
     added (a column of that name is replaced).  The other lines keep their text and order.
@@ -65,12 +96,13 @@ def drop_template_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, max
     known = small_or_shuffled(recurring_templates(docs, min_documents))
     # each line carries its document's name, number of words and own place
     lines = docs.select(row_key("doc_id", "text").alias("_row"), _lines(F.col("text")).alias("lines")) \
-        .select("_row", F.posexplode_outer("lines").alias("line", "l"),
-                F.coalesce(F.aggregate("lines", F.lit(0), lambda n, x: n + x["words"]), F.lit(0)).alias("all_words"))
+        .select("_row", F.posexplode_outer("lines").alias("line", "l"), _all_words(F.col("lines")).alias("all_words"))
     found = lines.select("_row", "all_words", "line", "l.words", F.explode_outer("l.keys").alias("key")).where("key IS NOT NULL") \
-        .join(known, "key").groupBy("_row", "all_words").agg(F.collect_set(F.struct("line", "words")).alias("found")) \
-        .where(100 * F.aggregate("found", F.lit(0), lambda n, x: n + x["words"]) <= max_percent * F.col("all_words")) \
-        .select("_row", F.col("found.line").alias("_dropped"))
+        .join(known, "key").groupBy("_row", "all_words").agg(F.collect_set(F.struct("line", "words", "first", "last")).alias("found")) \
+        .withColumn("dropped", F.array_distinct(F.transform("found", lambda x: F.struct(x["line"], x["words"])))) \
+        .where((100 * F.aggregate("dropped", F.lit(0), lambda n, x: n + x["words"]) < copy_percent * F.col("all_words"))
+               | ~_is_copy(F.col("found"), _name(F.col("_row"), F.col("all_words")), F.col("all_words"), copy_percent)) \
+        .select("_row", F.col("dropped.line").alias("_dropped"))
     kept = F.array_join(let(F.split("text", "\n"), lambda every: F.filter(every, lambda _, i: ~F.array_contains("_dropped", i))), "\n")
     plain = docs.drop("dropped_lines")
     return plain.withColumn("_row", row_key("doc_id", "text")).join(found, "_row", "left") \

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -125,6 +126,14 @@ def test_recurring_template_lines_are_dropped(spark):
     assert [got[24 + i][0] for i in range(len(ODD))] == ODD
 
 
+def test_only_copies_keep_their_recurring_lines(spark):
+    notices = [prose(600 + k, 12) for k in range(8)]
+    mixed = ["\n".join([prose(i, 5), *some]) for i, some in enumerate([*combinations(notices, 5)][::2])][:24]  # mostly notices
+    copies = ["\n".join(prose(k, 15) for k in range(500, 504))] * 12
+    got = {r["doc_id"]: r["text"] for r in line_templates.drop_template_lines(table(spark, [*mixed, *copies])).collect()}
+    assert [got[i] for i in range(36)] == [*(prose(i, 5) for i in range(24)), *copies]
+
+
 def test_repeated_passage_stays_in_the_first_document_only(spark):
     passage = prose(77, 80)
     texts = [f"{prose(1, 40)} {passage} {prose(2, 40)}", f"{prose(3, 11)} {passage} {prose(4, 5)}", prose(5, 90), *ODD]
