@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.html_examples import EXAMPLES
 
-#: Elements whose content is never text of the page.
-SILENT = "script|style|noscript|template|svg|head|title|textarea|select|button|iframe|object|math"
+#: Elements whose content is never text of the page.  Raw ones hold no tags and reach to the end of the page
+#: if they are not closed; of the others only the tag is skipped then.
+RAW = "script|style|title|textarea|iframe"
+SILENT = "noscript|template|svg|select|button|object|math"
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
 FURNITURE = frozenset("nav header footer aside form menu dialog".split())
@@ -30,12 +32,13 @@ FURNITURE_NAMES = frozenset("ad ads advert adverts advertisement advertising ban
                             "breadcrumbs sidebar footer header masthead cookie cookies consent notice notices alert gdpr popup modal "
                             "newsletter subscribe signup login search comment comments reply replies discussion disqus respond social "
                             "share sharing related recommended widget toolbar pagination copyright legal".split())
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements without content of their own; all that a head may hold is silent or void itself.
+VOID = frozenset("area base br col embed head hr img input link meta param source track wbr".split())
 #: Elements that end where one of the same kind, or their parent, begins or ends.
 OPEN_ENDED = frozenset("p li dt dd tr td th option".split())
 
 _TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SILENT})\b[^>]*+(?:>.*?(?:</\1\s*>|\Z)|\Z)|<[!?][^>]*+(?:>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<(?:svg|math)\b[^>]*/>|<({RAW})\b[^>]*+(?:>.*?(?:</\1\s*>|\Z)|\Z)|<({SILENT})\b[^>]*+>.*?</\2\s*>|<[!?][^>]*+(?:>|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)|</?[a-zA-Z][^>]*+(?:>|\Z)""", re.S | re.I)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _NAME_PARTS = re.compile(r"[a-z]+")
@@ -83,15 +86,15 @@ def blocks(html: str) -> list[Block]:
         if match.start() > last:
             add(html[last:match.start()])
         last = match.end()
-        name = (match[3] or "").lower()
+        name = (match[4] or "").lower()
         if name == "a":
-            in_link = not match[2]
+            in_link = not match[3]
         elif name == "br":
             parts.append(" ")
         if not name or name in INLINE or name == "br":
             continue
         close()
-        if match[2]:
+        if match[3]:
             for depth in range(len(opened) - 1, 0, -1):
                 if opened[depth][0] == name:
                     del opened[depth:]
@@ -100,7 +103,7 @@ def blocks(html: str) -> list[Block]:
             if name in OPEN_ENDED and opened[-1][0] == name:
                 opened.pop()
             _, article, furniture, named = opened[-1]
-            names = {part for value in _NAMED.findall(match[4]) for part in _NAME_PARTS.findall("".join(value).lower())}
+            names = {part for value in _NAMED.findall(match[5]) for part in _NAME_PARTS.findall("".join(value).lower())}
             inside = article or name in ("article", "main")
             opened.append((name, inside, furniture or name in FURNITURE and not (name == "header" and article), named or bool(names & FURNITURE_NAMES)))
     if last < len(html):
