@@ -62,6 +62,15 @@ class Kind:
 
 _LOCAL = "[A-Za-z0-9._%+-]"
 _BYTE = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+#: Length of account numbers by country.
+_ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST",
+    26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU"}
+#: An account number ends at its country's length, whatever follows; of other countries it goes on as far as it can.
+_ACCOUNT = "|".join([*(f"(?:{c})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}(?![A-Za-z0-9])" for n, c in _ACCOUNT_LENGTHS.items()),
+                     "[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])"])
 KINDS = (
     Kind("email", "@", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
          lambda t: F.lit(True), 0.9, "mail|contact|write", True),
@@ -73,7 +82,7 @@ KINDS = (
          lambda t: F.length(_digits(t)).between(8, 15), 0.6, "phone|call|tel|mobile", True),
     Kind("short_card", "[0-9]([ -]?[0-9]){12}", "[0-9](?:[ -]?[0-9])++",
          lambda t: let(_digits(t), lambda d: F.length(d).between(13, 15) & passes_luhn(d)), 0.3, "card|visa|amex|credit|pay"),
-    Kind("account", "[A-Z]{2}[0-9]{2}", "(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
+    Kind("account", "[A-Z]{2}[0-9]{2}", f"(?<![A-Za-z0-9])(?:{_ACCOUNT})",
          passes_mod97, 0.8, "iban|account|bank|konto|compte|cuenta"),
     Kind("secret", "[0-9A-Fa-f]{32}", "(?<![0-9A-Za-z])[0-9A-Fa-f]{32,128}+(?![0-9A-Za-z])",
          lambda t: t.rlike("[0-9]") & t.rlike("[A-Fa-f]"), 0.3, "token|key|secret|password|auth"),
