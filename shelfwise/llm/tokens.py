@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-import base64
 import os
 from collections.abc import Callable
 
-import tiktoken
+from tokenizers import Tokenizer
 
-#: The split pattern that belongs to the byte-level vocabulary.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-VOCABULARY = "byte_bpe_50k.tiktoken"
+VOCABULARY = "byte_bpe_50k.json"
 
 
 def encoder(path: str) -> Callable[[str], list[int]]:
     """The function from a text to its ids, for a vocabulary file or the default one in a folder.
 
-    Names of special tokens in a text are ordinary text.
+    The name of a special token in a text becomes that token; none are added.
     """
-    with open(os.path.join(path, VOCABULARY) if os.path.isdir(path) else path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    tokenizer = Tokenizer.from_file(os.path.join(path, VOCABULARY) if os.path.isdir(path) else path)
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
