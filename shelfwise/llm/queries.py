@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import (chunk_dedup, decontamination, html_text, line_templates, packing, personal_data,
                            quality_model, quality_rules, shuffling, simhash)
+from shelfwise.session import work_path
 
 SHARDS = 24
 
@@ -58,12 +59,12 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Shard and place of every document after a global shuffle into shards of equal row counts."""
-    records = _read(spark, folder, "documents").select(
+    """Shuffle whole documents into shards of equal row counts, write these, and list what they hold."""
+    path = work_path(spark, "shards", unique=True)
+    shuffling.write_shards(_read(spark, folder, "documents"), path, SHARDS)
+    return spark.read.parquet(path).select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
-        F.coalesce(F.crc32("text"), F.lit(0)).alias("text_crc32"))
-    return shuffling.shuffled(records, SHARDS).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+        F.coalesce(F.crc32("text"), F.lit(0)).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

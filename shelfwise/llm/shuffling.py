@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.tables import settle
+from shelfwise.session import work_path
 
 BUCKET_BYTES = 64 << 20
 SEED = 20240229
@@ -32,8 +33,11 @@ def shuffled(records: DataFrame, shards: int, size: str = "size", seed: int = SE
     total = records.agg(F.sum(size)).first()[0] or 0
     buckets = max(shards, math.ceil(total / bucket_bytes))
     record = F.struct(*[F.col(f"`{c}`") for c in records.columns])
-    scattered = settle(records.select(record.alias("record"), F.monotonically_increasing_id().alias("nth"))
-                       .select("record", F.pmod(F.xxhash64(F.lit(seed), "nth"), F.lit(buckets)).alias("bucket"), F.xxhash64("nth", F.lit(seed)).alias("nth")))
+    path = work_path(records.sparkSession, "scattered", unique=True)
+    records.select(record.alias("record"), F.monotonically_increasing_id().alias("nth")) \
+        .select("record", F.pmod(F.xxhash64(F.lit(seed), "nth"), F.lit(buckets)).alias("bucket"), F.xxhash64("nth", F.lit(seed)).alias("nth")) \
+        .write.parquet(path)  # smaller than a checkpoint, which does not compress whole texts
+    scattered = records.sparkSession.read.parquet(path)
     # one row per bucket
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = settle(scattered.groupBy("bucket").agg(F.count(F.lit(1)).alias("rows"))
@@ -48,7 +52,10 @@ def shuffled(records: DataFrame, shards: int, size: str = "size", seed: int = SE
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, seed: int = SEED) -> None:
-    """Write whole documents as one folder per shard, in shuffled order within it."""
+    """Write whole documents as one folder per shard; ``slot`` orders them across its files.
+
+    A bucket is a stretch of the order, so each task writes to the few shards it touches.
+    """
     sized = docs.withColumn("_size", F.coalesce(F.octet_length("text"), F.lit(0)) + 8)
-    shuffled(sized, shards, "_size", seed).drop("_size").repartitionByRange("shard", "slot") \
+    shuffled(sized, shards, "_size", seed).drop("_size") \
         .sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
