@@ -4,7 +4,8 @@ Lines are parsed by a tree of fixed depth: by their number of tokens, then by th
 tokens.  Tokens with digits are variable fields from the start.  The tokens after the lead
 are cut into STRETCHES by position; lines of one leaf that agree in all stretches but one
 are instances of one template, with that stretch as a variable field.  A template found in
-many documents is boilerplate, and its lines are dropped.
+many documents is boilerplate, and its lines are dropped.  Lines of few tokens have no variable
+field, not even for digits: they recur only if they are equal.
 
 A document whose lines recur together in one other document of about the same length is a
 copy rather than a text with boilerplate around it.  It stays as it is, for the near-duplicate
@@ -23,7 +24,7 @@ from shelfwise.llm.tables import let, row_key, small_or_shuffled, words_of
 LEADING_TOKENS = 3
 STRETCH_BITS = 2
 STRETCHES = 1 << STRETCH_BITS
-#: Lines with fewer tokens are never templates; short sentences recur by chance.
+#: Lines with fewer tokens recur only as a whole.
 MIN_TOKENS = 5
 #: A template found in so many documents is boilerplate.
 MIN_DOCUMENTS = 10
@@ -34,7 +35,7 @@ SIZE_BITS = 20
 
 
 def template_keys(tokens: Column) -> Column:
-    """One key per template that a line of these tokens can be an instance of; none for short lines."""
+    """One key per template that a line of these tokens can be an instance of; short lines have none."""
     def cut(j: int) -> Column:
         return F.shiftright((F.size(tokens) - LEADING_TOKENS) * j, STRETCH_BITS) + LEADING_TOKENS + 1
 
@@ -49,8 +50,9 @@ def _lines(text: Column) -> Column:
     """The lines of a text as structs of their number of words and their template keys."""
     text = F.coalesce(text, F.lit(""))
     masked = F.when(text.rlike("[0-9]"), F.regexp_replace(text, r"(?<!\S)[^\s0-9]*+[0-9]\S*+", "0")).otherwise(text)
-    return F.transform(F.split(masked, "\n"), lambda line: let(words_of(line), lambda tokens: F.struct(
-        F.size(tokens).alias("words"), template_keys(tokens).alias("keys"))))
+    return let(F.split(text, "\n"), lambda plain: F.transform(F.split(masked, "\n"), lambda line, i: let(words_of(line), lambda tokens: F.struct(
+        F.size(tokens).alias("words"), F.when(F.size(tokens).between(1, MIN_TOKENS - 1), F.array(
+            F.xxhash64(F.size(tokens), F.array_join(words_of(F.get(plain, i)), " ")))).otherwise(template_keys(tokens)).alias("keys")))))
 
 
 def _all_words(lines: Column) -> Column:
@@ -69,7 +71,8 @@ def recurring_templates(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
     """
     lines = docs.select(row_key("doc_id", "text").alias("row"), _lines(F.col("text")).alias("lines"))
     keys = F.array_distinct(F.flatten(F.transform("lines", lambda line: line["keys"])))
-    return lines.select(_name(F.col("row"), _all_words(F.col("lines"))).alias("name"), F.explode_outer(keys).alias("key")) \
+    return lines.select(_name(F.col("row"), _all_words(F.col("lines"))).alias("name"), keys.alias("keys")) \
+        .select("name", F.explode_outer("keys").alias("key")) \
         .where("key IS NOT NULL").groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("name").alias("first"), F.max("name").alias("last")) \
         .where((F.col("n") >= min_documents) & (F.col("first") < F.col("last"))).select("key", "first", "last")
 
@@ -96,7 +99,8 @@ def drop_template_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, cop
     known = small_or_shuffled(recurring_templates(docs, min_documents))
     # each line carries its document's name, number of words and own place
     lines = docs.select(row_key("doc_id", "text").alias("_row"), _lines(F.col("text")).alias("lines")) \
-        .select("_row", F.posexplode_outer("lines").alias("line", "l"), _all_words(F.col("lines")).alias("all_words"))
+        .select("_row", "lines", _all_words(F.col("lines")).alias("all_words")) \
+        .select("_row", "all_words", F.posexplode_outer("lines").alias("line", "l"))
     found = lines.select("_row", "all_words", "line", "l.words", F.explode_outer("l.keys").alias("key")).where("key IS NOT NULL") \
         .join(known, "key").groupBy("_row", "all_words").agg(F.collect_set(F.struct("line", "words", "first", "last")).alias("found")) \
         .withColumn("dropped", F.array_distinct(F.transform("found", lambda x: F.struct(x["line"], x["words"])))) \
