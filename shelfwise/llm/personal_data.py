@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.spans import match_spans, searchable
 from shelfwise.llm.tables import let
 
 THRESHOLD = 0.5
@@ -88,28 +89,20 @@ KINDS = (
          lambda t: t.rlike("[0-9]") & t.rlike("[A-Fa-f]"), 0.3, "token|key|secret|password|auth"),
 )
 
-_MARK = "\ue000"
-
 
 def _spans(text: Column, kind: Kind) -> Column:
-    """Confirmed spans of one kind; ``text`` is free of the mark that is put around matches."""
+    """Confirmed spans of one kind with their scores."""
     nothing = F.array().cast("array<struct<start:int,end:int,text:string,score:double>>")
-    parts = F.split(F.regexp_replace(text, f"({kind.pattern})", f"{_MARK}$1{_MARK}"), _MARK)  # odd places match
-
-    def scored(found: Column) -> Column:
-        ends = F.aggregate(found, F.array().cast("array<int>"), lambda ends, p: F.concat(
-            ends, F.array(F.coalesce(F.get(ends, F.size(ends) - 1), F.lit(0)) + F.length(p))))
-        return let(ends, lambda end: F.transform(
-            F.filter(F.sequence(F.lit(0), F.size(found) - 1), lambda i: (i % 2 == 1) & F.coalesce(kind.confirmed(F.get(found, i)), F.lit(False))),
-            lambda i: let(F.lower(F.substring(F.get(found, i - 1), -CONTEXT_CHARS, CONTEXT_CHARS)), lambda before: F.struct(
-                F.get(end, i - 1).alias("start"), F.get(end, i).alias("end"), F.get(found, i).alias("text"),
-                F.least(F.lit(1.0), F.lit(kind.score) + F.when(before.rlike(rf"\b({kind.raising})"), CONTEXT_WEIGHT).otherwise(0.0)
-                        - F.when(before.rlike(rf"\b({LOWERING_WORDS})\b"), CONTEXT_WEIGHT).otherwise(0.0)).alias("score")))))
 
-    def reported(spans: Column) -> Column:
-        return spans if kind.certain else F.filter(spans, lambda s: s["score"] >= THRESHOLD)
+    def scored(span: Column) -> Column:
+        return let(F.lower(span["before"]), lambda before: F.struct(
+            span["start"].alias("start"), span["end"].alias("end"), span["text"].alias("text"),
+            F.least(F.lit(1.0), F.lit(kind.score) + F.when(before.rlike(rf"\b({kind.raising})"), CONTEXT_WEIGHT).otherwise(0.0)
+                    - F.when(before.rlike(rf"\b({LOWERING_WORDS})\b"), CONTEXT_WEIGHT).otherwise(0.0)).alias("score")))
 
-    return F.when(text.rlike(kind.hint), reported(let(parts, scored))).otherwise(nothing)
+    spans = F.transform(match_spans(text, kind.pattern, kind.confirmed, CONTEXT_CHARS), scored)
+    reported = spans if kind.certain else F.filter(spans, lambda s: s["score"] >= THRESHOLD)
+    return F.when(text.rlike(kind.hint), reported).otherwise(nothing)
 
 
 def _named(kind: str) -> Callable[[Column], Column]:
@@ -124,7 +117,5 @@ def personal_data(docs: DataFrame, text: str = "text", name: str = "found") -> D
     of KINDS, then by start; those of different kinds may overlap.  NULL and empty texts
     have none.
     """
-    whole = F.coalesce(F.col(text), F.lit(""))
-    clean = F.when(F.instr(whole, _MARK) > 0, F.translate(whole, _MARK, "\ue001")).otherwise(whole)
-    return docs.withColumn(name, let(clean, lambda t: F.concat(*[
+    return docs.withColumn(name, let(searchable(F.col(text)), lambda t: F.concat(*[
         F.transform(_spans(t, kind), _named(kind.name)) for kind in KINDS])))

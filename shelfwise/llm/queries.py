@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import (chunk_dedup, decontamination, html_text, line_templates, packing, personal_data,
-                           quality_model, quality_rules, shuffling, simhash)
+                           quality_model, quality_rules, secret_ledger, shuffling, simhash)
 from shelfwise.session import work_path
 
 SHARDS = 24
@@ -94,3 +94,20 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.pack(_read(spark, folder, "documents"))
     return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
                          F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the secrets in every document, found through a new ledger."""
+    base = ["assign", "access", "hex"]
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    found = secret_ledger.scan_versions(docs, work_path(spark, "secret_ledger", unique=True))
+    return found.select("doc_id", *[of(kind) for kind in base],
+                        F.sha2(joined(F.filter("found", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
+                        joined(F.col("found")).alias("spans"))

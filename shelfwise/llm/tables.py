@@ -38,6 +38,14 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")
 
 
+def unused_name(frame: DataFrame, name: str) -> str:
+    """A column name that the table does not have yet, whatever it calls its own."""
+    taken = {c.lower() for c in frame.columns}
+    while f"_{name}" in taken:
+        name = f"_{name}"
+    return f"_{name}"
+
+
 def row_key(*columns: str) -> Column:
     """A 64-bit name of a row by its content: equal rows share it and are treated alike."""
     return F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in columns])
