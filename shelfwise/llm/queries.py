@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import (chunk_dedup, decontamination, html_text, line_templates, packing, personal_data,
+from shelfwise.llm import (chunk_dedup, decontamination, html_text, line_templates, packing, personal_data, phrases,
                            quality_model, quality_rules, secret_ledger, shuffling, simhash)
 from shelfwise.session import work_path
 
@@ -111,3 +111,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *[of(kind) for kind in base],
                         F.sha2(joined(F.filter("found", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
                         joined(F.col("found")).alias("spans"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words keep together most."""
+    return phrases.collocations(_read(spark, folder, "documents"))
