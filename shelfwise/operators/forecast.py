@@ -266,6 +266,30 @@ def future_forecast(series: DataFrame, keys: Sequence[str] = ("category",), days
     return seasonal_forecast(holdout_split(series, keys, horizon=0), keys, days, interval, predict)
 
 
+# ---------------------------------------------------------------- forecasts that add up
+
+def store_series(sales: DataFrame, stores: DataFrame) -> DataFrame:
+    """Daily revenue per known store from its first day to the last day of all: ``store_id, date_id, revenue``.
+
+    A day without lines is 0; one whose revenues are all unknown is NULL.
+    """
+    daily = sales.groupBy("store_id", "date_id").agg(F.sum("revenue").alias("revenue")).join(stores.select("store_id"), "store_id")
+    last = daily.agg(F.max("date_id")).first()[0]
+    days = daily.groupBy("store_id").agg(F.min("date_id").alias("first")).select(
+        "store_id", F.explode(F.sequence("first", F.lit(last).cast("date"))).alias("date_id"))
+    return days.join(daily.withColumn("_has_lines", F.lit(True)), ["store_id", "date_id"], "left").select(
+        "store_id", "date_id", F.when(F.col("_has_lines"), F.col("revenue")).otherwise(F.lit(0).cast("decimal(28,2)")).alias("revenue"))
+
+
+def all_levels(forecasts: DataFrame, stores: DataFrame) -> DataFrame:
+    """Store forecasts with those of their regions and the chain, which are the sums of their stores."""
+    by_store = forecasts.join(stores.select("store_id", "region"), "store_id").select("region", "store_id", "date_id", "forecast_revenue")
+    levels = by_store.groupingSets([[F.col("region"), F.col("store_id"), F.col("date_id")], [F.col("region"), F.col("date_id")], [F.col("date_id")]],
+                                   "region", "store_id", "date_id").agg(F.sum("forecast_revenue").alias("forecast_revenue"), F.grouping_id().alias("_totals"))
+    level = F.when(F.col("_totals") == 0, "store").when(F.col("_totals") == 2, "region").otherwise("chain")
+    return levels.select(level.alias("level"), "region", "store_id", "date_id", "forecast_revenue")
+
+
 # ---------------------------------------------------------------- baseline and scoring
 
 def weekday_baseline(split: DataFrame, targets: DataFrame, keys: Sequence[str] = ("category",)) -> DataFrame:

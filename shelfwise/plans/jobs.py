@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import exploration, forecast, inventory, model, planning, quality, reports, sales
+from shelfwise.operators import assortment, exploration, forecast, inventory, model, planning, quality, reports, sales
 from shelfwise.concurrency import run_all
 from shelfwise.sources.refresh import star_refresh
 from shelfwise.sources.star import TABLES, Star, load_star
@@ -71,6 +71,17 @@ def next_quarter_forecast(star: Star, dest: str, days: int = 90) -> DataFrame:
     return write_table(forecast.future_forecast(series, days=days, predict="coming"), dest)
 
 
+def forecast_all_levels(star: Star, dest: str, days: int = 90) -> DataFrame:
+    """Forecast the daily revenue of every store, region and the chain so that they add up; write and return it."""
+    coming = forecast.future_forecast(forecast.store_series(star.sales, star.stores), ["store_id"], days, predict="coming")
+    return write_table(forecast.all_levels(coming, star.stores), dest)
+
+
+def range_by_period(star: Star, dest: str) -> DataFrame:
+    """Write one range summary per store and day, and count products per month and year from the written ones."""
+    return assortment.range_by_period(write_table(assortment.daily_range(star.sales), dest))
+
+
 def replenishment_orders(star: Star, deliveries: DataFrame, dest: str) -> DataFrame:
     """Write the chain's order lines, one folder per supplier, and return them read back."""
     lines = planning.replenishment_orders(star.inv, deliveries, star.products, star.suppliers)

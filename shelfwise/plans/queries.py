@@ -12,12 +12,12 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import exploration, forecast, inventory, model, planning, quality, reports, sales
+from shelfwise.operators import assortment, demand, exploration, forecast, inventory, model, planning, quality, reports, sales
 from shelfwise.plans import jobs
 from shelfwise.session import work_path
 from shelfwise.sources import refresh
 from shelfwise.sources.star import load_star, read_table
-from shelfwise.streaming import feeds
+from shelfwise.streaming import feeds, visits
 
 
 def _outputs(spark: SparkSession, root: str, *parts: str) -> str:
@@ -242,6 +242,36 @@ def supplier_punctuality(spark: SparkSession, root: str) -> DataFrame:
     return planning.supplier_punctuality(read_table(spark, root, "fact_delivery"), load_star(spark, root).suppliers)
 
 
+# ---------------------------------------------------------------- demand and assortment
+
+def stock_valuation(spark: SparkSession, root: str) -> DataFrame:
+    s = load_star(spark, root)
+    return demand.stock_valuation(s.inv, s.sales, s.products)
+
+
+def unconstrained_demand(spark: SparkSession, root: str) -> DataFrame:
+    s = load_star(spark, root)
+    return demand.unconstrained_demand(s.inv, s.sales)
+
+
+def demand_levels(spark: SparkSession, root: str) -> DataFrame:
+    s = load_star(spark, root)
+    return demand.demand_levels(s.sales, s.stores, s.products, s.dates)
+
+
+def product_affinity(spark: SparkSession, root: str) -> DataFrame:
+    return assortment.product_affinity(load_star(spark, root).sales)
+
+
+def range_by_period(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.range_by_period(load_star(spark, root), _outputs(spark, root, "daily_range"))
+
+
+def sales_levels(spark: SparkSession, root: str) -> DataFrame:
+    s = load_star(spark, root)
+    return assortment.sales_levels(s.sales, s.stores, s.products, s.dates)
+
+
 # ---------------------------------------------------------------- quality
 
 def key_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -438,6 +468,10 @@ def next_quarter_forecast(spark: SparkSession, root: str) -> DataFrame:
     return jobs.next_quarter_forecast(load_star(spark, root), _outputs(spark, root, "next_quarter_forecast"))
 
 
+def forecast_all_levels(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.forecast_all_levels(load_star(spark, root), _outputs(spark, root, "forecast_all_levels"))
+
+
 def quarter_stock_plan(spark: SparkSession, root: str) -> DataFrame:
     s = load_star(spark, root)
     return planning.quarter_stock_plan(next_quarter_forecast(spark, root), s.sales, s.inv, s.products)
@@ -510,3 +544,8 @@ def sales_stream_daily_mart(spark: SparkSession, root: str) -> DataFrame:
 def reorder_alert_stream(spark: SparkSession, root: str) -> DataFrame:
     base = _outputs(spark, root, "reorder_alert_stream")
     return feeds.reorder_alert_stream(spark, _feed(root, "fact_inventory"), f"{base}/batches", f"{base}/offsets")
+
+
+def customer_visits(spark: SparkSession, root: str) -> DataFrame:
+    base = _outputs(spark, root, "customer_visits")
+    return visits.customer_visits(spark, _feed(root, "events"), f"{base}/batches", f"{base}/offsets")

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-STAR_TABLES = ("dim_date", "dim_supplier", "dim_product", "dim_store", "fact_sales", "fact_inventory", "fact_delivery")
+STAR_TABLES = ("dim_date", "dim_supplier", "dim_product", "dim_store", "fact_sales", "fact_inventory", "fact_delivery", "events")
 
 
 def duckdb_rows(folder: str, sql: str):

@@ -29,8 +29,10 @@ def test_star_refresh_counts_and_rerun(spark, scratch):
 
 def test_star_refresh_leaves_few_files_per_month(spark, scratch):
     src = os.path.join(scratch, "src")
-    shutil.copytree(star_dir("sf0.01"), src, copy_function=shutil.copyfile)
-    os.remove(os.path.join(src, "fact_sales.parquet"))
+    os.makedirs(src)
+    for table in TABLES:
+        if table != "fact_sales":
+            shutil.copyfile(os.path.join(star_dir("sf0.01"), f"{table}.parquet"), os.path.join(src, f"{table}.parquet"))
     read_table(spark, star_dir("sf0.01"), "fact_sales").repartition(12).write.parquet(os.path.join(src, "fact_sales.parquet"))
     star_refresh(spark, src, f"{scratch}/out")
     months = [files for folder, _, files in os.walk(f"{scratch}/out/fact_sales.parquet") if "ym=" in folder]

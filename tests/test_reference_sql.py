@@ -6,11 +6,11 @@ import pytest
 
 from compare import assert_same_rows
 from conftest import star_dir
-from shelfwise.operators import exploration, forecast, inventory, model, planning, quality, reports, sales
+from shelfwise.operators import assortment, demand, exploration, forecast, inventory, model, planning, quality, reports, sales
 from shelfwise.plans import jobs
 from shelfwise.plans import queries as q
 from shelfwise.sources import refresh
-from shelfwise.streaming import feeds
+from shelfwise.streaming import feeds, visits
 
 CASES = [
     (q.sales_enriched, model.SALES_ENRICHED_SQL),
@@ -55,6 +55,10 @@ CASES = [
     (q.store_revenue_drivers, planning.STORE_REVENUE_DRIVERS_SQL),
     (q.discount_payback, planning.DISCOUNT_PAYBACK_SQL),
     (q.supplier_punctuality, planning.SUPPLIER_PUNCTUALITY_SQL),
+    (q.stock_valuation, demand.STOCK_VALUATION_SQL),
+    (q.product_affinity, assortment.PRODUCT_AFFINITY_SQL),
+    (q.sales_levels, assortment.SALES_LEVELS_SQL),
+    (q.customer_visits, visits.VISITS_SQL),
     (q.key_audit, quality.KEY_AUDIT_SQL),
     (q.table_shape, quality.TABLE_SHAPE_SQL),
     (q.null_counts, quality.NULL_COUNTS_SQL),
