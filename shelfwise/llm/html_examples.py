@@ -1,7 +1,8 @@
 """Labelled pages for the block classifier: each page with the texts of its main blocks.
 
 The pages are made up.  They cover the usual layouts: a marked article, a plain column of
-paragraphs beside a sidebar, short news items, reader comments, notices and link lists.
+paragraphs beside a sidebar, short news items, reader comments, notices and link lists, and
+pages whose elements have no telling names, where only the texts and their neighbours tell.
 """
 
 EXAMPLES: list[tuple[str, list[str]]] = [
@@ -58,5 +59,23 @@ for private use if the source is named beside them.</p></footer></body>""",
       "Take a page that you know well, stand up, and read it to the far wall of the room as if somebody there had asked you for it."]),
     ("""<body><nav><a href="/">Home</a></nav><article><h1>Low tide at noon</h1><p>The sandbank can be reached on foot for two hours.</p>
 <p>Mind the clock.""", ["Low tide at noon", "The sandbank can be reached on foot for two hours.", "Mind the clock."]),
+    ("""<body class="has-sidebar"><div>The Harbour Post</div><div>Since the year of the flood</div><div><h1>A bridge for the islands</h1>
+<p>The council has agreed to build a bridge between the two islands, after forty years in which the ferry was the only way across.</p>
+<p>Work begins in May.</p><p>Until the bridge opens, the ferry will run every hour instead of every second one, and on market days it will
+carry goods for nothing.</p><p>What happens to the ferry afterwards is open; its captain has offered to buy it for a single coin and to
+paint it green.</p></div><div>All rights reserved</div><div>Printed on the mainland</div></body>""",
+     ["A bridge for the islands",
+      "The council has agreed to build a bridge between the two islands, after forty years in which the ferry was the only way across.",
+      "Work begins in May.",
+      "Until the bridge opens, the ferry will run every hour instead of every second one, and on market days it will carry goods for nothing.",
+      "What happens to the ferry afterwards is open; its captain has offered to buy it for a single coin and to paint it green."]),
+    ("""<table><tr><td>Welcome, guest</td><td>Text size</td></tr><tr><td><h2>Bread without kneading</h2><div>Stir flour, water, salt and a
+little yeast together in the evening and leave the bowl covered on the table until the next morning.</div><div>Wait.</div><div>Heat a heavy
+pot in the oven, turn the soft dough into it without much care, and bake it under the lid for half an hour and without it for ten minutes
+more.</div></td></tr><tr><td>Last changed on Friday</td></tr><tr><td>Seen four hundred times</td></tr></table>""",
+     ["Bread without kneading",
+      "Stir flour, water, salt and a little yeast together in the evening and leave the bowl covered on the table until the next morning.", "Wait.",
+      "Heat a heavy pot in the oven, turn the soft dough into it without much care, and bake it under the lid for half an hour and without it for "
+      "ten minutes more."]),
     ("<p>Only a line.</p>", ["Only a line."]),
 ]

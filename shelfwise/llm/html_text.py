@@ -2,8 +2,8 @@
 
 A page is read once from front to back and cut into blocks at its block-level tags.  Each
 block is described by its number of words and link density, those of its neighbours, and
-where it stands: in an article, in page furniture by its tags, or in an element whose class
-or id names furniture.  A decision tree over these numbers, fitted on the labelled pages of
+where it stands: in an article, in page furniture by its tags, or in an element that its
+class, id or role names as furniture (not one that only mentions some, like "has-sidebar").  A decision tree over these numbers, fitted on the labelled pages of
 ``html_examples``, says which blocks are main text.
 """
 
@@ -31,7 +31,12 @@ FURNITURE = frozenset("nav header footer aside form menu dialog".split())
 FURNITURE_NAMES = frozenset("ad ads advert adverts advertisement advertising banner sponsored promo nav navbar navigation menu breadcrumb "
                             "breadcrumbs sidebar footer header masthead cookie cookies consent notice notices alert gdpr popup modal "
                             "newsletter subscribe signup login search comment comments reply replies discussion disqus respond social "
-                            "share sharing related recommended widget toolbar pagination copyright legal".split())
+                            "share sharing related recommended widget toolbar pagination copyright legal complementary contentinfo".split())
+#: What may follow a furniture word in the name of the furniture itself: "sidebar-left", "ad-slot".
+NAME_ENDINGS = frozenset("left right top bottom inner outer main primary secondary area list wrapper wrap container box section block slot unit "
+                         "bar row column links buttons items form panel".split())
+#: Elements that hold the page or its text, whatever their class mentions.
+HOLDERS = frozenset("html body main article".split())
 #: Elements without content of their own; all that a head may hold is silent or void itself.
 VOID = frozenset("area base br col embed head hr img input link meta param source track wbr".split())
 #: Elements that end where one of the same kind, or their parent, begins or ends.
@@ -41,7 +46,7 @@ _TAG = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?:svg|math)\b[^>]*/>|<({RAW})\b[^>]*+(?:>.*?(?:</\1\s*>|\Z)|\Z)|<({SILENT})\b[^>]*+>.*?</\2\s*>|<[!?][^>]*+(?:>|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)|</?[a-zA-Z][^>]*+(?:>|\Z)""", re.S | re.I)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_NAME_PARTS = re.compile(r"[a-z]+")
+_NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 MEASURES = ["words", "link_density", "words_before", "link_density_before", "words_after", "link_density_after",
             "in_article", "in_furniture", "furniture_name"]
@@ -59,6 +64,18 @@ class Block:
     furniture_name: bool
 
 
+def names_furniture(attributes: str) -> bool:
+    """Whether a class, id or role is the name of page furniture: a furniture word with its endings, or a compound that ends in one."""
+    for value in _NAMED.findall(attributes):
+        for name in "".join(value).split():
+            parts = [part.lower() for part in _NAME_PARTS.findall(name)]
+            while len(parts) > 1 and parts[-1] in NAME_ENDINGS:
+                parts.pop()
+            if parts and parts[-1] in FURNITURE_NAMES and not set(parts[:-1]) & {"has", "no", "with", "without", "hide", "show", "is", "not", "after", "before"}:
+                return True
+    return False
+
+
 def blocks(html: str) -> list[Block]:
     """The non-empty text blocks of a page in reading order."""
     found: list[Block] = []
@@ -103,9 +120,8 @@ def blocks(html: str) -> list[Block]:
             if name in OPEN_ENDED and opened[-1][0] == name:
                 opened.pop()
             _, article, furniture, named = opened[-1]
-            names = {part for value in _NAMED.findall(match[5]) for part in _NAME_PARTS.findall("".join(value).lower())}
             inside = article or name in ("article", "main")
-            opened.append((name, inside, furniture or name in FURNITURE and not (name == "header" and article), named or bool(names & FURNITURE_NAMES)))
+            opened.append((name, inside, furniture or name in FURNITURE and not (name == "header" and article), named or name not in HOLDERS and names_furniture(match[5])))
     if last < len(html):
         add(html[last:])
     close()
@@ -119,7 +135,7 @@ def measures(found: list[Block]) -> np.ndarray:
     return np.hstack([own[1:-1], own[:-2], own[2:], place])
 
 
-def grow(rows: np.ndarray, labels: np.ndarray, depth: int = 5) -> tuple | float:
+def grow(rows: np.ndarray, labels: np.ndarray, depth: int = 8) -> tuple | float:
     """A decision tree by the Gini index: ``(measure, limit, up to it, above it)`` or the share of main text."""
     share = float(labels.mean())
     if depth == 0 or share in (0.0, 1.0):
