@@ -1,12 +1,12 @@
 """Packing token sequences into training windows by multiway differencing.
 
 Documents are tokenised and ended with an end token.  A document longer than a window
-fills windows of its own; what remains is cut into short pieces.  The pieces of a few
-windows at a time are spread by the Karmarkar-Karp method: every piece starts as a
-partition of its own whose other windows are empty, and the two partitions with the
-largest imbalance are merged again and again, the fullest window of one with the emptiest
-of the other.  The windows come out nearly equal.  If one still exceeds the
-capacity, the spread is repeated with one window more.
+fills windows of its own.  What remains, mostly whole documents, is spread over a group of
+windows by the Karmarkar-Karp method: every document starts as a partition of its own whose
+other windows are empty, and the two partitions with the largest imbalance are merged again
+and again, the fullest window of one with the emptiest of the other.  The windows come out
+nearly equal; one above the capacity hands what is too much to those below it, and their
+number rises whenever all of them together can't hold the tokens.
 """
 
 from __future__ import annotations
@@ -20,15 +20,12 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from shelfwise.llm.tokens import encoder
+from shelfwise.llm.tokens import batch_encoder
 
 WINDOW_TOKENS = 2048
 END_TOKEN = 1
-#: Longest piece a document is cut into; short pieces even out better.
-PIECE_TOKENS = 128
-#: Windows filled together, and the tokens left free in each so that the spread fits.
-GROUP_WINDOWS = 16
-SLACK_TOKENS = 12
+#: Windows filled together.
+GROUP_WINDOWS = 32
 
 #: Pieces handed over together.
 ROWS_AT_ONCE = 2000
@@ -63,18 +60,35 @@ def spread(sizes: list[int], windows: int) -> list[list[int]]:
     return out
 
 
-def fitting_spread(sizes: list[int], capacity: int) -> list[list[int]]:
-    """The spread over the fewest windows, raised until none exceeds ``capacity``."""
+def filled(sizes: list[int], capacity: int) -> list[list[tuple[int, int, int]]]:
+    """Windows of ``(index, start, end)`` pieces that hold all ``sizes``, few of them cut."""
     windows = max(1, -(-sum(sizes) // capacity))
-    while True:
-        dealt = spread(sizes, windows)
-        if all(sum(sizes[i] for i in members) <= capacity for members in dealt):
-            return [members for members in dealt if members]
-        windows += 1
+    dealt = [[(i, 0, sizes[i]) for i in members] for members in spread(sizes, windows)]
+    loose: list[tuple[int, int, int]] = []
+    for pieces in dealt:
+        excess = sum(end - start for _, start, end in pieces) - capacity
+        pieces.sort(key=lambda piece: piece[2] - piece[1])
+        while excess > 0:
+            i, start, end = pieces.pop()
+            cut = max(start, end - excess)
+            loose.append((i, cut, end))
+            excess -= end - cut
+            if cut > start:
+                pieces.append((i, start, cut))
+    for pieces in dealt:
+        room = capacity - sum(end - start for _, start, end in pieces)
+        while room > 0 and loose:
+            i, start, end = loose.pop()
+            cut = min(end, start + room)
+            pieces.append((i, start, cut))
+            room -= cut - start
+            if cut < end:
+                loose.append((i, cut, end))
+    return [pieces for pieces in dealt if pieces]
 
 
 def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW_TOKENS,
-         end_token: int = END_TOKEN, piece: int = PIECE_TOKENS) -> DataFrame:
+         end_token: int = END_TOKEN) -> DataFrame:
     """Every token of every document, placed in sequences of at most ``window`` tokens.
 
     ``docs`` needs ``doc_id`` and ``text``; ``tokenizer`` is a vocabulary file or its folder
@@ -85,39 +99,36 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW_TOK
     task are filled with what remains there.
     """
     path = tokenizer or os.environ["TOKENIZER_DIR"]
-    full = GROUP_WINDOWS * (window - SLACK_TOKENS)
+    full = GROUP_WINDOWS * window
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def packed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, sequence = encoder(path), TaskContext.get().partitionId() << 33
+        encode, sequence = batch_encoder(path), TaskContext.get().partitionId() << 33
         end, rows = np.uint32(end_token).astype("<u4").tobytes(), []
-        waiting: list[tuple] = []  # document's number here, doc_id, ids, first token, token count
-        tokens = number = 0
+        waiting: list[tuple] = []  # doc_id, ids, first token, token count
+        tokens = 0
 
         def place() -> None:
             nonlocal sequence, waiting, tokens
-            for members in fitting_spread([len(p[2]) // 4 for p in waiting], window):
-                offset, next_piece = 0, None
-                for i in members:  # in reading order, so that neighbours grow together again
-                    nth, doc, ids, start, total = waiting[i]
-                    if next_piece == (nth, start):
-                        rows[-1][2] += ids
-                    else:
-                        rows.append([doc, start, ids, total, sequence, offset])
-                    next_piece, offset = (nth, start + len(ids) // 4), offset + len(ids) // 4
+            for pieces in filled([len(ids) // 4 for _, ids, _, _ in waiting], window):
+                offset = 0
+                for i, first, last in pieces:
+                    doc, ids, start, total = waiting[i]
+                    rows.append([doc, start + first, ids[4 * first:4 * last], total, sequence, offset])
+                    offset += last - first
                 sequence += 1
             waiting, tokens = [], 0
 
         for frame in frames:
-            for doc, text in zip(frame["doc_id"], frame["text"]):
-                ids = np.array(encode(text or ""), "<u4").tobytes() + end
-                total, start, number = len(ids) // 4, 0, number + 1
+            for doc, ids in zip(frame["doc_id"], encode(text or "" for text in frame["text"])):
+                ids += end
+                total, start = len(ids) // 4, 0
                 while total - start >= window:
                     rows.append([doc, start, ids[4 * start:4 * (start + window)], total, sequence, 0])
                     start, sequence = start + window, sequence + 1
                 while start < total:
-                    size = min(piece, total - start, full - tokens)
-                    waiting.append((number, doc, ids[4 * start:4 * (start + size)], start, total))
+                    size = min(total - start, full - tokens)
+                    waiting.append((doc, ids[4 * start:4 * (start + size)], start, total))
                     start, tokens = start + size, tokens + size
                     if tokens == full:
                         place()

@@ -3,11 +3,20 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 from tokenizers import Tokenizer
 
 VOCABULARY = "byte_bpe_50k.json"
+#: Different words remembered at a time, and characters of text handled together.
+REMEMBERED = 300_000
+CHARACTERS = 2_000_000
+
+#: A blank between two words always starts a new unit of the vocabulary's splitting rule.
+_BETWEEN = re.compile(r"(?<=\S) (?=\S)")
+_UNEVEN = re.compile(r" \s|\s |^ | $")
 
 
 def encoder(path: str) -> Callable[[str], list[int]]:
@@ -17,3 +26,38 @@ def encoder(path: str) -> Callable[[str], list[int]]:
     """
     tokenizer = Tokenizer.from_file(os.path.join(path, VOCABULARY) if os.path.isdir(path) else path)
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def batch_encoder(path: str) -> Callable[[Iterable[str]], Iterator[bytes]]:
+    """Like ``encoder`` for many texts, as little-endian 32-bit ids: each different word is encoded once.
+
+    Holds for vocabularies that split texts before single blanks, without other changes to them.
+    """
+    tokenizer = Tokenizer.from_file(os.path.join(path, VOCABULARY) if os.path.isdir(path) else path)
+    known: dict[str, bytes] = {}
+
+    def words(text: str) -> list[str]:
+        first, *rest = _BETWEEN.split(text) if _UNEVEN.search(text) else text.split(" ")
+        return [first, *[" " + word for word in rest]]
+
+    def encode(texts: list[str]) -> list[bytes]:
+        parts = [words(text) for text in texts]
+        if len(known) > REMEMBERED:
+            known.clear()
+        new = list(set().union(*parts).difference(known))
+        for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            known[word] = np.array(found.ids, "<u4").tobytes()
+        return [b"".join(map(known.__getitem__, part)) for part in parts]
+
+    def encoded(texts: Iterable[str]) -> Iterator[bytes]:
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(text)
+            size += len(text)
+            if size > CHARACTERS:
+                yield from encode(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield from encode(waiting)
+
+    return encoded

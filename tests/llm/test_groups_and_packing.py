@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from shelfwise.llm import packing, simhash
 from shelfwise.llm.components import connected_components
-from shelfwise.llm.tokens import encoder
+from shelfwise.llm.tokens import batch_encoder, encoder
 
 
 def plain_groups(values, distance):
@@ -101,4 +101,22 @@ def test_spread_is_nearly_equal():
     dealt = packing.spread(sizes, 8)
     sums = [sum(sizes[i] for i in members) for members in dealt]
     assert sorted(i for members in dealt for i in members) == list(range(200)) and max(sums) - min(sums) <= 2
-    assert len(packing.fitting_spread([6, 6, 6], 10)) == 3  # two windows would hold the sum but not the pieces
+
+
+def test_windows_are_full_and_few_documents_cut():
+    for seed in range(30):
+        rng = random.Random(seed)
+        sizes = [rng.randint(1, 99) for _ in range(rng.randint(1, 80))]
+        windows = packing.filled(sizes, 100)
+        assert len(windows) <= -(-sum(sizes) // 100) and all(sum(b - a for _, a, b in w) <= 100 for w in windows)
+        pieces = sorted(p for w in windows for p in w)
+        assert [t for i, a, b in pieces for t in range(a, b)] == [t for size in sizes for t in range(size)]
+        assert len(pieces) <= len(sizes) + 2 * len(windows)
+    assert len(packing.filled([6, 6, 6], 10)) == 2
+
+
+def test_batches_give_the_same_ids():
+    folder, rng = os.environ["TOKENIZER_DIR"], random.Random(4)
+    bits = ["sea", "don't", "\n", " ", "  ", "\t", "é", "12", "...", "<|endoftext|>", "\u00a0", "\u3000", "東京", "\x1c", "\x85", "'s"]
+    texts = ["", " ", "a ", " a", "a  b", *["".join(rng.choice(bits) + rng.choice(["", " "]) for _ in range(rng.randrange(30))) for _ in range(400)]]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in batch_encoder(folder)(texts)] == [encoder(folder)(text) for text in texts]
