@@ -60,9 +60,8 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Shuffle whole documents into shards of equal row counts, write these, and list what they hold."""
-    path = work_path(spark, "shards", unique=True)
-    shuffling.write_shards(_read(spark, folder, "documents"), path, SHARDS)
-    return spark.read.parquet(path).select(
+    written = shuffling.write_shards(_read(spark, folder, "documents"), work_path(spark, "shards", unique=True), SHARDS)
+    return written.select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
         F.coalesce(F.crc32("text"), F.lit(0)).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
