@@ -512,3 +512,40 @@ SELECT st.store_type, count(DISTINCT s.store_id) AS num_stores, sum(s.revenue) A
        {ratio('(sum(s.revenue) - sum(s.cost)) * 100', 'sum(s.revenue)')} AS margin_pct
 FROM fact_sales s JOIN dim_store st ON s.store_id = st.store_id GROUP BY 1
 """
+
+
+# ---------------------------------------------------------------- months after their close
+
+def revenue_restatement(sales: DataFrame) -> DataFrame:
+    """How far each store's monthly revenue moved after the month was closed.
+
+    A month closes at 00:00 UTC of the next one.  A line's version counts at the close of its
+    own month if it had landed and no later one had, and now if none has since.
+    """
+    month = F.trunc("date_id", "month")
+    close = F.unix_date(F.add_months(month, 1)) * F.lit(86_400_000_000)
+    landed = F.unix_micros("recorded_at")
+    replaced = F.lead(landed).over(Window.partitionBy("transaction_id").orderBy("recorded_at"))
+    lines = sales.select("store_id", "revenue", month.alias("month"), ((landed < close) & F.coalesce(replaced >= close, F.lit(True))).alias("at_close"),
+                         replaced.isNull().alias("now")).where("at_close OR now")
+
+    def total(which: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col(which), F.col("revenue"))), F.lit(0)).cast("decimal(28,2)")
+
+    sums = lines.groupBy("store_id", "month").agg(total("at_close").alias("revenue_at_close"), total("now").alias("revenue_now"))
+    return sums.select("store_id", F.year("month").alias("year"), F.month("month").alias("month"), "revenue_at_close", "revenue_now",
+                       (F.col("revenue_now") - F.col("revenue_at_close")).cast("decimal(29,2)").alias("restatement"))
+
+
+REVENUE_RESTATEMENT_SQL = """
+WITH f AS (SELECT DISTINCT *, date_trunc('month', date_id)::DATE AS m FROM fact_sales),
+closes AS (SELECT DISTINCT m, (m + INTERVAL 1 MONTH)::TIMESTAMP AT TIME ZONE 'UTC' AS closed FROM f),
+c AS (SELECT f.*, closes.m AS closing FROM f JOIN closes ON f.recorded_at < closed
+      QUALIFY row_number() OVER (PARTITION BY closes.m, transaction_id ORDER BY recorded_at DESC) = 1),
+n AS (SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY recorded_at DESC) = 1),
+b AS (SELECT store_id, m, revenue AS at_close, NULL AS now FROM c WHERE closing = m UNION ALL SELECT store_id, m, NULL, revenue FROM n)
+SELECT store_id, CAST(year(m) AS INT) AS year, CAST(month(m) AS INT) AS month, CAST(coalesce(sum(at_close), 0) AS DECIMAL(28,2)) AS revenue_at_close,
+       CAST(coalesce(sum(now), 0) AS DECIMAL(28,2)) AS revenue_now,
+       CAST(coalesce(sum(now), 0) - coalesce(sum(at_close), 0) AS DECIMAL(29,2)) AS restatement
+FROM b GROUP BY store_id, m
+"""

@@ -12,7 +12,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import assortment, demand, exploration, forecast, inventory, model, planning, quality, reports, sales
+from shelfwise.operators import assortment, demand, exploration, forecast, inventory, model, planning, quality, reports, sales, stock_flow
 from shelfwise.plans import jobs
 from shelfwise.session import work_path
 from shelfwise.sources import refresh
@@ -259,6 +259,25 @@ def demand_levels(spark: SparkSession, root: str) -> DataFrame:
     return demand.demand_levels(s.sales, s.stores, s.products, s.dates)
 
 
+def stock_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    s = load_star(spark, root)
+    return stock_flow.stock_reconciliation(s.inv, read_table(spark, root, "fact_delivery"), s.sales, s.products)
+
+
+def stock_transfers(spark: SparkSession, root: str) -> DataFrame:
+    s = load_star(spark, root)
+    return stock_flow.stock_transfers(s.inv, s.stores)
+
+
+def recommended_reorder_levels(spark: SparkSession, root: str) -> DataFrame:
+    s = load_star(spark, root)
+    return stock_flow.recommended_reorder_levels(s.sales, read_table(spark, root, "fact_delivery"), s.inv, s.products)
+
+
+def revenue_restatement(spark: SparkSession, root: str) -> DataFrame:
+    return sales.revenue_restatement(load_star(spark, root).sales)
+
+
 def product_affinity(spark: SparkSession, root: str) -> DataFrame:
     return assortment.product_affinity(load_star(spark, root).sales)
 

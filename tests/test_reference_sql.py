@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same_rows
 from conftest import star_dir
-from shelfwise.operators import assortment, demand, exploration, forecast, inventory, model, planning, quality, reports, sales
+from shelfwise.operators import assortment, demand, exploration, forecast, inventory, model, planning, quality, reports, sales, stock_flow
 from shelfwise.plans import jobs
 from shelfwise.plans import queries as q
 from shelfwise.sources import refresh
@@ -59,6 +59,10 @@ CASES = [
     (q.product_affinity, assortment.PRODUCT_AFFINITY_SQL),
     (q.sales_levels, assortment.SALES_LEVELS_SQL),
     (q.customer_visits, visits.VISITS_SQL),
+    (q.stock_reconciliation, stock_flow.STOCK_RECONCILIATION_SQL),
+    (q.stock_transfers, stock_flow.STOCK_TRANSFERS_SQL),
+    (q.recommended_reorder_levels, stock_flow.RECOMMENDED_REORDER_LEVELS_SQL),
+    (q.revenue_restatement, sales.REVENUE_RESTATEMENT_SQL),
     (q.key_audit, quality.KEY_AUDIT_SQL),
     (q.table_shape, quality.TABLE_SHAPE_SQL),
     (q.null_counts, quality.NULL_COUNTS_SQL),
