@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.tables import let, row_key, small_or_shuffled, words_of
+from shelfwise.llm.tables import let, row_key, settle, small_or_shuffled, unused_name, words_of
 
 LEADING_TOKENS = 3
 STRETCH_BITS = 2
@@ -77,16 +77,11 @@ def recurring_templates(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
         .where((F.col("n") >= min_documents) & (F.col("first") < F.col("last"))).select("key", "first", "last")
 
 
-def _is_copy(found: Column, name: Column, words: Column, percent: int) -> Column:
-    """Whether one other document has so much of the ``found`` lines that either is a copy."""
-    def common(other: Column) -> Column:
-        lines = F.array_distinct(F.transform(F.filter(found, lambda x: (x["first"] == other) | (x["last"] == other)),
-                                             lambda x: F.struct(x["line"], x["words"])))
-        return F.aggregate(lines, F.lit(0), lambda n, x: n + x["words"])
-
-    others = F.array_distinct(F.concat(F.transform(found, lambda x: x["first"]), F.transform(found, lambda x: x["last"])))
-    return F.exists(others, lambda other: (other != name) & (
-        100 * common(other) >= percent * F.greatest(words, other.bitwiseAND(F.lit((1 << SIZE_BITS) - 1)))))
+def _copies(shared: DataFrame, percent: int) -> DataFrame:
+    """Rows of which one other document has so many words in the same lines that either is a copy."""
+    other_words = F.col("other").bitwiseAND(F.lit((1 << SIZE_BITS) - 1))
+    return shared.groupBy("_row", "all_words", "other").agg(F.sum("words").alias("common")).where(
+        (F.col("other") != _name(F.col("_row"), F.col("all_words"))) & (100 * F.col("common") >= percent * F.greatest("all_words", other_words))).select("_row").distinct()
 
 
 def drop_template_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, copy_percent: int = COPY_PERCENT) -> DataFrame:
@@ -96,19 +91,18 @@ def drop_template_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, cop
     added (a column of that name is replaced).  The other lines keep their text and order.
     NULL texts stay NULL.  Rows equal in doc_id and text are treated alike.
     """
+    row, dropped = unused_name(docs, "row"), unused_name(docs, "dropped")
     known = small_or_shuffled(recurring_templates(docs, min_documents))
     # each line carries its document's name, number of words and own place
     lines = docs.select(row_key("doc_id", "text").alias("_row"), _lines(F.col("text")).alias("lines")) \
         .select("_row", "lines", _all_words(F.col("lines")).alias("all_words")) \
         .select("_row", "all_words", F.posexplode_outer("lines").alias("line", "l"))
-    found = lines.select("_row", "all_words", "line", "l.words", F.explode_outer("l.keys").alias("key")).where("key IS NOT NULL") \
-        .join(known, "key").groupBy("_row", "all_words").agg(F.collect_set(F.struct("line", "words", "first", "last")).alias("found")) \
-        .withColumn("dropped", F.array_distinct(F.transform("found", lambda x: F.struct(x["line"], x["words"])))) \
-        .where((100 * F.aggregate("dropped", F.lit(0), lambda n, x: n + x["words"]) < copy_percent * F.col("all_words"))
-               | ~_is_copy(F.col("found"), _name(F.col("_row"), F.col("all_words")), F.col("all_words"), copy_percent)) \
-        .select("_row", F.col("dropped.line").alias("_dropped"))
-    kept = F.array_join(let(F.split("text", "\n"), lambda every: F.filter(every, lambda _, i: ~F.array_contains("_dropped", i))), "\n")
+    shared = settle(lines.select("_row", "all_words", "line", "l.words", F.explode_outer("l.keys").alias("key")).where("key IS NOT NULL")
+                    .join(known, "key").select("_row", "all_words", "line", "words", F.explode(F.array("first", "last")).alias("other")).distinct())
+    found = shared.groupBy("_row").agg(F.collect_set("line").alias(dropped)).join(_copies(shared, copy_percent), "_row", "left_anti").withColumnRenamed("_row", row)
+    places = F.array_except(F.sequence(F.lit(0), F.size(F.split("text", "\n")) - 1), F.col(dropped))
+    kept = F.array_join(let(F.split("text", "\n"), lambda every: F.transform(places, lambda i: F.get(every, i))), "\n")
     plain = docs.drop("dropped_lines")
-    return plain.withColumn("_row", row_key("doc_id", "text")).join(found, "_row", "left") \
-        .withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(kept)) \
-        .withColumn("dropped_lines", F.coalesce(F.array_size("_dropped"), F.lit(0))).select(*plain.columns, "dropped_lines")
+    return plain.withColumn(row, row_key("doc_id", "text")).join(found, row, "left") \
+        .withColumn("text", F.when(F.col(dropped).isNull(), F.col("text")).otherwise(kept)) \
+        .withColumn("dropped_lines", F.coalesce(F.array_size(dropped), F.lit(0))).drop(row, dropped)
