@@ -76,7 +76,7 @@ class _Segment:
     """The rows of one segment by cell, with the products that a block of anchors needed so far."""
 
     def __init__(self, rows: pd.DataFrame, anchors: pd.DataFrame, books: list[np.ndarray]) -> None:
-        vectors, self.anchors = _matrix(rows["vector"]), _matrix(anchors["vector"])
+        vectors, self.anchors = _matrix(rows["vector"]), _matrix(anchors["anchor_vector"])
         self.ids, self.labels = rows["id"].to_numpy(), rows["label"].to_numpy()
         half, bounds, entry = len(books[0][0]), [], []
         for part, book in zip((slice(0, half), slice(half, None)), books):
@@ -128,7 +128,7 @@ def _positive_search(books: list[np.ndarray], count: int) -> Callable:
         found = []
         if len(rows) and len(anchors):
             segment, everything = _Segment(rows, anchors, books), [(-2 ** 63, 2 ** 63 - 1)]
-            for k, (anchor, label) in enumerate(zip(anchors["id"], anchors["label"])):
+            for k, (anchor, label) in enumerate(zip(anchors["anchor"], anchors["anchor_label"])):
                 own = lambda at, _: (segment.labels[at] == label) & (segment.ids[at] != anchor)
                 found += [(anchor, segment.ids[r], s) for at, scores in segment.search(k, own, everything, count) for r, s in zip(at, scores)]
         return pd.DataFrame(found, columns=["anchor", "positive", "positive_score"]).astype("int64")
@@ -140,7 +140,7 @@ def _negative_search(books: list[np.ndarray], count: int, lowest: int, highest:
         found = []
         if len(rows) and len(anchors):
             segment = _Segment(rows, anchors, books)
-            for k, (anchor, label, positives) in enumerate(zip(anchors["id"], anchors["label"], anchors["positives"])):
+            for k, (anchor, label, positives) in enumerate(zip(anchors["anchor"], anchors["anchor_label"], anchors["positives"])):
                 windows = [(-(-lowest * int(p["positive_score"]) // 100), highest * int(p["positive_score"]) // 100) for p in positives]
                 others = lambda at, _: segment.labels[at] != label
                 for p, (at, scores) in zip(positives, segment.search(k, others, windows, count)):
@@ -181,22 +181,23 @@ def hard_negatives(rows: DataFrame, is_anchor: Column, positives: int = 5, negat
             yield batch[["id", "label", "is_anchor"]].assign(vector=[row.tobytes() for row in full])
 
     index = settle(clean.mapInPandas(packed, "id long, label long, is_anchor boolean, vector binary"))
-    anchors = index.where("is_anchor").drop("is_anchor")
+    # columns of their own: both sides of the meetings below come from one table
+    anchors = index.where("is_anchor").selectExpr("id AS anchor", "label AS anchor_label", "vector AS anchor_vector")
     segments, blocks = -(-count // SEGMENT_ROWS) or 1, -(-anchors.count() // BLOCK_ANCHORS) or 1
     sample = index.orderBy(F.xxhash64("id"), "id").limit(FITTING_ROWS).select("vector").toPandas()["vector"]
     sample = _matrix(sample) if len(sample) else np.zeros((1, size))
     books = [fit_codebook(half) for half in (sample[:, :size // 2], sample[:, size // 2:])]
 
-    def dealt(table: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
-        return table.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(parts))).withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))))
+    def dealt(table: DataFrame, row: str, own: str, parts: int, other: str, others: int) -> DataFrame:
+        return table.withColumn(own, F.pmod(F.xxhash64(row), F.lit(parts))).withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))))
 
-    meeting = dealt(index.drop("is_anchor"), "segment", segments, "block", blocks).groupBy("segment", "block")
-    found = meeting.cogroup(dealt(anchors, "block", blocks, "segment", segments).groupBy("segment", "block")).applyInPandas(
+    meeting = dealt(index.drop("is_anchor"), "id", "segment", segments, "block", blocks).groupBy("segment", "block")
+    found = meeting.cogroup(dealt(anchors, "anchor", "block", blocks, "segment", segments).groupBy("segment", "block")).applyInPandas(
         _positive_search(books, positives), "anchor long, positive long, positive_score long")
     near = _first(found, ["anchor"], "positive_score", "positive", positives).groupBy("anchor").agg(
         F.collect_list(F.struct("positive", "positive_score")).alias("positives"))
-    paired = settle(anchors.join(near, F.col("id") == F.col("anchor")).drop("anchor"))
-    found = meeting.cogroup(dealt(paired, "block", blocks, "segment", segments).groupBy("segment", "block")).applyInPandas(
+    paired = settle(anchors.join(near, "anchor"))
+    found = meeting.cogroup(dealt(paired, "anchor", "block", blocks, "segment", segments).groupBy("segment", "block")).applyInPandas(
         _negative_search(books, negatives, lowest, highest), "anchor_id long, positive_id long, negative_id long, positive_score long, negative_score long")
     return _first(found, ["anchor_id", "positive_id"], "negative_score", "negative_id", negatives).select(
         "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")

@@ -59,6 +59,7 @@ def test_few_rows_and_none(spark):
     assert mined(spark, [(1, [1.0, 0.0], 1), (2, [0.6, 0.1], 2)], 50) == []
     two = [(0, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [0.5, 0.5], 2), (3, [0.9], 2)]
     assert mined(spark, two, 50) == [(0, 1, 1, 3, 65536, 58880), (0, 1, 2, 2, 65536, 32768)]
+    assert hard_negatives.hard_negatives(spark.createDataFrame(two, SCHEMA), F.col("vec_id") == 0).count() == 2  # reads no column
     table = spark.createDataFrame([], SCHEMA)
     assert hard_negatives.hard_negatives(table, F.lit(True)).count() == 0
 
@@ -70,7 +71,8 @@ def test_clear_groups_stop_the_search_early():
     centres = np.array([[900, 0, 0, 0], [0, 900, 0, 0], [0, 0, 900, 0], [0, 0, 0, 900]])
     points = (np.repeat(centres, 50, 0) + rng.integers(-5, 5, (200, 4))).astype(np.int32)
     rows = pd.DataFrame({"id": range(200), "label": 1, "vector": [p.tobytes() for p in points]})
+    anchors = pd.DataFrame({"anchor": [0], "anchor_label": 1, "anchor_vector": rows["vector"][:1]})
     books = [hard_negatives.fit_codebook(points[:, part].astype(float)) for part in (slice(0, 2), slice(2, 4))]
-    segment = hard_negatives._Segment(rows, rows[:1], books)
+    segment = hard_negatives._Segment(rows, anchors, books)
     list(segment.search(0, lambda at, _: segment.ids[at] != 0, [(-2 ** 63, 2 ** 63 - 1)], 5))
     assert sum(len(segment.cells[c]) for c in segment.known) < 200
