@@ -32,6 +32,8 @@ REACH = 32
 #: Bytes compared on each side of an anchor.  Equal texts are cut alike soon after they begin
 #: to agree, so that more than a few chunks beyond an anchor are hardly ever equal.
 MARGIN = 1024
+#: Parts that the documents with one chunk are dealt into, each with its own copy of the owner's text around it.
+PARTS = 32
 
 _draw = random.Random(5)
 GEAR = np.array([_draw.getrandbits(32) for _ in range(256)], np.uint32)
@@ -106,19 +108,19 @@ def _anchor_ends(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _surroundings(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The bytes before (side -1) or after (side 1) the wanted chunks of their owners."""
-    for part in parts:
-        found = []
-        for text, wanted in zip(part["text"], part["wanted"]):
-            data = (text or "").encode("utf-8", "replace")
+    """The bytes before (side -1) or after (side 1) the wanted chunks of their owners, once for each part."""
+    for frame in parts:
+        for text, wanted in zip(frame["text"], frame["wanted"]):
+            data, found = (text or "").encode("utf-8", "replace"), []
             own, places = cut_points(data), {}
             for begin, end in zip([0, *own[:-1]], own):
                 places.setdefault(int(np.uint64(xxhash.xxh3_64_intdigest(data[begin:end])).astype(np.int64)), (begin, end))
             for w in wanted:
                 if w["digest"] in places:
                     begin, end = places[w["digest"]]
-                    found.append((w["digest"], w["side"], data[max(0, begin - w["room"]):begin] if w["side"] < 0 else data[end:end + w["room"]]))
-        yield pd.DataFrame(found, columns=["digest", "side", "around"])
+                    around = data[max(0, begin - w["room"]):begin] if w["side"] < 0 else data[end:end + w["room"]]
+                    found += [(w["digest"], w["side"], part, around) for part in w["parts"]]
+            yield pd.DataFrame(found, columns=["digest", "side", "part", "around"])
 
 
 def passages(data: bytes, ends: list[dict], shortest: int = MIN_PASSAGE) -> list[tuple[int, int]]:
@@ -155,25 +157,40 @@ def drop_repeated_passages(docs: DataFrame, shortest: int = MIN_PASSAGE) -> Data
     ``start, end`` in bytes of the old text (NULL if none).  A NULL or empty text stays as
     it is; rows equal in doc_id are taken for one document.
 
+    Rows without a doc_id have no place in that order: they stay whole and own nothing.
+
     A passage is found if at least one whole chunk lies in it.  Digests have 64 bits; two
     different chunks may share one in a very large corpus, but the text around them differs,
     so that they hardly ever reach the length of a passage.
+
+    Texts move once: the owners' surroundings and the final cut read the same exchange by row.
     """
-    every = chunks(docs)
+    plain = docs.drop("removed")
+    names = plain.columns
+    # other columns go by their number meanwhile, so that no name clashes
+    plain = plain.toDF(*[c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(names)])
+    every = chunks(plain.where(F.col("doc_id").isNotNull()))
     shared = every.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")) \
         .where("owner <> last").select("digest", "owner")
     kind = docs.schema["doc_id"].dataType.simpleString()
     ends = settle(every.join(shared, "digest").where("doc_id <> owner")
                   .groupBy("row").agg(F.collect_set(F.struct("start", "end", "digest", "owner")).alias("chunks"))
-                  .mapInPandas(_anchor_ends, f"row long, start int, end int, digest long, owner {kind}, side int, room int"))
-    wanted = ends.where("room > 0").groupBy("owner", "digest", "side").agg(F.max("room").alias("room")) \
-        .groupBy("owner").agg(F.collect_list(F.struct("digest", "side", "room")).alias("wanted"))
-    around = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("owner")).select("text", "wanted") \
-        .mapInPandas(_surroundings, "digest long, side int, around binary").dropDuplicates(["digest", "side"])
-    repeated = ends.join(around, ["digest", "side"], "left") \
+                  .mapInPandas(_anchor_ends, f"row long, start int, end int, digest long, owner {kind}, side int, room int")
+                  .withColumn("part", F.pmod("row", F.lit(PARTS)).cast("int")))
+    wanted = ends.where("room > 0").groupBy("owner", "digest", "side") \
+        .agg(F.max("room").alias("room"), F.collect_set("part").alias("parts")) \
+        .groupBy("owner").agg(F.collect_list(F.struct("digest", "side", "room", "parts")).alias("wanted"))
+    texts = plain.withColumn("row", row_key("doc_id", "text"))
+    owners = texts.select("doc_id", F.col("row").alias("owner_row")).distinct() \
+        .join(wanted, F.col("doc_id") == F.col("owner")).select("owner_row", "wanted")
+    # the whole row goes along, so that both joins ask for the same columns
+    around = texts.join(owners, F.col("row") == F.col("owner_row")).drop("owner_row") \
+        .mapInPandas(_surroundings, "digest long, side int, part int, around binary") \
+        .groupBy("digest", "side", "part").agg(F.max("around").alias("around"))
+    repeated = ends.join(around, ["digest", "side", "part"], "left") \
         .withColumn("around", F.expr("CASE WHEN side > 0 THEN substring(around, 1, room) "
                                      "ELSE substring(around, greatest(1, octet_length(around) - room + 1), room) END")) \
-        .groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("start", "end", "side", "around")).alias("_ends"))
+        .groupBy("row").agg(F.collect_list(F.struct("start", "end", "side", "around")).alias("ends"))
 
     @F.pandas_udf("struct<text:string,removed:array<struct<start:int,end:int>>>")
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
@@ -191,7 +208,5 @@ def drop_repeated_passages(docs: DataFrame, shortest: int = MIN_PASSAGE) -> Data
             removed.append([{"start": a, "end": b} for a, b in runs] or None)
         return pd.DataFrame({"text": kept, "removed": removed})
 
-    plain = docs.drop("removed")
-    return plain.withColumn("_row", row_key("doc_id", "text")).join(repeated, "_row", "left") \
-        .withColumn("_cut", cut("text", "_ends")) \
-        .withColumn("text", F.col("_cut.text")).withColumn("removed", F.col("_cut.removed")).select(*plain.columns, "removed")
+    return texts.join(repeated, "row", "left").withColumn("cut", cut("text", "ends")).withColumn("text", F.col("cut.text")) \
+        .select(*plain.columns, "cut.removed").toDF(*names, "removed")

@@ -84,8 +84,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that an earlier document has."""
-    found = chunk_dedup.drop_repeated_passages(_read(spark, folder, "documents"))
-    return found.select("doc_id", "text", "removed")
+    found = chunk_dedup.drop_repeated_passages(_read(spark, folder, "documents").select("doc_id", "text"))
+    return found
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
