@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.tables import let, settle, words_of
+from shelfwise.llm.tables import let, settle, small_or_shuffled, words_of
 
 #: Share of good documents that one rule may reject, and the error permitted over all rules.
 FALSE_REJECTIONS = 0.005
@@ -147,7 +147,7 @@ def apply_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **ris
     certified = settle(certified_cutoffs(stats, labels, **risk))
     pooled = certified.where("pooled").select("cutoffs").first()  # a number per rule
     common = F.create_map(*[F.lit(x) for rule in (pooled["cutoffs"] if pooled else {}).items() for x in rule]).cast("map<string,int>")
-    cutoffs = certified.where("NOT pooled").select("stratum", "cutoffs")
+    cutoffs = small_or_shuffled(certified.where("NOT pooled").select("stratum", "cutoffs"))
     broken = F.array_compact(F.array(*[F.when(F.col(r) > F.col("cutoffs")[r], F.lit(r)) for r in RULES]))
     return stats.join(cutoffs, "stratum", "left") \
         .withColumn("base_failed", F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words")) \
