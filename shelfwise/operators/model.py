@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.measures import money, round_half_away
+from shelfwise.session import checkpoint_root
 from shelfwise.sources.star import Star
 
 SALES_COLUMNS = ("transaction_id", "date_id", "store_id", "product_id", "quantity_sold",
@@ -30,6 +31,25 @@ _ALL_DATE_ATTRS = ("day", "month", "month_name", "quarter", "year", "day_of_week
                    "is_festive_season", "is_summer", "is_back_to_school")
 
 
+#: Largest number of store ids without a store that is sent whole to every executor.
+BROADCAST_IDS = 1_000_000
+
+
+def in_known_stores(lines: DataFrame, stores: DataFrame) -> DataFrame:
+    """The lines whose store exists, as an inner join would keep them, but left where they are.
+
+    Ids without a store are rare, so these go to the lines instead of the lines to the
+    stores.  Should there be more than BROADCAST_IDS of them, Spark picks the join.
+    """
+    lines = lines.where(F.col("store_id").isNotNull())
+    checkpoint_root(lines.sparkSession)
+    unknown = lines.select("store_id").distinct().join(stores, "store_id", "left_anti").checkpoint()
+    n = unknown.count()
+    if n == 0:
+        return lines
+    return lines.join(F.broadcast(unknown) if n <= BROADCAST_IDS else unknown, "store_id", "left_anti")
+
+
 def sales_enriched(star: Star) -> DataFrame:
     """Sales lines with product, store and calendar attributes (inner joins).
 

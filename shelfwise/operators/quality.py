@@ -18,7 +18,7 @@ from shelfwise.functions.measures import round_ratio, utc_date
 from shelfwise.functions.ranking import exact_quantiles
 from shelfwise.functions.sqltext import ratio
 from shelfwise.operators.model import (DATE_ATTRS, ENRICHED_COLUMNS, PRODUCT_ATTRS,
-                                       SALES_ENRICHED_SQL, STORE_ATTRS, reorder_levels, sales_enriched)
+                                       SALES_ENRICHED_SQL, STORE_ATTRS, in_known_stores, reorder_levels)
 from shelfwise.session import checkpoint_root
 from shelfwise.sources.star import Star
 
@@ -164,6 +164,13 @@ def duplicate_keys(df: DataFrame, keys=("transaction_id",)) -> DataFrame:
     return per.agg(F.coalesce(F.sum(F.col("_n") - F.lit(1)), F.lit(0)).cast("bigint").alias("duplicate_count"))
 
 
+def sales_duplicate_keys(star: Star) -> DataFrame:
+    """Repeated transaction ids of the widened sales table; lines move once, to their id."""
+    lines = (in_known_stores(star.sales, star.stores).join(star.products.select("product_id"), "product_id")
+             .join(star.dates.select("date_id"), "date_id"))
+    return duplicate_keys(lines)
+
+
 DUPLICATE_KEYS_SQL = f"""
 WITH w AS ({SALES_ENRICHED_SQL}), g AS (SELECT transaction_id, count(*) AS n FROM w GROUP BY 1)
 SELECT CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS duplicate_count FROM g
@@ -207,18 +214,24 @@ def iqr_outlier_summary(df: DataFrame, column: str = "revenue", k: float = 1.5,
         "outlier_count", round_ratio(F.col("outlier_count") * F.lit(100), F.col("_rows"), 1).alias("outlier_pct"))
 
 
-def sales_outlier_summary(star: Star) -> DataFrame:
-    """The revenue outliers of the widened sales table, from how often each revenue occurs.
+def _revenue_counts(star: Star) -> DataFrame:
+    """How many lines of the widened sales table have each revenue: ``revenue, lines``.
 
-    Revenues are counted per store before they meet the store table; the counts serve the
-    quartiles and the outliers alike, so the lines are read once.
+    Revenues are counted per store before they meet the store table.
     """
     checkpoint_root(star.sales.sparkSession)
     per_store = (star.sales.join(star.products.select("product_id"), "product_id").join(star.dates.select("date_id"), "date_id")
                  .groupBy("store_id", "revenue").agg(F.count(F.lit(1)).alias("lines")))
-    counts = (per_store.join(star.stores.select("store_id"), "store_id")
-              .groupBy("revenue").agg(F.sum("lines").alias("lines")).checkpoint())
-    return iqr_outlier_summary(counts, weight="lines")
+    return (per_store.join(star.stores.select("store_id"), "store_id")
+            .groupBy("revenue").agg(F.sum("lines").alias("lines")).checkpoint())
+
+
+def sales_outlier_summary(star: Star) -> DataFrame:
+    """The revenue outliers of the widened sales table, from how often each revenue occurs.
+
+    The counts serve the quartiles and the outliers alike, so the lines are read once.
+    """
+    return iqr_outlier_summary(_revenue_counts(star), weight="lines")
 
 
 _FENCES_SQL = """
@@ -240,10 +253,15 @@ def iqr_outliers(df: DataFrame, column: str = "revenue", k: float = 1.5, exact:
     return df.where(_outside(column, fences))
 
 
-def sales_outliers(wide: DataFrame) -> DataFrame:
-    """Revenue outliers of the widened sales table with their identifying columns."""
-    return iqr_outliers(wide, "revenue").select("transaction_id", "recorded_at", "store_id", "product_id",
-                                                "category", "revenue")
+def sales_outliers(star: Star) -> DataFrame:
+    """Revenue outliers of the widened sales table with their identifying columns.
+
+    The fences come from counts per revenue; only lines outside them are joined to anything.
+    """
+    fences = iqr_fences(_revenue_counts(star), "revenue", weight="lines")
+    lines = in_known_stores(star.sales.where(_outside("revenue", fences)), star.stores)
+    return (lines.join(star.products.select("product_id", "category"), "product_id").join(star.dates.select("date_id"), "date_id")
+            .select("transaction_id", "recorded_at", "store_id", "product_id", "category", "revenue"))
 
 
 IQR_OUTLIERS_SQL = f"""
@@ -311,7 +329,6 @@ def sales_quality_report(star: Star) -> DataFrame:
     Shapes, NULL counts and non-positive counts come from one per-store
     profile aggregate; repeated ids and revenue outliers need the lines.
     """
-    wide = sales_enriched(star)
     entries = [("row_count", "sales_enriched", F.col("_rows")),
                ("column_count", "sales_enriched", F.lit(len(ENRICHED_COLUMNS)))]
     entries += [("null_count", c, F.col(f"null_{c}")) for c in ENRICHED_COLUMNS]
@@ -326,7 +343,7 @@ def sales_quality_report(star: Star) -> DataFrame:
                      F.col("n").alias("value")),
             F.struct(F.lit("column_count").alias("check"), F.lit("fact_inventory").alias("subject"),
                      F.lit(len(star.inv.columns)).cast("bigint").alias("value")))).alias("_e")).select("_e.*")
-    dups = duplicate_keys(wide).select(F.lit("duplicate_keys").alias("check"),
+    dups = sales_duplicate_keys(star).select(F.lit("duplicate_keys").alias("check"),
                                        F.lit("transaction_id").alias("subject"),
                                        F.col("duplicate_count").alias("value"))
     outliers = sales_outlier_summary(star).select(F.lit("outlier_count").alias("check"),

@@ -306,7 +306,7 @@ def null_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
-    return quality.duplicate_keys(model.sales_enriched(load_star(spark, root)))
+    return quality.sales_duplicate_keys(load_star(spark, root))
 
 
 def iqr_outlier_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -314,7 +314,7 @@ def iqr_outlier_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def iqr_outliers(spark: SparkSession, root: str) -> DataFrame:
-    return quality.sales_outliers(model.sales_enriched(load_star(spark, root)))
+    return quality.sales_outliers(load_star(spark, root))
 
 
 def non_positive_counts(spark: SparkSession, root: str) -> DataFrame:

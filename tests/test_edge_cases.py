@@ -154,6 +154,21 @@ def test_duplicate_keys_counts_extra_rows(spark):
     assert quality.duplicate_keys(model.sales_enriched(star)).first()[0] == 2
 
 
+def test_checks_of_lines_leave_out_unknown_stores_without_moving_lines_to_stores(spark):
+    star = make_star(spark, sales=[*[sale(i, "2024-01-01", 1, 10, revenue=f"{i}.00") for i in range(1, 9)],
+                                   sale(8, "2024-01-01", 2, 10, revenue="900.00"),
+                                   sale(8, "2024-01-01", 77, 10, revenue="901.00"), sale(8, "2024-01-01", None, 10, revenue="902.00")])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        repeats, outliers = quality.sales_duplicate_keys(star), quality.sales_outliers(star)
+        assert repeats.first()[0] == 1
+        assert [(r["transaction_id"], r["store_id"], r["revenue"]) for r in outliers.collect()] == [(8, 2, D("900.00"))]
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in (repeats, outliers)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert not any("hashpartitioning(store_id" in plan for plan in plans)
+
+
 def test_iqr_summary_small_example(spark):
     df = spark.createDataFrame([(D(v),) for v in ("1.00", "2.00", "3.00", "4.00", "100.00")], "revenue decimal(18,2)")
     r = quality.iqr_outlier_summary(df).first()
