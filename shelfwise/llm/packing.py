@@ -16,7 +16,7 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -102,7 +102,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW_TOK
     full = GROUP_WINDOWS * window
     kind = docs.schema["doc_id"].dataType.simpleString()
 
-    def packed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, sequence = batch_encoder(path), TaskContext.get().partitionId() << 33
         end, rows = np.uint32(end_token).astype("<u4").tobytes(), []
         waiting: list[tuple] = []  # doc_id, ids, first token, token count
@@ -119,25 +119,31 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW_TOK
                 sequence += 1
             waiting, tokens = [], 0
 
-        for frame in frames:
-            for doc, ids in zip(frame["doc_id"], encode(text or "" for text in frame["text"])):
+        def handed_over(kind: pa.DataType) -> pa.RecordBatch:
+            kinds = [kind, pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
+            batch = pa.RecordBatch.from_arrays([pa.array(column, t) for column, t in zip(zip(*rows), kinds)], COLUMNS)
+            rows.clear()
+            return batch
+
+        for batch in batches:
+            names, texts = batch.columns
+            for doc, ids in zip(names, encode(text.as_py() or "" for text in texts)):
                 ids += end
                 total, start = len(ids) // 4, 0
                 while total - start >= window:
-                    rows.append([doc, start, ids[4 * start:4 * (start + window)], total, sequence, 0])
+                    rows.append([doc.as_py(), start, ids[4 * start:4 * (start + window)], total, sequence, 0])
                     start, sequence = start + window, sequence + 1
                 while start < total:
                     size = min(total - start, full - tokens)
-                    waiting.append((doc, ids[4 * start:4 * (start + size)], start, total))
+                    waiting.append((doc.as_py(), ids[4 * start:4 * (start + size)], start, total))
                     start, tokens = start + size, tokens + size
                     if tokens == full:
                         place()
                 if len(rows) >= ROWS_AT_ONCE:
-                    yield pd.DataFrame(rows, columns=COLUMNS, dtype=object)
-                    rows.clear()
+                    yield handed_over(names.type)
         if waiting:
             place()
         if rows:
-            yield pd.DataFrame(rows, columns=COLUMNS, dtype=object)
+            yield handed_over(names.type)
 
-    return docs.select("doc_id", "text").mapInPandas(packed, PIECES.format(kind))
+    return docs.select("doc_id", "text").mapInArrow(packed, PIECES.format(kind))

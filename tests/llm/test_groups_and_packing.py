@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from shelfwise.llm import packing, simhash
+from shelfwise.llm import packing, simhash, tokens
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.tokens import batch_encoder, encoder
 
@@ -120,3 +120,43 @@ def test_batches_give_the_same_ids():
     bits = ["sea", "don't", "\n", " ", "  ", "\t", "é", "12", "...", "<|endoftext|>", "\u00a0", "\u3000", "東京", "\x1c", "\x85", "'s"]
     texts = ["", " ", "a ", " a", "a  b", *["".join(rng.choice(bits) + rng.choice(["", " "]) for _ in range(rng.randrange(30))) for _ in range(400)]]
     assert [np.frombuffer(ids, "<u4").tolist() for ids in batch_encoder(folder)(texts)] == [encoder(folder)(text) for text in texts]
+
+
+def test_units_apart_give_the_same_ids():
+    folder, rng = os.environ["TOKENIZER_DIR"], random.Random(5)
+    bits = ["sea", "Don't", "x1", "7", "é", "東京", "😀", "”", "…", "«", "»", "\u0416", "'s", "'", ".", ",", "!", "?:", "<|endoftext|>", "_", "-",
+            " ", " ", " ", "  ", "\n", "\t", "\r\n", "\x0b", "\x0c", "\x00", "\x1c", "\x1f", "\x7f", "\x85", "\u00a0", "\u1680", "\u180e",
+            "\u2003", "\u200b", "\u2028", "\u202f", "\u205f", "\u3000", "\ufeff"]
+    texts = ["".join(rng.choices(bits, k=rng.randrange(25))) for _ in range(6000)]
+    encode, plain = batch_encoder(folder), encoder(folder)
+    for part in texts[:3000], texts[3000:], ["", ""], []:  # later calls meet units already known
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encode(part)] == [plain(text) for text in part]
+
+
+def test_words_are_encoded_once_and_not_all_together(monkeypatch):
+    handed = []
+
+    class Watched:
+        """A tokenizer that notes the texts it is given."""
+
+        def __init__(self, real):
+            self.real = real
+
+        @classmethod
+        def from_file(cls, path):
+            return cls(Tokenizer.from_file(path))
+
+        def get_vocab(self):
+            return self.real.get_vocab()
+
+        def encode_batch_fast(self, texts, **options):
+            handed.append("".join(texts))
+            return self.real.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(tokens, "Tokenizer", Watched)
+    encode = batch_encoder(os.environ["TOKENIZER_DIR"])
+    list(encode(["the harbour. the harbour, the harbour; the harbour! the harbour"]))
+    assert "".join(handed).count("harbour") == 1
+    handed.clear()
+    list(encode([" ".join(f"w{i}" for i in range(50_000))]))
+    assert "".join(handed).count("w") == 50_000 and max(map(len, handed)) < 100_000
